@@ -1,9 +1,11 @@
 """Whole-table ranks and scalings for zone tables.
 
 Zone tables have one row per canonical zone, so their size is bounded by the
-dictionary, not by the fact data. Table-wide statistics (min, max, mean,
-row count) enter as scalar subqueries, evaluated once, so no table is joined
-to itself.
+dictionary, not by the fact data. Each helper takes all the statistics it
+needs (row counts, minima, maxima, means) in one aggregate that enters the
+plan as a single scalar subquery, so a table is never joined to itself and
+plans do not grow when helpers are chained. Callers persist the small table
+first when it is expensive to recompute.
 """
 
 from __future__ import annotations
@@ -14,37 +16,57 @@ from pyspark.sql import functions as F
 from ..functions.numbers import round_half_even
 
 
-def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Average-tie percentile rank: (rows below + (rows equal + 1) / 2) / N.
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def percentile_ranks(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Average-tie percentile rank of each ``value -> out`` column:
+    (rows below + (rows equal + 1) / 2) / N.
 
     So 0, 0, 0, 5, 9 give 0.4, 0.4, 0.4, 0.8, 1. Nulls get null and are not
-    counted in N.
+    counted in N. The windows span the whole table (one task), which suits
+    zone tables whose size is bounded by the dictionary.
     """
-    v = F.col(value)
-    n = df.agg(F.count(v).alias("n")).scalar()
-    by_value = Window.partitionBy(v)
-    ordered = Window.orderBy(v)
-    below = F.rank().over(ordered) - 1
-    equal = F.count(v).over(by_value)
-    pr = (below + (equal + 1) / 2) / n
-    return df.withColumn(out, F.when(v.isNotNull(), pr.cast("double")))
-
-
-def min_max_scaled(df: DataFrame, value: str | Column, out: str) -> DataFrame:
-    """100 * (x - min) / (max - min) over the table; 50 for every row when the
-    column is constant; null stays null."""
-    v = F.col(value) if isinstance(value, str) else value
-    stats = df.select(F.struct(F.min(v).alias("lo"), F.max(v).alias("hi")).alias("s")).scalar()
-    lo, hi = stats["lo"], stats["hi"]
-    scaled = F.when(v.isNull(), F.lit(None)).when(hi == lo, F.lit(50.0)).otherwise(
-        F.lit(100.0) * (v - lo) / (hi - lo))
-    return df.withColumn(out, scaled.cast("double"))
-
-
-def impute_mean(df: DataFrame, value: str) -> DataFrame:
-    """Replace nulls by the mean of the column's non-null values."""
-    mean = df.agg(F.avg(value).alias("m")).scalar()
-    return df.withColumn(value, F.coalesce(F.col(value), mean))
+    stats = df.select(F.struct(*[F.count(v).alias(f"n{i}") for i, v in enumerate(columns)]).alias("s")).scalar()
+    out = df
+    for i, (value, name) in enumerate(columns.items()):
+        v = F.col(value)
+        below = F.rank().over(Window.orderBy(v)) - 1
+        equal = F.count(v).over(Window.partitionBy(v))
+        pr = (below + (equal + 1) / 2) / stats[f"n{i}"]
+        out = out.withColumn(name, F.when(v.isNotNull(), pr.cast("double")))
+    return out
+
+
+def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
+    return percentile_ranks(df, {value: out})
+
+
+def min_max_scaled(df: DataFrame, columns: dict[str, str | Column]) -> DataFrame:
+    """For each ``out -> value``: 100 * (x - min) / (max - min) over the
+    table, 50 for every row when the column is constant, null kept."""
+    items = list(columns.items())
+    stats = df.select(F.struct(*[a for i, (_, v) in enumerate(items)
+                                 for a in (F.min(_col(v)).alias(f"lo{i}"), F.max(_col(v)).alias(f"hi{i}"))]
+                               ).alias("s")).scalar()
+    out = df
+    for i, (name, value) in enumerate(items):
+        v = _col(value)
+        lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
+        scaled = F.when(v.isNull(), F.lit(None)).when(hi == lo, F.lit(50.0)).otherwise(
+            F.lit(100.0) * (v - lo) / (hi - lo))
+        out = out.withColumn(name, scaled.cast("double"))
+    return out
+
+
+def impute_means(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace nulls by the mean of each column's non-null values."""
+    stats = df.select(F.struct(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]).alias("s")).scalar()
+    out = df
+    for i, c in enumerate(columns):
+        out = out.withColumn(c, F.coalesce(F.col(c), stats[f"m{i}"]))
+    return out
 
 
 def ordinal_ranking(df: DataFrame, score: str, key: str, out: str = "ranking") -> DataFrame:

@@ -87,12 +87,19 @@ def polygon_cells(layer: DataFrame, key: str, cell: float, keep: tuple[str, ...]
 
 
 def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,
-                       keep: tuple[str, ...] = ("name",), cell: float | None = None) -> DataFrame:
+                       keep: tuple[str, ...] = ("name",), cell: float | None = None,
+                       cells: DataFrame | None = None) -> DataFrame:
     """Join each point (columns ``x``, ``y``) to every polygon that strictly
     contains it. A point on an edge or in a hole matches nothing; a point in
-    two overlapping polygons gives two rows; a point in none gives none."""
+    two overlapping polygons gives two rows; a point in none gives none.
+
+    ``cells`` may pass a prepared :func:`polygon_cells` table built with the
+    same ``cell`` size, so several point layers share one.
+    """
     size = grid_cell_size(layer) if cell is None else cell
-    cells = broadcast_if_small(polygon_cells(layer, key, size, keep))
+    if cells is None:
+        cells = polygon_cells(layer, key, size, keep)
+    cells = broadcast_if_small(cells)
     g = F.lit(size)
     located = points.withColumn("cx", F.floor(F.col("x") / g)).withColumn("cy", F.floor(F.col("y") / g))
     pairs = located.join(cells, ["cx", "cy"], "inner")
@@ -104,15 +111,20 @@ def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,
 
 def layer_centroids(layer: DataFrame, key: str, zone: int = 23, south: bool = True) -> DataFrame:
     """Area centroid in WGS84 degrees (``lat``, ``lng``) of each polygon of a
-    UTM layer. Every vertex is projected first; holes subtract."""
-    rings = (layer.select(key, F.posexplode("parts").alias("part_idx", "part"))
-             .select(key, F.posexplode("part").alias("ring_idx", "ring")))
-    primed = rings.withColumn("ring", F.transform("ring", lambda v: utm_primed(v[0], v[1], south)))
-    degrees = primed.withColumn("ring", F.transform("ring", lambda p: F.array(
-        primed_to_wgs84(p, zone)["lng"], primed_to_wgs84(p, zone)["lat"])))
-    sums = degrees.withColumn("s", F.expr(ring_sums_sql("ring")))
-    rc = sums.withColumn("c", ring_area_centroid(F.col("s"), F.col("ring")[0][0], F.col("ring")[0][1]))
-    signed = F.when(F.col("ring_idx") == 0, F.col("c.area")).otherwise(-F.col("c.area"))
+    UTM layer. Every vertex is projected first (one vertex per row, so the
+    series is evaluated once per vertex); rings are regrouped and their
+    signed shoelace sums combined, holes subtracting."""
+    verts = (layer.select(key, F.posexplode("parts").alias("pi", "part"))
+             .select(key, "pi", F.posexplode("part").alias("ri", "ring"))
+             .select(key, "pi", "ri", F.posexplode("ring").alias("vi", "v")))
+    primed = verts.select(key, "pi", "ri", "vi", utm_primed(F.col("v")[0], F.col("v")[1], south).alias("p"))
+    projected = primed.select(key, "pi", "ri", "vi", primed_to_wgs84(F.col("p"), zone).alias("q"))
+    rings = projected.groupBy(key, "pi", "ri").agg(
+        F.sort_array(F.collect_list(F.struct("vi", F.array("q.lng", "q.lat").alias("xy")))).alias("vs"))
+    rings = rings.select(key, "ri", F.transform("vs", lambda e: e["xy"]).alias("ring"))
+    sums = rings.select(key, "ri", "ring", F.expr(ring_sums_sql("ring")).alias("s"))
+    rc = sums.select(key, "ri", ring_area_centroid(F.col("s"), F.col("ring")[0][0], F.col("ring")[0][1]).alias("c"))
+    signed = F.when(F.col("ri") == 0, F.col("c.area")).otherwise(-F.col("c.area"))
     weighted = rc.filter(F.col("c.cx").isNotNull()).select(
         key, signed.alias("w"), F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
     agg = weighted.groupBy(key).agg(
@@ -148,9 +160,10 @@ def nearest_sites(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
     cover = int(math.ceil(reach / g)) + 1
 
     gl = F.lit(g)
-    site_cells = broadcast_if_small(sites.select(
+    site_cells = sites.select(
         F.col("name").alias("site"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"),
-        F.floor(F.col("lng") / gl).alias("cx"), F.floor(F.col("lat") / gl).alias("cy")))
+        F.floor(F.col("lng") / gl).alias("cx"), F.floor(F.col("lat") / gl).alias("cy")).persist()
+    site_cells = broadcast_if_small(site_cells)
     located = pts.select(key, "lat", "lng", F.floor(F.col("lng") / gl).alias("px"), F.floor(F.col("lat") / gl).alias("py"))
     located = located.persist()
 
@@ -169,7 +182,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
         cand = probe.join(site_cells, ["cx", "cy"], "inner").select(key, "site", d2.alias("d2"))
         best = cand.groupBy(key).agg(F.min(F.struct("d2", "site")).alias("b")).select(key, "b.site", "b.d2")
         if not final:
-            best = best.filter(F.col("d2") < F.lit((k * g) ** 2))
+            # each level is kept so the next level's plan refers to it, not to
+            # a copy of every earlier level
+            best = best.filter(F.col("d2") < F.lit((k * g) ** 2)).persist()
         answered = best if answered is None else answered.unionByName(best)
         if final:
             break

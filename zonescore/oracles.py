@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) over the raw source tables, registered as
+views under their names, stating what some queries return. Tests compare
+the queries with these."""
+
+ORACLE_SQL: dict[str, str] = {}

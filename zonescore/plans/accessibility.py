@@ -12,7 +12,7 @@ from ..functions.geometry import parse_point_wkt
 from ..functions.numbers import parse_decimal_comma, parse_number_or_zero
 from ..functions.text import normalize_name
 from ..operators.matching import attach_zone, rejects
-from ..operators.ranking import percentile_rank, weighted_sum
+from ..operators.ranking import percentile_ranks, weighted_sum
 from ..operators.spatial import bad_geometry_count, points_in_polygons
 from .context import ZoneRun
 
@@ -39,7 +39,8 @@ def stops_in_zones(run: ZoneRun, with_rejects: bool = False):
     containing them: stop_id, x, y, polygon_name, zone (null if unresolved)."""
     stops = run.source("bus_stops").select("stop_id", parse_point_wkt(F.col("geometry_wkt")).alias("p"))
     points = stops.filter(F.col("p").isNotNull()).select("stop_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
-    joined = points_in_polygons(points, run.polygons(), "zone_id").withColumnRenamed("name", "polygon_name")
+    joined = points_in_polygons(points, run.polygons(), "zone_id", cell=run.grid(),
+                                cells=run.polygon_cells()).withColumnRenamed("name", "polygon_name")
     placed, mapping = _resolve_polygon_names(run, joined)
     out = placed.select("stop_id", "x", "y", "polygon_name", "zone")
     if with_rejects:
@@ -58,7 +59,8 @@ def accidents_in_zones(run: ZoneRun, with_rejects: bool = False):
     """Accident rows with both coordinates (repeated reports kept) joined to
     every zone polygon strictly containing them."""
     points = accident_coordinates(run).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    joined = points_in_polygons(points, run.polygons(), "zone_id").withColumnRenamed("name", "polygon_name")
+    joined = points_in_polygons(points, run.polygons(), "zone_id", cell=run.grid(),
+                                cells=run.polygon_cells()).withColumnRenamed("name", "polygon_name")
     placed, mapping = _resolve_polygon_names(run, joined)
     out = placed.select("report_id", "x", "y", "polygon_name", "zone")
     if with_rejects:
@@ -93,9 +95,8 @@ def count_per_zone(df: DataFrame, out: str) -> DataFrame:
 
 def access_ranks(measures: DataFrame) -> DataFrame:
     """Average-tie percentile ranks of stops, boardings and accidents."""
-    ranked = percentile_rank(measures, "stops", "pr_stops")
-    ranked = percentile_rank(ranked, "boardings", "pr_boardings")
-    ranked = percentile_rank(ranked, "accidents", "pr_accidents")
+    ranked = percentile_ranks(measures, {"stops": "pr_stops", "boardings": "pr_boardings",
+                                         "accidents": "pr_accidents"})
     return ranked.withColumn("inv_accidents", F.lit(1.0) - F.col("pr_accidents"))
 
 
@@ -118,7 +119,7 @@ def accessibility_by_zone(run: ZoneRun) -> AccessStage:
     accidents and access_index = 0.5*pr(boardings) + 0.3*pr(stops)
     + 0.2*(1 - pr(accidents)), rounded half-even to 4 places."""
     measures, rej = access_measures(run)
-    ranked = access_ranks(measures)
+    ranked = access_ranks(measures.persist())
     wb, ws, wa = ACCESS_WEIGHTS
     index = weighted_sum([(wb, F.col("pr_boardings")), (ws, F.col("pr_stops")), (wa, F.col("inv_accidents"))], 4)
     table = ranked.select("zone", "stops", "boardings", "accidents", index.alias("access_index"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name, permit_is_yes
 from ..operators.matching import DEFAULT_CUTOFF, resolve_names, zone_dictionary
-from ..operators.spatial import polygon_layer
+from ..operators.spatial import grid_cell_size, polygon_cells, polygon_layer
 from ..sources.tables import read_source
 
 
@@ -26,15 +26,30 @@ class ZoneRun:
         self.cutoff = cutoff
         self._memo: dict[str, DataFrame] = {}
         self._mapping: DataFrame | None = None
+        self._sizes: dict[str, float] = {}
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.sources_dir, name)
 
     def _keep(self, key: str, build) -> DataFrame:
         if key not in self._memo:
-            self._memo[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+            self._memo[key] = self.materialize(build())
         return self._memo[key]
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Compute a small shared table once and cut its lineage: it is
+        checkpointed to the session's checkpoint folder (a shared folder on a
+        cluster), so later plans read it instead of re-planning its inputs,
+        and a lost executor does not recompute it."""
+        if self.spark.sparkContext.getCheckpointDir():
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            out = kept.checkpoint(eager=True)
+            kept.unpersist()
+            return out
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        return out
+
     def dictionary(self) -> DataFrame:
         """Distinct non-empty normalised official names of every business."""
         return self._keep("dictionary", lambda: zone_dictionary(self.source("firms"), "zone_name"))
@@ -44,6 +59,16 @@ class ZoneRun:
         return self._keep("polygons", lambda: polygon_layer(
             self.source("zone_shapes"), "zone_id", "popular_name", "geometry_wkt"))
 
+    def grid(self) -> float:
+        """Containment grid cell size, measured once per run."""
+        if "grid" not in self._sizes:
+            self._sizes["grid"] = grid_cell_size(self.polygons())
+        return self._sizes["grid"]
+
+    def polygon_cells(self) -> DataFrame:
+        """Grid cells of the polygon layer, shared by every point layer."""
+        return self._keep("cells", lambda: polygon_cells(self.polygons(), "zone_id", self.grid()))
+
     def active_firms(self) -> DataFrame:
         firms = self.source("firms")
         return firms.filter(permit_is_yes(F.col("permit_flag")))
@@ -67,14 +92,26 @@ class ZoneRun:
         self._mapping = self._keep("mapping", lambda: resolve_names(
             self.all_names(), self.dictionary(), self.cutoff))
 
-    def mapping(self, names: DataFrame) -> DataFrame:
-        """Name mapping covering ``names`` (column ``name``)."""
-        if self._mapping is not None:
-            return self._mapping
+    def mapping(self, names: DataFrame | None = None) -> DataFrame:
+        """The run's name mapping. Every stage resolves names drawn from the
+        sources of :meth:`all_names`, so one shared mapping covers them all,
+        a name resolves the same way everywhere and the similarity search
+        runs once per run. ``names`` is accepted for readability only."""
+        if self._mapping is None:
+            self.share_mapping()
+        return self._mapping
+
+    def resolve(self, names: DataFrame) -> DataFrame:
+        """A mapping for arbitrary names (column ``name``), outside the run's."""
         return resolve_names(names, self.dictionary(), self.cutoff)
 
+    def keep(self, key: str, build) -> DataFrame:
+        """Materialise ``build()`` once per run under ``key``."""
+        return self._keep(key, build)
+
     def release(self) -> None:
         for df in self._memo.values():
             df.unpersist()
         self._memo.clear()
         self._mapping = None
+        self._sizes.clear()

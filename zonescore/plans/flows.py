@@ -67,8 +67,11 @@ def zone_sites(run: ZoneRun) -> DataFrame:
 def cells_to_nearest_zone(run: ZoneRun, cells: DataFrame | None = None, with_rejects: bool = False):
     """Each origin cell with its nearest site (plain degrees), the squared
     distance and the resolved zone (null if the site name is unresolved)."""
-    cents = cell_centroids(run, cells)
-    near = nearest_sites(cents, zone_sites(run), "origin_cell").withColumn("name", normalize_name(F.col("site")))
+    cells = run.keep("origin_cells", lambda: trips_by_origin_cell(run)) if cells is None else cells
+    cents = run.keep("cell_centroids", lambda: cell_centroids(run, cells))
+    sites = run.keep("zone_sites", lambda: zone_sites(run))
+    near = run.keep("nearest", lambda: nearest_sites(cents, sites, "origin_cell"))
+    near = near.withColumn("name", normalize_name(F.col("site")))
     mapping = run.mapping(near.select("name"))
     placed = attach_zone(near, "name", mapping)
     out = placed.select("origin_cell", "site", "d2", "zone")
@@ -81,7 +84,7 @@ def trips_by_zone(run: ZoneRun) -> Stage:
     """Per zone: trips (sum of cell trips) and cell_destinations (sum of
     per-cell distinct destination counts; a shared destination counts again).
     Cells whose site name is unresolved are dropped, not reassigned."""
-    cells = trips_by_origin_cell(run)
+    cells = run.keep("origin_cells", lambda: trips_by_origin_cell(run))
     near, rej = cells_to_nearest_zone(run, cells, with_rejects=True)
     placed = cells.join(near.filter(F.col("zone").isNotNull()).select("origin_cell", "zone"), "origin_cell")
     table = placed.groupBy("zone").agg(F.sum("trips").cast("bigint").alias("trips"),

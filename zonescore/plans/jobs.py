@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from .accessibility import accessibility_by_zone
@@ -15,9 +14,18 @@ from .urban_quality import urban_quality_by_zone
 
 def scores_for(run: ZoneRun, with_flows: bool = True) -> DataFrame:
     """The score table of a run, from the four dimension jobs."""
-    run.share_mapping()
-    economy = economy_by_zone(run).table
-    access = accessibility_by_zone(run).table
-    quality = urban_quality_by_zone(run).table
-    flows = trips_by_zone(run).table.persist(StorageLevel.MEMORY_AND_DISK) if with_flows else None
-    return zone_scores(run.dictionary(), economy, access, quality, flows)
+    tables = dimension_tables(run, with_flows)
+    return zone_scores(run.dictionary(), tables["economy"], tables["accessibility"],
+                       tables["urban_quality"], tables.get("flows"))
+
+
+def dimension_tables(run: ZoneRun, with_flows: bool = True) -> dict[str, DataFrame]:
+    """The four dimension tables of a run, each materialised once."""
+    out = {
+        "economy": run.keep("economy", lambda: economy_by_zone(run).table),
+        "accessibility": run.keep("accessibility", lambda: accessibility_by_zone(run).table),
+        "urban_quality": run.keep("urban_quality", lambda: urban_quality_by_zone(run).table),
+    }
+    if with_flows:
+        out["flows"] = run.keep("flows", lambda: trips_by_zone(run).table)
+    return out

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ranking import impute_mean, min_max_scaled, ordinal_ranking, weighted_sum
+from ..operators.ranking import impute_means, min_max_scaled, ordinal_ranking, weighted_sum
 
 SCORE_WEIGHTS = (0.40, 0.35, 0.25)
 ECONOMY_WEIGHTS = (0.6, 0.4)
@@ -31,7 +31,7 @@ SCORE_COLUMNS = ("zone", "economy_score", "businesses", "sector_count", "top_sec
 
 def economy_score(economy: DataFrame) -> DataFrame:
     """economy_score per economy row (not rounded)."""
-    scaled = min_max_scaled(min_max_scaled(economy, "businesses", "_mb"), "sector_count", "_ms")
+    scaled = min_max_scaled(economy, {"_mb": "businesses", "_ms": "sector_count"})
     we, wd = ECONOMY_WEIGHTS
     return scaled.withColumn("economy_score", weighted_sum([(we, F.col("_mb")), (wd, F.col("_ms"))])).drop("_mb", "_ms")
 
@@ -48,7 +48,7 @@ def flow_adjusted_access(spine: DataFrame, accessibility: DataFrame | None, flow
         df = df.join(flows.select("zone", "trips"), "zone", "left")
     else:
         df = df.withColumn("trips", F.lit(None).cast("bigint"))
-    df = min_max_scaled(df, F.coalesce(F.col("trips"), F.lit(0)), "_mt")
+    df = min_max_scaled(df.persist(), {"_mt": F.coalesce(F.col("trips"), F.lit(0))})
     wa, wt = FLOW_BONUS_WEIGHTS
     score = weighted_sum([(wa, F.coalesce(F.col("access_index") * 100, F.lit(0.0))), (wt, F.col("_mt"))])
     return df.select("zone", score.alias("access_score"))
@@ -88,16 +88,19 @@ def zone_scores(spine: DataFrame, economy: DataFrame | None, accessibility: Data
         "top_sector_name": "string", "access_index": "double", "stops": "bigint", "boardings": "double",
         "accidents": "bigint", "quality_index": "double", "parks": "bigint", "sports": "bigint",
         "trips": "bigint"})
+    df = df.persist()
     if with_flows:
-        df = min_max_scaled(df, F.coalesce(F.col("trips"), F.lit(0)), "_mt")
+        df = min_max_scaled(df, {"_mt": F.coalesce(F.col("trips"), F.lit(0))})
         wa, wt = FLOW_BONUS_WEIGHTS
         df = df.withColumn("access_score", weighted_sum(
             [(wa, F.coalesce(F.col("access_index") * 100, F.lit(0.0))), (wt, F.col("_mt"))])).drop("_mt")
     else:
         df = df.withColumn("access_score", F.col("access_index") * 100)
-    df = df.withColumn("quality_score", F.col("quality_index") * 100)
-    for c in ("economy_score", "access_score", "quality_score"):
-        df = impute_mean(df, c).withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
+    df = df.withColumn("quality_score", F.col("quality_index") * 100).persist()
+    dims = ["economy_score", "access_score", "quality_score"]
+    df = impute_means(df, dims)
+    for c in dims:
+        df = df.withColumn(c, F.coalesce(F.col(c), F.lit(0.0)))
     w1, w2, w3 = SCORE_WEIGHTS
     df = df.withColumn("score", weighted_sum(
         [(w1, F.col("economy_score")), (w2, F.col("access_score")), (w3, F.col("quality_score"))], 2))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
 from ..operators.matching import attach_zone, rejects
-from ..operators.ranking import percentile_rank, weighted_sum
+from ..operators.ranking import percentile_ranks, weighted_sum
 from .context import ZoneRun
 
 STAGE = "urban_quality"
@@ -50,7 +50,7 @@ def urban_quality_by_zone(run: ZoneRun) -> Stage:
     measures = parks.join(sports, "zone", "full").select(
         "zone", F.coalesce("parks", F.lit(0)).cast("bigint").alias("parks"),
         F.coalesce("sports", F.lit(0)).cast("bigint").alias("sports"))
-    ranked = percentile_rank(percentile_rank(measures, "parks", "pr_parks"), "sports", "pr_sports")
+    ranked = percentile_ranks(measures.persist(), {"parks": "pr_parks", "sports": "pr_sports"})
     wp, ws = QUALITY_WEIGHTS
     index = weighted_sum([(wp, F.col("pr_parks")), (ws, F.col("pr_sports"))], 4)
     table = ranked.select("zone", "parks", "sports", index.alias("quality_index"))
