@@ -19,13 +19,20 @@ def scores_for(run: ZoneRun, with_flows: bool = True) -> DataFrame:
                        tables["urban_quality"], tables.get("flows"))
 
 
+_BUILDERS = {
+    "economy": lambda run: economy_by_zone(run).table,
+    "accessibility": lambda run: accessibility_by_zone(run).table,
+    "urban_quality": lambda run: urban_quality_by_zone(run).table,
+    "flows": lambda run: trips_by_zone(run).table,
+}
+
+
+def dimension(run: ZoneRun, name: str) -> DataFrame:
+    """One dimension table of a run, materialised once when first asked for."""
+    return run.keep(name, lambda: _BUILDERS[name](run))
+
+
 def dimension_tables(run: ZoneRun, with_flows: bool = True) -> dict[str, DataFrame]:
     """The four dimension tables of a run, each materialised once."""
-    out = {
-        "economy": run.keep("economy", lambda: economy_by_zone(run).table),
-        "accessibility": run.keep("accessibility", lambda: accessibility_by_zone(run).table),
-        "urban_quality": run.keep("urban_quality", lambda: urban_quality_by_zone(run).table),
-    }
-    if with_flows:
-        out["flows"] = run.keep("flows", lambda: trips_by_zone(run).table)
-    return out
+    names = ["economy", "accessibility", "urban_quality"] + (["flows"] if with_flows else [])
+    return {n: dimension(run, n) for n in names}

@@ -23,7 +23,7 @@ from . import economy as eco
 from . import flows as fl
 from . import urban_quality as uq
 from .context import ZoneRun
-from .jobs import dimension_tables
+from .jobs import dimension, dimension_tables
 from .scores import economy_score, flow_adjusted_access as access_with_bonus, zone_scores as score_table
 from .validation import expected_zone_check as expected_check
 from .validation import validation_report
@@ -173,7 +173,7 @@ def sector_distribution(spark, sources_dir, top: int = SECTOR_TOP):
 
 
 def economy_by_zone(spark, sources_dir):
-    return dimension_tables(run_for(spark, sources_dir))["economy"]
+    return dimension(run_for(spark, sources_dir), "economy")
 
 
 def economy_score_by_zone(spark, sources_dir):
@@ -232,7 +232,7 @@ def boardings_by_zone(spark, sources_dir):
 
 
 def accessibility_by_zone(spark, sources_dir):
-    return dimension_tables(run_for(spark, sources_dir))["accessibility"]
+    return dimension(run_for(spark, sources_dir), "accessibility")
 
 
 def accessibility_ranks(spark, sources_dir):
@@ -287,7 +287,7 @@ def sports_per_zone(spark, sources_dir):
 
 
 def urban_quality_by_zone(spark, sources_dir):
-    return dimension_tables(run_for(spark, sources_dir))["urban_quality"]
+    return dimension(run_for(spark, sources_dir), "urban_quality")
 
 
 def infrastructure_kpis(spark, sources_dir):
@@ -325,7 +325,7 @@ def cells_to_nearest_zone(spark, sources_dir):
 
 
 def trips_by_zone(spark, sources_dir):
-    return dimension_tables(run_for(spark, sources_dir))["flows"]
+    return dimension(run_for(spark, sources_dir), "flows")
 
 
 def trips_histogram(spark, sources_dir, bins: int = TRIP_BINS):
