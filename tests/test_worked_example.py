@@ -98,3 +98,36 @@ def test_refresh_publishes_the_same_tables(spark, city, tmp_path):
     audit = spark.read.option("header", True).csv(out + "/runs/" + sorted(
         p.name for p in (tmp_path / "out" / "published").iterdir())[-1].split("_", 1)[1] + "/exclusions")
     assert audit.count() == 4
+
+
+def test_refresh_from_portal_csv_files(spark, city, tmp_path):
+    """The same city written as CSV files with the portal's headers and
+    dialects gives the same scores."""
+    from zonescore.plans.refresh import refresh_from_csv
+    from zonescore.sources.tables import read_source
+
+    headers = {"zone_shapes": {"official_name": "NOME_BAIRRO", "popular_name": "NOME_BAIRRO_POPULAR",
+                               "geometry_wkt": "GEOMETRIA"},
+               "firms": {"zone_name": "NOME_BAIRRO", "zone_name_popular": "NOME_BAIRRO_POPULAR",
+                         "cnae_code": "CNAE_PRINCIPAL", "permit_flag": "IND_POSSUI_ALVARA",
+                         "start_date": "DATA_INICIO_ATIVIDADE"},
+               "bus_stops": {"stop_id": "IDENTIFICADOR_PONTO_ONIBUS", "geometry_wkt": "GEOMETRIA"},
+               "stop_boardings": {"stop_id": "SIU", "weekday_boardings": "TOTAL GERAL"},
+               "traffic_accidents": {"report_id": "NUMERO_BOLETIM", "coord_x": " COORDENADA_X",
+                                     "coord_y": " COORDENADA_Y"},
+               "municipal_parks": {"zone_name": "BAIRRO"}, "sports_facilities": {"zone_name": "NOME_BAIRRO"},
+               "od_trips": {"origin_cell": "H3_ORIGEM", "dest_cell": "H3_DESTINO",
+                            "origin_geometry": "GEOMETRIA_ORIGEM"}}
+    seps = {"zone_shapes": ",", "firms": ";", "bus_stops": ";", "stop_boardings": "|", "traffic_accidents": ";",
+            "municipal_parks": ",", "sports_facilities": "\t", "od_trips": ";"}
+    files = {}
+    for name, renames in headers.items():
+        df = read_source(spark, city, name)
+        for ours, theirs in renames.items():
+            df = df.withColumnRenamed(ours, theirs)
+        path = str(tmp_path / f"{name}_csv")
+        df.coalesce(1).write.option("header", True).option("sep", seps[name]).option("quote", '"').option(
+            "escape", '"').csv(path)
+        files[name] = path
+    scores = {r.zone: r.score for r in refresh_from_csv(spark, files, str(tmp_path / "out")).collect()}
+    assert scores == {"CENTRO": 80.60, "SAVASSI": 57.56, "FLORESTA": 35.33, "SAO JUDAS TADEU": 27.69}

@@ -20,15 +20,22 @@ from ..sources.tables import read_source
 
 
 class ZoneRun:
-    def __init__(self, spark: SparkSession, sources_dir: str, cutoff: float = DEFAULT_CUTOFF):
+    def __init__(self, spark: SparkSession, sources_dir: str | None, cutoff: float = DEFAULT_CUTOFF,
+                 sources: dict[str, DataFrame] | None = None):
+        """``sources_dir`` holds one Parquet table per source; ``sources`` may
+        give some or all of them as DataFrames instead (e.g. raw CSV files
+        read with :func:`zonescore.sources.tables.read_source_csv`)."""
         self.spark = spark
         self.sources_dir = sources_dir
+        self._sources = dict(sources or {})
         self.cutoff = cutoff
         self._memo: dict[str, DataFrame] = {}
         self._mapping: DataFrame | None = None
         self._sizes: dict[str, float] = {}
 
     def source(self, name: str) -> DataFrame:
+        if name in self._sources:
+            return self._sources[name]
         return read_source(self.spark, self.sources_dir, name)
 
     def _keep(self, key: str, build) -> DataFrame:

@@ -18,6 +18,7 @@ from ..session import shared_folder
 from ..sources.sinks import current_run, publish, write_audit_csv, write_table
 from ..sources.tables import read_optional
 from .context import ZoneRun
+from .accessibility import accessibility_by_zone
 from .jobs import dimension_tables
 from .queries import _audit
 from .scores import zone_scores
@@ -26,9 +27,12 @@ from .validation import validation_report
 TABLES = ("economy", "accessibility", "urban_quality", "flows", "scores")
 
 
-def refresh(spark: SparkSession, sources_dir: str, output_dir: str) -> DataFrame:
-    """Build, write and publish every output; returns the published scores."""
-    run = ZoneRun(spark, sources_dir)
+def refresh(spark: SparkSession, sources_dir: str | None, output_dir: str,
+            sources: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Build, write and publish every output; returns the published scores.
+    ``sources`` may replace Parquet sources by other DataFrames, such as the
+    portal's CSV files (:func:`refresh_from_csv`)."""
+    run = ZoneRun(spark, sources_dir, sources=sources)
     run_id = uuid.uuid4().hex
     folder = f"{output_dir}/runs/{run_id}"
     try:
@@ -41,6 +45,7 @@ def refresh(spark: SparkSession, sources_dir: str, output_dir: str) -> DataFrame
         write_table(scores, f"{folder}/scores")
         written["scores"] = spark.read.parquet(f"{folder}/scores")
         write_audit_csv(_audit(run), f"{folder}/exclusions")
+        write_table(accessibility_by_zone(run).geometry, f"{folder}/geometry_report")
         write_table(validation_report(spark, written), f"{folder}/validation")
         publish(spark, output_dir, run_id)
     finally:
@@ -48,6 +53,15 @@ def refresh(spark: SparkSession, sources_dir: str, output_dir: str) -> DataFrame
     return published_table(spark, output_dir, "scores")
 
 
+def refresh_from_csv(spark: SparkSession, files: dict[str, str], output_dir: str) -> DataFrame:
+    """:func:`refresh` from raw CSV files (one path per source name), each of
+    unknown dialect and with the portal's headers."""
+    from ..sources.tables import read_source_csv
+
+    sources = {name: read_source_csv(spark, path, name) for name, path in files.items()}
+    return refresh(spark, None, output_dir, sources)
+
+
 def published_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
     """A table of the newest published run, or None if nothing is published."""
     folder = current_run(spark, output_dir)

@@ -60,3 +60,87 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType | None =
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+
+
+# Accepted headers of each logical column, in order of preference, for raw
+# files as the municipal portal publishes them. The first name is ours.
+HEADERS: dict[str, dict[str, tuple[str, ...]]] = {
+    "zone_shapes": {
+        "zone_id": ("zone_id", "ID", "CODIGO", "ID_BAIRRO"),
+        "official_name": ("official_name", "NOME_BAIRRO", "NOME", "BAIRRO"),
+        "popular_name": ("popular_name", "NOME_BAIRRO_POPULAR", "NOME_BAIRRO", "NOME", "BAIRRO"),
+        "region_name": ("region_name", "REGIONAL", "NOME_REGIONAL"),
+        "geometry_wkt": ("geometry_wkt", "GEOMETRIA", "GEOM", "WKT"),
+    },
+    "firms": {
+        "firm_id": ("firm_id", "ID_ATIV_ECON_ESTABELECIMENTO", "ID"),
+        "trade_name": ("trade_name", "NOME_FANTASIA", "NOME"),
+        "zone_name": ("zone_name", "NOME_BAIRRO", "NOME_BAIRRO_POPULAR", "BAIRRO"),
+        "zone_name_popular": ("zone_name_popular", "NOME_BAIRRO_POPULAR", "NOME_BAIRRO", "BAIRRO"),
+        "cnae_code": ("cnae_code", "CNAE_PRINCIPAL", "CNAE", "COD_CNAE", "CNAE_FISCAL"),
+        "permit_flag": ("permit_flag", "IND_POSSUI_ALVARA", "POSSUI_ALVARA", "ALVARA"),
+        "status": ("status", "SITUACAO", "DESC_SITUACAO"),
+        "start_date": ("start_date", "DATA_INICIO_ATIVIDADE", "DATA_ABERTURA", "INICIO_ATIVIDADE"),
+    },
+    "bus_stops": {
+        "stop_id": ("stop_id", "IDENTIFICADOR_PONTO_ONIBUS", "ID_PONTO_ONIBUS_LINHA", "SIU", "CODIGO_PONTO",
+                    "COD_PONTO", "ID_PONTO", "COD_PONTO_ONIBUS", "PONTO"),
+        "geometry_wkt": ("geometry_wkt", "GEOMETRIA", "GEOM", "WKT"),
+        "stop_kind": ("stop_kind", "TIPO", "TIPO_PONTO"),
+    },
+    "stop_boardings": {
+        "stop_id": ("stop_id", "IDENTIFICADOR_PONTO_ONIBUS", "ID_PONTO_ONIBUS_LINHA", "SIU", "CODIGO_PONTO",
+                    "COD_PONTO", "ID_PONTO", "COD_PONTO_ONIBUS", "PONTO"),
+        "line_code": ("line_code", "LINHA", "COD_LINHA"),
+        "weekday_boardings": ("weekday_boardings", "TOTAL GERAL", "QTD_EMBARQUES_DU", "QTD_EMBARQUES",
+                              "EMBARQUES_DU", "EMBARQUES", "TOTAL_EMBARQUES", "NUM_EMBARQUES", "PASSAGEIROS"),
+    },
+    "traffic_accidents": {
+        "report_id": ("report_id", "NUMERO_BOLETIM"),
+        "occurred_at": ("occurred_at", "DATA_HORA_BOLETIM", "DATA_HORA"),
+        "coord_x": ("coord_x", "COORDENADA_X", "X", "COORD_X", "LON", "LONGITUDE"),
+        "coord_y": ("coord_y", "COORDENADA_Y", "Y", "COORD_Y", "LAT", "LATITUDE"),
+        "severity": ("severity", "DESC_TIPO_ACIDENTE", "GRAVIDADE"),
+        "victims": ("victims", "QTD_VITIMAS", "VITIMAS"),
+        "recorded_at": ("recorded_at", "DATA_INCLUSAO"),
+    },
+    "municipal_parks": {
+        "park_id": ("park_id", "ID"),
+        "park_name": ("park_name", "NOME_PARQUE", "NOME"),
+        "zone_name": ("zone_name", "NOME_BAIRRO_POPULAR", "NOME_BAIRRO", "BAIRRO"),
+        "area_m2": ("area_m2", "AREA_M2", "AREA"),
+    },
+    "sports_facilities": {
+        "facility_id": ("facility_id", "ID"),
+        "facility_name": ("facility_name", "NOME_EQUIPAMENTO", "NOME"),
+        "facility_type": ("facility_type", "TIPO_EQUIPAMENTO", "TIPO"),
+        "zone_name": ("zone_name", "NOME_BAIRRO_POPULAR", "NOME_BAIRRO", "BAIRRO"),
+    },
+    "od_trips": {
+        "origin_cell": ("origin_cell", "H3_ORIGEM"),
+        "dest_cell": ("dest_cell", "H3_DESTINO"),
+        "origin_geometry": ("origin_geometry", "GEOMETRIA_ORIGEM"),
+        "card_type": ("card_type", "TIPO_CARTAO"),
+        "boarded_at": ("boarded_at", "BOARDED_AT", "DATA_HORA_EMBARQUE"),
+    },
+}
+
+
+def conform_source(df: DataFrame, name: str) -> DataFrame:
+    """A raw table with the source's own headers, as the declared schema:
+    each column picked by its accepted headers and cast leniently to its
+    type; absent columns are typed nulls."""
+    from pyspark.sql import functions as F
+
+    from .csv import conform_columns
+
+    picked = conform_columns(df, HEADERS[name])
+    return picked.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != S
+                           else F.col(f.name) for f in SCHEMAS[name].fields])
+
+
+def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One raw source from a CSV file of unknown dialect, conformed."""
+    from .csv import read_csv_auto
+
+    return conform_source(read_csv_auto(spark, path), name)
