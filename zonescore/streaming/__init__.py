@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+The sources are periodic snapshots (monthly trip and register exports, a
+yearly facility list), so every job is a batch DataFrame plan; late trip
+rows are simply part of the next snapshot's aggregate.
+"""
