@@ -88,18 +88,19 @@ def polygon_cells(layer: DataFrame, key: str, cell: float, keep: tuple[str, ...]
 
 def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,
                        keep: tuple[str, ...] = ("name",), cell: float | None = None,
-                       cells: DataFrame | None = None) -> DataFrame:
+                       cells: DataFrame | None = None, cells_checked: bool = False) -> DataFrame:
     """Join each point (columns ``x``, ``y``) to every polygon that strictly
     contains it. A point on an edge or in a hole matches nothing; a point in
     two overlapping polygons gives two rows; a point in none gives none.
 
     ``cells`` may pass a prepared :func:`polygon_cells` table built with the
-    same ``cell`` size, so several point layers share one.
+    same ``cell`` size, so several point layers share one; with
+    ``cells_checked`` it is already marked for broadcast (or not).
     """
     size = grid_cell_size(layer) if cell is None else cell
     if cells is None:
         cells = polygon_cells(layer, key, size, keep)
-    cells = broadcast_if_small(cells)
+    cells = cells if cells_checked else broadcast_if_small(cells)
     g = F.lit(size)
     located = points.withColumn("cx", F.floor(F.col("x") / g)).withColumn("cy", F.floor(F.col("y") / g))
     pairs = located.join(cells, ["cx", "cy"], "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import parse_point_wkt
 from ..functions.numbers import parse_decimal_comma, parse_number_or_zero
 from ..functions.text import normalize_name
-from ..operators.matching import attach_zone, rejects
+from ..operators.matching import rejects
 from ..operators.ranking import percentile_ranks, weighted_sum
 from ..operators.spatial import bad_geometry_count, points_in_polygons
 from .context import ZoneRun
@@ -31,7 +31,7 @@ class AccessStage:
 def _resolve_polygon_names(run: ZoneRun, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
     named = joined.withColumn("name", normalize_name(F.col("polygon_name")))
     mapping = run.mapping(named.select("name"))
-    return attach_zone(named, "name", mapping), mapping
+    return run.attach(named, "name"), mapping
 
 
 def stops_in_zones(run: ZoneRun, with_rejects: bool = False):
@@ -40,7 +40,7 @@ def stops_in_zones(run: ZoneRun, with_rejects: bool = False):
     stops = run.source("bus_stops").select("stop_id", parse_point_wkt(F.col("geometry_wkt")).alias("p"))
     points = stops.filter(F.col("p").isNotNull()).select("stop_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
     joined = points_in_polygons(points, run.polygons(), "zone_id", cell=run.grid(),
-                                cells=run.polygon_cells()).withColumnRenamed("name", "polygon_name")
+                                cells=run.side(run.polygon_cells()), cells_checked=True).withColumnRenamed("name", "polygon_name")
     placed, mapping = _resolve_polygon_names(run, joined)
     out = placed.select("stop_id", "x", "y", "polygon_name", "zone")
     if with_rejects:
@@ -60,7 +60,7 @@ def accidents_in_zones(run: ZoneRun, with_rejects: bool = False):
     every zone polygon strictly containing them."""
     points = accident_coordinates(run).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     joined = points_in_polygons(points, run.polygons(), "zone_id", cell=run.grid(),
-                                cells=run.polygon_cells()).withColumnRenamed("name", "polygon_name")
+                                cells=run.side(run.polygon_cells()), cells_checked=True).withColumnRenamed("name", "polygon_name")
     placed, mapping = _resolve_polygon_names(run, joined)
     out = placed.select("report_id", "x", "y", "polygon_name", "zone")
     if with_rejects:

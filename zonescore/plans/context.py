@@ -16,22 +16,25 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize_name, permit_is_yes
 from ..operators.matching import DEFAULT_CUTOFF, resolve_names, zone_dictionary
 from ..operators.spatial import grid_cell_size, polygon_cells, polygon_layer
+from ..session import BROADCAST_ROW_LIMIT, broadcast_if_small
 from ..sources.tables import read_source
 
 
 class ZoneRun:
     def __init__(self, spark: SparkSession, sources_dir: str | None, cutoff: float = DEFAULT_CUTOFF,
-                 sources: dict[str, DataFrame] | None = None):
+                 sources: dict[str, DataFrame] | None = None, cut_lineage: bool = False):
         """``sources_dir`` holds one Parquet table per source; ``sources`` may
         give some or all of them as DataFrames instead (e.g. raw CSV files
         read with :func:`zonescore.sources.tables.read_source_csv`)."""
         self.spark = spark
         self.sources_dir = sources_dir
         self._sources = dict(sources or {})
+        self.cut_lineage = cut_lineage
         self.cutoff = cutoff
         self._memo: dict[str, DataFrame] = {}
         self._mapping: DataFrame | None = None
         self._sizes: dict[str, float] = {}
+        self._rows: dict[int, int] = {}
 
     def source(self, name: str) -> DataFrame:
         if name in self._sources:
@@ -44,19 +47,29 @@ class ZoneRun:
         return self._memo[key]
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        """Compute a small shared table once and cut its lineage: it is
-        checkpointed to the session's checkpoint folder (a shared folder on a
-        cluster), so later plans read it instead of re-planning its inputs,
-        and a lost executor does not recompute it."""
-        if self.spark.sparkContext.getCheckpointDir():
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Compute a small shared table once (one job) and keep it, memory
+        then disk, so later plans read it as a leaf instead of re-planning
+        its inputs; a lost executor only recomputes it from its short
+        lineage. With ``cut_lineage`` the table is also checkpointed to the
+        session's checkpoint folder. Its row count is kept, so joins decide
+        on a broadcast without counting again."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        n = kept.count()
+        out = kept
+        if self.cut_lineage and self.spark.sparkContext.getCheckpointDir():
             out = kept.checkpoint(eager=True)
             kept.unpersist()
-            return out
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
+        self._rows[id(out)] = n
         return out
 
+    def side(self, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+        """``df`` marked for broadcast when it is a materialised table of at
+        most ``limit`` rows, else checked with a bounded count."""
+        n = self._rows.get(id(df))
+        if n is not None:
+            return F.broadcast(df) if n <= limit else df
+        return broadcast_if_small(df, limit)
+
     def dictionary(self) -> DataFrame:
         """Distinct non-empty normalised official names of every business."""
         return self._keep("dictionary", lambda: zone_dictionary(self.source("firms"), "zone_name"))
@@ -99,6 +112,13 @@ class ZoneRun:
         self._mapping = self._keep("mapping", lambda: resolve_names(
             self.all_names(), self.dictionary(), self.cutoff))
 
+    def attach(self, facts: DataFrame, name_col: str = "name",
+               columns: tuple[str, ...] = ("zone",)) -> DataFrame:
+        """Left-join the run's name mapping onto fact rows (row count kept)."""
+        mapping = self.mapping()
+        side = self.side(mapping).select(F.col("name").alias(name_col), *columns)
+        return facts.join(side, name_col, "left")
+
     def mapping(self, names: DataFrame | None = None) -> DataFrame:
         """The run's name mapping. Every stage resolves names drawn from the
         sources of :meth:`all_names`, so one shared mapping covers them all,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_first
 from ..functions.text import normalize_name, sector_division, sector_label
-from ..operators.matching import attach_zone, rejects
+from ..operators.matching import rejects
 from .context import ZoneRun
 
 STAGE, SOURCE = "economy", "firms"
@@ -40,7 +40,7 @@ def economy_by_zone(run: ZoneRun) -> Stage:
     """
     facts = firm_facts(run)
     mapping = run.mapping(facts.select("name"))
-    placed = attach_zone(facts, "name", mapping).filter(F.col("zone").isNotNull())
+    placed = run.attach(facts, "name").filter(F.col("zone").isNotNull())
     per_sector = placed.groupBy("zone", "sector").agg(F.count("*").alias("n"))
     table = per_sector.groupBy("zone").agg(
         F.sum("n").cast("bigint").alias("businesses"),
@@ -72,5 +72,4 @@ def resolved_firms(run: ZoneRun) -> DataFrame:
     """Every business row with its normalised popular name, zone, best score
     and how it was resolved; the row count is kept."""
     firms = run.source("firms").select("firm_id", normalize_name(F.col("zone_name_popular")).alias("name"))
-    mapping = run.mapping(firms.select("name"))
-    return attach_zone(firms, "name", mapping, ("zone", "score", "method"))
+    return run.attach(firms, "name", ("zone", "score", "method")).select("firm_id", "name", "zone", "score", "method")

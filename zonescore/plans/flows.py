@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import parse_polygon_wkt
 from ..functions.text import normalize_name
-from ..operators.matching import attach_zone, rejects
+from ..operators.matching import rejects
 from ..operators.spatial import layer_centroids, nearest_sites
 from .context import ZoneRun
 
@@ -68,12 +68,12 @@ def cells_to_nearest_zone(run: ZoneRun, cells: DataFrame | None = None, with_rej
     """Each origin cell with its nearest site (plain degrees), the squared
     distance and the resolved zone (null if the site name is unresolved)."""
     cells = run.keep("origin_cells", lambda: trips_by_origin_cell(run)) if cells is None else cells
-    cents = run.keep("cell_centroids", lambda: cell_centroids(run, cells))
-    sites = run.keep("zone_sites", lambda: zone_sites(run))
+    cents = cell_centroids(run, cells)
+    sites = zone_sites(run)
     near = run.keep("nearest", lambda: nearest_sites(cents, sites, "origin_cell"))
     near = near.withColumn("name", normalize_name(F.col("site")))
     mapping = run.mapping(near.select("name"))
-    placed = attach_zone(near, "name", mapping)
+    placed = run.attach(near, "name")
     out = placed.select("origin_cell", "site", "d2", "zone")
     if with_rejects:
         return out, rejects(placed, mapping, STAGE, SOURCE)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
-from ..operators.matching import attach_zone, rejects
+from ..operators.matching import rejects
 from ..operators.ranking import percentile_ranks, weighted_sum
 from .context import ZoneRun
 
@@ -28,7 +28,7 @@ def count_by_zone(run: ZoneRun, facts: DataFrame, name_col: str, out: str, sourc
     rows with no zone are dropped. Returns (counts, rejects)."""
     named = facts.withColumn("name", normalize_name(F.col(name_col)))
     mapping = run.mapping(named.select("name"))
-    placed = attach_zone(named, "name", mapping)
+    placed = run.attach(named, "name")
     counts = (placed.filter(F.col("zone").isNotNull()).groupBy("zone")
               .agg(F.count("*").cast("bigint").alias(out)))
     return counts, rejects(named, mapping, STAGE, source)
