@@ -2,10 +2,12 @@
 
 Zone tables have one row per canonical zone, so their size is bounded by the
 dictionary, not by the fact data. Each helper takes all the statistics it
-needs (row counts, minima, maxima, means) in one aggregate that enters the
-plan as a single scalar subquery, so a table is never joined to itself and
-plans do not grow when helpers are chained. Callers persist the small table
-first when it is expensive to recompute.
+needs (row counts, minima, maxima, means) in one aggregate job whose single
+row enters later expressions as literals: a table is never joined to itself,
+and chained helpers do not nest copies of each other's plans (a scalar
+subquery referenced several times would be copied into every expression
+that inlines it). Callers persist the small table first when it is
+expensive to recompute.
 """
 
 from __future__ import annotations
@@ -20,6 +22,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def table_stats(df: DataFrame, aggregates: list[Column]) -> dict:
+    """One aggregate job over ``df``; the single result row as a dict of
+    plain values (partial aggregation per partition, one small merge)."""
+    return df.agg(*aggregates).first().asDict()
+
+
 def percentile_ranks(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Average-tie percentile rank of each ``value -> out`` column:
     (rows below + (rows equal + 1) / 2) / N.
@@ -28,13 +36,13 @@ def percentile_ranks(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     counted in N. The windows span the whole table (one task), which suits
     zone tables whose size is bounded by the dictionary.
     """
-    stats = df.select(F.struct(*[F.count(v).alias(f"n{i}") for i, v in enumerate(columns)]).alias("s")).scalar()
+    stats = table_stats(df, [F.count(v).alias(f"n{i}") for i, v in enumerate(columns)])
     out = df
     for i, (value, name) in enumerate(columns.items()):
         v = F.col(value)
         below = F.rank().over(Window.orderBy(v)) - 1
         equal = F.count(v).over(Window.partitionBy(v))
-        pr = (below + (equal + 1) / 2) / stats[f"n{i}"]
+        pr = (below + (equal + 1) / 2) / F.lit(stats[f"n{i}"])
         out = out.withColumn(name, F.when(v.isNotNull(), pr.cast("double")))
     return out
 
@@ -47,25 +55,28 @@ def min_max_scaled(df: DataFrame, columns: dict[str, str | Column]) -> DataFrame
     """For each ``out -> value``: 100 * (x - min) / (max - min) over the
     table, 50 for every row when the column is constant, null kept."""
     items = list(columns.items())
-    stats = df.select(F.struct(*[a for i, (_, v) in enumerate(items)
-                                 for a in (F.min(_col(v)).alias(f"lo{i}"), F.max(_col(v)).alias(f"hi{i}"))]
-                               ).alias("s")).scalar()
+    stats = table_stats(df, [a for i, (_, v) in enumerate(items)
+                             for a in (F.min(_col(v)).alias(f"lo{i}"), F.max(_col(v)).alias(f"hi{i}"))])
     out = df
     for i, (name, value) in enumerate(items):
         v = _col(value)
         lo, hi = stats[f"lo{i}"], stats[f"hi{i}"]
-        scaled = F.when(v.isNull(), F.lit(None)).when(hi == lo, F.lit(50.0)).otherwise(
-            F.lit(100.0) * (v - lo) / (hi - lo))
+        if lo is None:
+            scaled = F.lit(None)
+        elif hi == lo:
+            scaled = F.when(v.isNull(), F.lit(None)).otherwise(F.lit(50.0))
+        else:
+            scaled = F.lit(100.0) * (v - F.lit(lo)) / F.lit(hi - lo)
         out = out.withColumn(name, scaled.cast("double"))
     return out
 
 
 def impute_means(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace nulls by the mean of each column's non-null values."""
-    stats = df.select(F.struct(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)]).alias("s")).scalar()
+    stats = table_stats(df, [F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)])
     out = df
     for i, c in enumerate(columns):
-        out = out.withColumn(c, F.coalesce(F.col(c), stats[f"m{i}"]))
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(stats[f"m{i}"]).cast("double")))
     return out
 
 

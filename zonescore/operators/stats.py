@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import table_stats
+
 
 def value_counts(df: DataFrame, col: str, out: str, name: str | None = None) -> DataFrame:
     """Rows per non-null value of ``col``, most frequent first."""
@@ -39,9 +41,11 @@ def histogram(df: DataFrame, value_cols: dict[str, str], bins: int, count_name:
         part = df.select(F.lit(tag).alias("_dim"), F.col(c).cast("double").alias("_v"))
         long = part if long is None else long.unionByName(part)
     long = long.filter(F.col("_v").isNotNull())
-    rng = long.select(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi")).alias("r")).scalar()
-    lo = F.when(rng["lo"] == rng["hi"], rng["lo"] - 0.5).otherwise(rng["lo"])
-    hi = F.when(rng["lo"] == rng["hi"], rng["hi"] + 0.5).otherwise(rng["hi"])
+    rng = table_stats(long, [F.min("_v").alias("lo"), F.max("_v").alias("hi")])
+    lo_v, hi_v = rng["lo"], rng["hi"]
+    if lo_v is not None and lo_v == hi_v:
+        lo_v, hi_v = lo_v - 0.5, hi_v + 0.5
+    lo, hi = F.lit(lo_v).cast("double"), F.lit(hi_v).cast("double")
     counted = long.groupBy("_dim", _bin_index(F.col("_v"), lo, hi, bins).alias("bin")).agg(
         F.count("*").alias("n"))
     frames = [spark.range(bins).withColumnRenamed("id", "bin").withColumn("_dim", F.lit(t)) for t in value_cols]

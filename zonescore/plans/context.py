@@ -22,7 +22,7 @@ from ..sources.tables import read_source
 
 class ZoneRun:
     def __init__(self, spark: SparkSession, sources_dir: str | None, cutoff: float = DEFAULT_CUTOFF,
-                 sources: dict[str, DataFrame] | None = None, cut_lineage: bool = False):
+                 sources: dict[str, DataFrame] | None = None, cut_lineage: bool = True):
         """``sources_dir`` holds one Parquet table per source; ``sources`` may
         give some or all of them as DataFrames instead (e.g. raw CSV files
         read with :func:`zonescore.sources.tables.read_source_csv`)."""
