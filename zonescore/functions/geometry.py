@@ -155,14 +155,3 @@ def ring_sums_sql(ring: str) -> str:
         f"aggregate({idx}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), (s, i) -> named_struct("
         f"'a', s.a + {cross}, 'mx', s.mx + ({x1} + {x2}) * {cross}, 'my', s.my + ({y1} + {y2}) * {cross}))"
     )
-
-
-def ring_area_centroid(sums: Column, origin_x: Column, origin_y: Column) -> Column:
-    """``struct<area, cx, cy>`` of a ring from :func:`ring_sums_sql` sums:
-    absolute area and centroid in absolute coordinates (null if degenerate)."""
-    a = sums["a"]
-    return F.struct(
-        (F.abs(a) / 2).alias("area"),
-        F.when(a != 0, origin_x + sums["mx"] / (a * 3)).alias("cx"),
-        F.when(a != 0, origin_y + sums["my"] / (a * 3)).alias("cy"),
-    )

@@ -6,23 +6,29 @@ nearest-site join, all as DataFrame plans.
   a size check); each point falls in exactly one cell, so no pair is found
   twice and the large point side never shuffles. Candidate pairs are then
   tested with a bounding-box check and the exact crossing-number predicate.
-* **Nearest site** searches the 3 x 3 block of grid cells around each point
-  and accepts the best site when it is closer than the block's inner radius;
-  the few remaining points search a wider block, until the block covers
-  every site, so the answer is exact.
+* **Nearest site**: a site set of checked small size is broadcast and each
+  task scans it for its points with vectorised distances (sites in chunks,
+  so memory stays bounded). Larger site sets use a grid: the 3 x 3 block of
+  cells around each point, accepted when the best site is closer than the
+  block's inner radius; the few remaining points search a wider block,
+  until the block covers every site. Both are exact.
 * **Centroids** project every vertex from UTM to WGS84 and add signed ring
-  areas (holes subtract), one exploded ring per row.
+  areas (holes subtract) with array functions, one polygon per row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.geometry import (parse_polygon_wkt, primed_to_wgs84, ring_area_centroid,
-                                  ring_sums_sql, strictly_contains_sql, utm_primed)
+from ..functions.geometry import (parse_polygon_wkt, primed_to_wgs84, ring_sums_sql,
+                                  strictly_contains_sql, utm_primed)
 from ..session import broadcast_if_small
 
 
@@ -112,44 +118,106 @@ def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,
 
 def layer_centroids(layer: DataFrame, key: str, zone: int = 23, south: bool = True) -> DataFrame:
     """Area centroid in WGS84 degrees (``lat``, ``lng``) of each polygon of a
-    UTM layer. Every vertex is projected first (one vertex per row, so the
-    series is evaluated once per vertex); rings are regrouped and their
-    signed shoelace sums combined, holes subtracting."""
-    verts = (layer.select(key, F.posexplode("parts").alias("pi", "part"))
-             .select(key, "pi", F.posexplode("part").alias("ri", "ring"))
-             .select(key, "pi", "ri", F.posexplode("ring").alias("vi", "v")))
-    primed = verts.select(key, "pi", "ri", "vi", utm_primed(F.col("v")[0], F.col("v")[1], south).alias("p"))
-    projected = primed.select(key, "pi", "ri", "vi", primed_to_wgs84(F.col("p"), zone).alias("q"))
-    rings = projected.groupBy(key, "pi", "ri").agg(
-        F.sort_array(F.collect_list(F.struct("vi", F.array("q.lng", "q.lat").alias("xy")))).alias("vs"))
-    rings = rings.select(key, "ri", F.transform("vs", lambda e: e["xy"]).alias("ring"))
-    sums = rings.select(key, "ri", "ring", F.expr(ring_sums_sql("ring")).alias("s"))
-    rc = sums.select(key, "ri", ring_area_centroid(F.col("s"), F.col("ring")[0][0], F.col("ring")[0][1]).alias("c"))
-    signed = F.when(F.col("ri") == 0, F.col("c.area")).otherwise(-F.col("c.area"))
-    weighted = rc.filter(F.col("c.cx").isNotNull()).select(
-        key, signed.alias("w"), F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
-    agg = weighted.groupBy(key).agg(
-        F.sum("w").alias("area"), F.sum(F.col("w") * F.col("cx")).alias("mx"),
-        F.sum(F.col("w") * F.col("cy")).alias("my"))
-    return agg.filter(F.col("area") != 0).select(
-        key, (F.col("my") / F.col("area")).alias("lat"), (F.col("mx") / F.col("area")).alias("lng"))
-
-
-def nearest_sites(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
+    UTM layer. Every vertex is projected with array functions on its own row
+    (no explode, no regrouping shuffle); each ring's signed shoelace sums
+    are then combined, holes subtracting. Each stage is its own projection
+    and no filter follows an expensive one, so the optimizer never copies a
+    stage's arrays into several expressions."""
+    def each_vertex(col, fn):
+        return F.transform(col, lambda p: F.transform(p, lambda r: F.transform(r, fn)))
+
+    primed = layer.select(key, each_vertex("parts", lambda v: utm_primed(v[0], v[1], south)).alias("pp"))
+    lonlat = primed.select(key, each_vertex("pp", lambda e: _lng_lat(primed_to_wgs84(e, zone))).alias("dp"))
+    rings = lonlat.select(key, F.expr(
+        f"transform(dp, p -> transform(p, r -> named_struct('s', {ring_sums_sql('r')}, "
+        f"'x0', r[0][0], 'y0', r[0][1])))").alias("rs"))
+    totals = rings.select(key, F.expr(
+        f"aggregate(flatten(transform(rs, p -> transform(p, (t, j) -> {_ring_weight_sql('t', 'j')}))), "
+        "named_struct('w', 0D, 'wx', 0D, 'wy', 0D), "
+        "(acc, c) -> named_struct('w', acc.w + c.w, 'wx', acc.wx + c.wx, 'wy', acc.wy + c.wy))").alias("t"))
+    area = F.col("t.w")
+    return totals.select(key, F.when(area != 0, F.col("t.wy") / area).alias("lat"),
+                         F.when(area != 0, F.col("t.wx") / area).alias("lng")).filter(F.col("lat").isNotNull())
+
+
+def _lng_lat(point):
+    return F.array(point["lng"], point["lat"])
+
+
+def _ring_weight_sql(t: str, j: str) -> str:
+    """SQL struct (w, wx, wy) of one ring from its sums: signed area (the
+    outer ring, index 0, adds; holes subtract) and area times centroid; all
+    zero for a degenerate ring."""
+    a = f"{t}.s.a"
+    w = f"(CASE WHEN {j} = 0 THEN 1D ELSE -1D END) * abs({a}) / 2"
+    cx = f"({t}.x0 + {t}.s.mx / ({a} * 3))"
+    cy = f"({t}.y0 + {t}.s.my / ({a} * 3))"
+    return (f"CASE WHEN {a} = 0 THEN named_struct('w', 0D, 'wx', 0D, 'wy', 0D) "
+            f"ELSE named_struct('w', {w}, 'wx', {w} * {cx}, 'wy', {w} * {cy}) END")
+
+
+# Most sites a task scans per point; larger site sets take the grid search.
+NEAREST_SCAN_LIMIT = 4096
+# Sites compared with a batch of points at once (bounds task memory).
+_SCAN_CHUNK = 256
+
+
+def _site_scanner(site_rows, key: str):
+    """mapInPandas function: nearest of the broadcast sites (sorted by name)
+    for each point; a strictly smaller distance wins, so ties keep the
+    smaller name."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, s_lat, s_lng = site_rows.value
+        names = np.asarray(names, dtype=object)
+        s_lat = np.asarray(s_lat, dtype="float64")
+        s_lng = np.asarray(s_lng, dtype="float64")
+        for pdf in batches:
+            lat = pdf["lat"].to_numpy(dtype="float64")[:, None]
+            lng = pdf["lng"].to_numpy(dtype="float64")[:, None]
+            best = np.full(len(pdf), np.inf)
+            at = np.zeros(len(pdf), dtype="int64")
+            rows = np.arange(len(pdf))
+            for lo in range(0, len(s_lat), _SCAN_CHUNK):
+                d2 = (lat - s_lat[None, lo:lo + _SCAN_CHUNK]) ** 2 + (lng - s_lng[None, lo:lo + _SCAN_CHUNK]) ** 2
+                i = d2.argmin(axis=1)
+                d = d2[rows, i]
+                closer = d < best
+                best[closer] = d[closer]
+                at[closer] = i[closer] + lo
+            yield pd.DataFrame({key: pdf[key], "site": names[at], "d2": best})
+    return run
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame, key: str,
+                  scan_limit: int = NEAREST_SCAN_LIMIT) -> DataFrame:
     """One-nearest-neighbour join in plain degrees.
 
     ``points``: ``key``, lat, lng; ``sites``: name, lat, lng. Returns
     ``key``, site, d2 with d2 = dlat^2 + dlng^2 minimal, ties to the smallest
-    site name, with no distance limit. Exact: a point is answered at a level
+    site name, with no distance limit. Exact either way: a small site set
+    (checked) is scanned whole; otherwise a point is answered at a grid level
     only when its best site is closer than every site outside the searched
-    block could be.
+    block could be. ``scan_limit`` is the largest site set scanned whole.
     """
     sites = sites.select("name", "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    ext = sites.agg(F.min("lat").alias("a0"), F.max("lat").alias("a1"), F.min("lng").alias("o0"),
-                    F.max("lng").alias("o1"), F.count("*").alias("n")).first()
     pts = points.select(key, "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    if ext is None or not ext.n:
+    head = sites.limit(scan_limit + 1).collect()
+    if not head:
         return pts.select(key, F.lit(None).cast("string").alias("site"), F.lit(None).cast("double").alias("d2")).limit(0)
+    if len(head) <= scan_limit:
+        head.sort(key=lambda r: r["name"])
+        shared = points.sparkSession.sparkContext.broadcast(
+            ([r["name"] for r in head], [r["lat"] for r in head], [r["lng"] for r in head]))
+        schema = T.StructType([pts.schema[key], T.StructField("site", T.StringType()),
+                               T.StructField("d2", T.DoubleType())])
+        return pts.mapInPandas(_site_scanner(shared, key), schema)
+    return _nearest_by_grid(pts, sites, key)
+
+
+def _nearest_by_grid(pts: DataFrame, sites: DataFrame, key: str) -> DataFrame:
+    """Grid-level search of :func:`nearest_sites` for large site sets."""
+    ext = sites.agg(F.min("lat").alias("a0"), F.max("lat").alias("a1"), F.min("lng").alias("o0"),
+                    F.max("lng").alias("o1"), F.count("*").alias("n")).first()
     span = max(ext.a1 - ext.a0, ext.o1 - ext.o0, 1e-9)
     area = max((ext.a1 - ext.a0) * (ext.o1 - ext.o0), span * span / max(ext.n, 1))
     g = math.sqrt(area / ext.n)
