@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize_name, permit_is_yes
 from ..operators.matching import DEFAULT_CUTOFF, resolve_names, zone_dictionary
 from ..operators.spatial import grid_cell_size, polygon_cells, polygon_layer
-from ..session import BROADCAST_ROW_LIMIT, broadcast_if_small
+from ..session import BROADCAST_ROW_LIMIT, row_count_at_most
 from ..sources.tables import read_source
 
 
@@ -34,7 +34,8 @@ class ZoneRun:
         self._memo: dict[str, DataFrame] = {}
         self._mapping: DataFrame | None = None
         self._sizes: dict[str, float] = {}
-        self._rows: dict[int, int] = {}
+        self._kept: set[int] = set()
+        self._small: dict[tuple[int, int], bool] = {}
 
     def source(self, name: str) -> DataFrame:
         if name in self._sources:
@@ -47,28 +48,34 @@ class ZoneRun:
         return self._memo[key]
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        """Compute a small shared table once (one job) and keep it, memory
-        then disk, so later plans read it as a leaf instead of re-planning
-        its inputs; a lost executor only recomputes it from its short
-        lineage. With ``cut_lineage`` the table is also checkpointed to the
-        session's checkpoint folder. Its row count is kept, so joins decide
-        on a broadcast without counting again."""
+        """Compute a small shared table once and keep it, so later plans read
+        it as a leaf instead of re-planning its inputs. With ``cut_lineage``
+        (the default) it is checkpointed to the session's checkpoint folder,
+        a shared folder on a cluster: the table is cached while it is
+        written, so its inputs are read once, and a lost executor does not
+        recompute it. Without a checkpoint folder it stays cached, memory
+        then disk, and a lost executor recomputes it from its lineage."""
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        n = kept.count()
-        out = kept
         if self.cut_lineage and self.spark.sparkContext.getCheckpointDir():
             out = kept.checkpoint(eager=True)
             kept.unpersist()
-        self._rows[id(out)] = n
+        else:
+            kept.count()
+            out = kept
+        self._kept.add(id(out))
         return out
 
     def side(self, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """``df`` marked for broadcast when it is a materialised table of at
-        most ``limit`` rows, else checked with a bounded count."""
-        n = self._rows.get(id(df))
-        if n is not None:
-            return F.broadcast(df) if n <= limit else df
-        return broadcast_if_small(df, limit)
+        """``df`` marked for broadcast when its row count, checked once per
+        materialised table, is at most ``limit``."""
+        key = (id(df), limit)
+        if id(df) in self._kept and key in self._small:
+            small = self._small[key]
+        else:
+            small = row_count_at_most(df, limit) is not None
+            if id(df) in self._kept:
+                self._small[key] = small
+        return F.broadcast(df) if small else df
 
     def dictionary(self) -> DataFrame:
         """Distinct non-empty normalised official names of every business."""
@@ -142,3 +149,5 @@ class ZoneRun:
         self._memo.clear()
         self._mapping = None
         self._sizes.clear()
+        self._kept.clear()
+        self._small.clear()
