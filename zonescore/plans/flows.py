@@ -32,12 +32,18 @@ def trips_by_origin_cell(run: ZoneRun, trips: DataFrame | None = None) -> DataFr
     """Per origin cell: trips (rows), distinct destinations and the smallest
     non-null geometry text; cells with no geometry give no row.
 
-    The first aggregate is keyed by (origin, destination), which spreads a
-    busy origin cell over many tasks; the second sums per origin.
+    The trip rows are first counted per (origin, destination, geometry).
+    That aggregate keeps only fixed-width counters, so it is a hash
+    aggregate with a map-side combine: the raw rows are never sorted, and a
+    busy origin cell is spread over many tasks by its destinations. Its
+    output is bounded by the distinct cell pairs (the geometry repeats per
+    origin), not by the trip count; the smallest geometry and the per-origin
+    sums are taken from it.
     """
     trips = run.source("od_trips") if trips is None else trips
-    pairs = trips.groupBy("origin_cell", "dest_cell").agg(
-        F.count("*").alias("n"), F.min("origin_geometry").alias("g"))
+    triples = trips.groupBy("origin_cell", "dest_cell", "origin_geometry").agg(F.count("*").alias("n"))
+    pairs = triples.groupBy("origin_cell", "dest_cell").agg(
+        F.sum("n").alias("n"), F.min("origin_geometry").alias("g"))
     cells = pairs.groupBy("origin_cell").agg(
         F.sum("n").cast("bigint").alias("trips"),
         F.count("dest_cell").cast("bigint").alias("destinations"),
