@@ -337,13 +337,24 @@ def card_type_counts(spark, sources_dir):
 
 
 def od_distinct_counts(spark, sources_dir):
+    """Rows, distinct origin cells, distinct destination cells and distinct
+    cells of either kind, in one pass over the trips: rows are first counted
+    per (origin, destination) with a map-side combine, then each cell of a
+    pair is tagged with its roles and the cells are counted once each."""
     trips = run_for(spark, sources_dir).source("od_trips")
-    cells = trips.select(F.explode(F.array("origin_cell", "dest_cell")).alias("c")).agg(
-        F.countDistinct("c").cast("bigint").alias("cells")).scalar()
-    return trips.agg(F.count("*").cast("bigint").alias("trips"),
-                     F.countDistinct("origin_cell").cast("bigint").alias("origins"),
-                     F.countDistinct("dest_cell").cast("bigint").alias("destinations")).select(
-        "trips", "origins", "destinations", cells.alias("cells"))
+    pairs = trips.groupBy("origin_cell", "dest_cell").agg(F.count("*").alias("n"))
+    roles = pairs.select("n", F.explode(F.array(
+        F.struct(F.col("origin_cell").alias("c"), F.lit(1).alias("o"), F.lit(0).alias("d")),
+        F.struct(F.col("dest_cell").alias("c"), F.lit(0).alias("o"), F.lit(1).alias("d")))).alias("r"))
+    per_cell = roles.groupBy(F.col("r.c").alias("c")).agg(
+        F.sum(F.when(F.col("r.o") == 1, F.col("n"))).alias("n"),
+        F.max("r.o").alias("o"), F.max("r.d").alias("d"))
+    named = F.col("c").isNotNull()
+    return per_cell.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("trips"),
+        F.count_if(named & (F.col("o") == 1)).cast("bigint").alias("origins"),
+        F.count_if(named & (F.col("d") == 1)).cast("bigint").alias("destinations"),
+        F.count_if(named).cast("bigint").alias("cells"))
 
 
 # --- scores --------------------------------------------------------------
