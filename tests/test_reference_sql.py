@@ -23,9 +23,11 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(data_dir, request):
+    """A regular sample, and a small copy with nulls, repeated rows and
+    repeated keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
