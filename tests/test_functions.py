@@ -84,3 +84,23 @@ def test_wkt_parsing(spark):
     pts = one_col(spark, ["POINT (1.5 -2)", "POINT EMPTY", "", None, "point(3 4)"]).select(
         parse_point_wkt(F.col("v")).alias("p")).collect()
     assert [None if r.p is None else (r.p.x, r.p.y) for r in pts] == [(1.5, -2.0), None, None, None, (3.0, 4.0)]
+
+
+def test_late_trip_share_matches_brute_force(spark):
+    """Invented trips: the month is that of the latest boarding; rows of
+    earlier weeks are late, a row at the month's first instant is not."""
+    from zonescore.plans.flows import late_trip_share
+
+    rows = [("a", dt.datetime(2025, 3, 1, 0, 0, 0)), ("a", dt.datetime(2025, 2, 27, 9, 0)),
+            ("a", dt.datetime(2025, 3, 14, 8, 0)), ("b", dt.datetime(2025, 3, 31, 23, 59)),
+            ("b", dt.datetime(2025, 3, 2, 7, 0)), ("c", dt.datetime(2025, 2, 20, 6, 0)),
+            ("c", dt.datetime(2025, 2, 20, 6, 0))]
+    df = spark.createDataFrame(rows, "origin_cell string, boarded_at timestamp")
+    got = [(r.origin_cell, r.trips, r.late_trips, r.late_share) for r in late_trip_share(df).collect()]
+    start = dt.datetime(2025, 3, 1)
+    want = {}
+    for cell, t in rows:
+        n, late = want.get(cell, (0, 0))
+        want[cell] = (n + 1, late + (t < start))
+    expect = sorted(((c, n, k, k / n) for c, (n, k) in want.items()), key=lambda r: (-r[3], r[0]))
+    assert got == expect

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geometry import parse_polygon_wkt
 from ..functions.text import normalize_name
 from ..operators.matching import rejects
+from ..operators.ranking import table_stats
 from ..operators.spatial import layer_centroids, nearest_sites
 from .context import ZoneRun
 
@@ -51,6 +53,29 @@ def trips_by_origin_cell(run: ZoneRun, trips: DataFrame | None = None) -> DataFr
     return cells.filter(F.col("geometry").isNotNull())
 
 
+def late_trip_share(trips: DataFrame) -> DataFrame:
+    """Per origin cell: trip rows, rows boarded before the trip month (late
+    rows that the flows still count) and their share.
+
+    The trip month is the calendar month of the latest boarding (wall-clock
+    for timestamps without a zone, else in the session time zone); its year
+    and month come from one aggregate job and enter the plan as literals. The per-cell counts are fixed-width, so a busy cell is
+    combined map-side like any other. Columns: origin_cell, month_start,
+    trips, late_trips, late_share, ordered by late_share descending, then
+    origin_cell.
+    """
+    last = table_stats(trips, [F.year(F.max("boarded_at")).alias("y"), F.month(F.max("boarded_at")).alias("m")])
+    parts = [F.lit(last["y"]), F.lit(last["m"]), F.lit(1), F.lit(0), F.lit(0), F.lit(0)]
+    without_zone = isinstance(trips.schema["boarded_at"].dataType, T.TimestampNTZType)
+    start = F.make_timestamp_ntz(*parts) if without_zone else F.make_timestamp(*parts)
+    late = F.col("boarded_at") < start
+    per_cell = trips.groupBy("origin_cell").agg(
+        F.count("*").cast("bigint").alias("trips"), F.count_if(late).cast("bigint").alias("late_trips"))
+    return (per_cell.select("origin_cell", start.alias("month_start"), "trips", "late_trips",
+                            (F.col("late_trips") / F.col("trips")).alias("late_share"))
+            .orderBy(F.desc("late_share"), F.asc("origin_cell")))
+
+
 def cell_centroids(run: ZoneRun, cells: DataFrame | None = None) -> DataFrame:
     """WGS84 area centroid of each origin cell's hexagon; bad geometry skipped."""
     cells = trips_by_origin_cell(run) if cells is None else cells

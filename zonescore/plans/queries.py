@@ -332,6 +332,12 @@ def trips_histogram(spark, sources_dir, bins: int = TRIP_BINS):
     return stats.histogram(trips_by_origin_cell(spark, sources_dir), {"trips": "trips"}, bins, "cells")
 
 
+def late_trip_share(spark, sources_dir):
+    """Share of each origin cell's trip rows boarded before the trip month,
+    to size the effect of late rows on the flows."""
+    return fl.late_trip_share(run_for(spark, sources_dir).source("od_trips"))
+
+
 def card_type_counts(spark, sources_dir):
     return stats.value_counts(run_for(spark, sources_dir).source("od_trips"), "card_type", "trips")
 
