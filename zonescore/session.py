@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +14,28 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir`` of the session,
-    else the SQL warehouse folder. Never a machine-local temporary path."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    """The checkpoint folder that all executors and the driver share.
+
+    It is the one named by ``spark.checkpoint.dir``. A session that runs on one
+    machine and names none gets a temporary folder of its own; on a cluster
+    that would be a different disk for each executor, so there it is an error.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
-    return folder.rstrip("/")
+        if not folder:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="zonescore-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, with its lineage cut,
+    so that a lost executor costs a read and not a recomputation."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
