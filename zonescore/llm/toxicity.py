@@ -38,8 +38,10 @@ BLOCK = 1 << 20
 
 def gram_counts(texts: DataFrame) -> DataFrame:
     """Five-grams of the words of ``texts`` (text, toxic 0/1), padded with spaces,
-    and how often each class has them. Words are counted before they are cut."""
-    words = (texts.select(F.explode(F.split(F.lower("text"), WHITE)).alias("word"), "toxic").where("word <> ''")
+    and how often each class has them. Words are counted before they are cut, and
+    once for each document, so that a repeated line has no more weight than one."""
+    words = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), WHITE))).alias("word"), "toxic")
+             .where("word <> ''")
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
     padded = F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" "))
     grams = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.char_length("word") + 1),
@@ -149,13 +151,13 @@ def word_ratios(text: str, grams: np.ndarray, contexts: np.ndarray) -> np.ndarra
 def features(docs: DataFrame, tables: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """doc_id and what the two models say about the document: the difference of
     their log-likelihoods per character, and that of the three most telling
-    words, the least of them last."""
+    different words, the least of them last."""
     model = docs.sparkSession.sparkContext.broadcast(tables)
 
     def compare(text: str) -> list[float]:
         words = [word_ratios(block, *model.value) for block in blocks(text)]
         ratios = np.concatenate(words) if words else np.empty(0)
-        top = np.sort(np.partition(ratios, -3)[-3:] if len(ratios) > 3 else ratios)[::-1]
+        top = np.unique(ratios)[:-4:-1]  # equal words have equal ratios
         return [float(ratios.sum()) / max(1, len(text)), *map(float, top), *[0.0] * (3 - len(top)), np.log1p(len(ratios))]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
