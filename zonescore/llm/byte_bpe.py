@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 24
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 BATCH_CHARS = 8 << 20
 
 
@@ -44,12 +44,17 @@ class ByteBpe:
             return [ranks[piece]]
         if len(piece) > 4 * LEAF_BYTES:
             return self.merge_long(piece)
+        none = 1 << 40
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            best, at = min((ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 40:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        pairs = [ranks.get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (best := min(pairs)) < none:
+            at = pairs.index(best)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+            if at:
+                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
         return [ranks[p] for p in parts]
 
     def merge_long(self, piece: bytes) -> list[int]:
