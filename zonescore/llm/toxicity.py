@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from zonescore.llm.shingles import scramble
-from zonescore.session import checkpointed
+from zonescore.session import broadcast_if_small, checkpointed
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -195,7 +195,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 2) -> DataFrame
     ``docs``. A missing text counts as empty and is scored as such. Without
     labelled documents of both classes in either part, every score is 0.
     """
-    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = broadcast_if_small(checkpointed(
+        labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))))
     labelled = (docs.select("doc_id", "text").where(fold(F.col("doc_id")) != held_out).join(known, "doc_id")
                 .withColumn("fold", fold(F.col("doc_id"))))
     to_calibrate = F.col("fold") == (held_out + 1) % 4
