@@ -2,15 +2,17 @@
 
 Each distinct shingle set has a MinHash signature of 32 coordinates. Two sets
 with a similarity of 0.8 agree in 15 or more of them but for about one pair in
-100,000. The coordinates lie in 14 groups, so two sets that agree in 15 agree
-twice within a group: documents are posted under each pair of coordinates of a
-group with its values, and shorter agreements never meet. This keeps the lists
-of passages that many documents share short.
-
-Sets on one list are first compared with the list's smallest member. Only sets
-that are still in different groups are then compared with each other, so a
-list of thousands of near copies needs thousands of comparisons and not their
-square. Every link is confirmed on the full sets.
+100,000. The coordinates lie in 7 groups, so two sets that agree in 15 agree
+three times within a group: documents are posted under each three coordinates
+of a group with their values, and shorter agreements never meet. This keeps the
+lists of passages that many documents share short.
+
+Sets on one list are first compared with the list's smallest member. What is
+then still in different groups meets over its rarest shingles: two similar sets
+share one among the first fifth of each, counted from the rarest, and early
+enough for the rest to reach the similarity. A set with many shingles of its own
+thus meets nobody, and a list of thousands of near copies does not need the
+square of their number. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from zonescore.llm.links import connected
 from zonescore.llm.shingles import scramble, shingle_set
@@ -30,7 +32,8 @@ from zonescore.session import broadcast_if_small, checkpointed
 
 COORDINATES = 32
 LEAST_EQUAL = 15
-GROUPS = [range(n, COORDINATES, LEAST_EQUAL - 1) for n in range(LEAST_EQUAL - 1)]
+TOGETHER = 3
+GROUPS = [range(n, COORDINATES, (LEAST_EQUAL - 1) // (TOGETHER - 1)) for n in range((LEAST_EQUAL - 1) // (TOGETHER - 1))]
 FACTORS = scramble(np.arange(1000, 1000 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -86,13 +89,11 @@ def agreeing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("equal", equal).where(F.col("equal") >= LEAST_EQUAL).select("a", "b", "equal"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs whose full sets reach the similarity."""
-    pairs = checkpointed(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+def full_sets(docs: DataFrame, sets: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """Columns id and shingles (64-bit hashes, sorted) of the sets named in ``ids``."""
     wanted = broadcast_if_small(checkpointed(sets.join(ids, "id").select(F.col("id").alias("doc_id"), "set_key")))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -102,9 +103,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
                     [part.column("doc_id").filter(pa.array(same)),
                      pa.array([s.tobytes() for s, ok in zip(found, same) if ok], pa.binary())], ["id", "shingles"])
 
-    id_field = StructField("id", docs.schema["doc_id"].dataType)
-    full = (docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "set_key")
-            .mapInArrow(full_sets, StructType([id_field, StructField("shingles", BinaryType())])))
+    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "set_key")
+            .mapInArrow(shingled, StructType([StructField("id", docs.schema["doc_id"].dataType),
+                                              StructField("shingles", BinaryType())])))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs whose full sets reach the similarity."""
+    pairs = checkpointed(pairs)
+    full = full_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), width)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +127,51 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
     joined = (pairs.select("a", "b").join(full.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
               .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
     return checkpointed(joined.mapInArrow(compare, StructType([
-        StructField("a", id_field.dataType), StructField("b", id_field.dataType)])).distinct())
+        StructField("a", docs.schema["doc_id"].dataType), StructField("b", docs.schema["doc_id"].dataType)])).distinct())
+
+
+def meeting(apart: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that can reach the similarity.
+
+    ``apart`` has columns id and group. Shingles are put in order of how many of
+    these sets have them; if two sets are similar, the first that they share
+    stands so early in both that enough can follow.
+    """
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                shingles = [np.frombuffer(x.as_py(), np.int64) for x in part.column("shingles")]
+                sizes = np.array([len(s) for s in shingles], np.int32)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(row)), pa.array(sizes[row]), pa.array(np.concatenate(shingles))],
+                    ["id", "n", "shingle"])
+
+    def least_shared(n, m):
+        return F.ceil((n + m) * percent / (100 + percent) - 1e-6)
+
+    full = full_sets(docs, sets, apart.select("id"), width)
+    entries = full.mapInArrow(flat, StructType([full.schema["id"], StructField("n", IntegerType()),
+                                                StructField("shingle", LongType())]))
+    common = (entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("n").alias("smallest"))
+              .where("sets > 1"))
+    own = Window.partitionBy("id")
+    placed = (entries.join(common, "shingle")
+              .withColumn("place", F.col("n") - F.count("*").over(own)
+                          + F.row_number().over(own.orderBy("sets", "shingle")) - 1)
+              .where(F.col("n") - F.col("place") >= least_shared(
+                  F.col("n"), F.greatest(F.ceil(F.col("n") * percent / 100 - 1e-6), "smallest")))
+              .join(apart, "id"))
+    mixed = (placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low <> high").select("shingle"))
+    placed = checkpointed(placed.join(mixed, "shingle").select("shingle", "id", "n", "place", "group"))
+    one, other = placed.alias("one"), placed.alias("other")
+    room = F.least(F.col("one.n") - F.col("one.place"), F.col("other.n") - F.col("other.place"))
+    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.id") > F.col("other.id"))
+                     & (F.col("one.group") != F.col("other.group"))
+                     & (room >= least_shared(F.col("one.n"), F.col("other.n"))))
+            .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -138,8 +189,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     sets = checkpointed(rows.where("n_shingles > 0").groupBy("set_key", "n_shingles", "signature")
                         .agg(F.min("doc_id").alias("id")))
     postings = sets.select("id", F.explode(F.array(*[
-        F.xxhash64(F.lit(n), F.lit(m), coordinate(n), coordinate(m))
-        for group in GROUPS for n, m in combinations(group, 2)])).alias("posting"))
+        F.xxhash64(F.lit(min(chosen)), F.lit(max(chosen)), *map(coordinate, chosen))
+        for group in GROUPS for chosen in combinations(group, TOGETHER)])).alias("posting"))
     lists = postings.groupBy("posting").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
     listed = checkpointed(postings.join(lists, "posting").select("id", "posting", "first"))
 
@@ -153,11 +204,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                .withColumn("group", F.coalesce("smallest", "id")).drop("smallest"))
     mixed = (grouped.groupBy("posting").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("posting"))
-    apart = checkpointed(grouped.join(mixed, "posting"))
-    others = apart.select("posting", F.col("id").alias("b"), F.col("group").alias("other_group"))
-    crossing = (apart.withColumnRenamed("id", "a").join(others, "posting")
-                .where("a > b and `group` <> other_group").select("a", "b").distinct())
-    more = confirmed(agreeing(crossing, sets, percent), docs, sets, width, percent)
+    apart = checkpointed(grouped.join(mixed, "posting").select("id", "group").distinct())
+    more = confirmed(agreeing(meeting(apart, docs, sets, width, percent), sets, percent), docs, sets, width, percent)
 
     groups = connected(links.union(more))
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("smallest", "id").alias("component"))
