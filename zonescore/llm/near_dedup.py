@@ -11,18 +11,20 @@ Sets on one list are first compared with the list's smallest member. What is
 then still in different groups meets over its rarest shingles: two similar sets
 share one among the first fifth of each, counted from the rarest, and early
 enough for the rest to reach the similarity. A set with many shingles of its own
-thus meets nobody, and a list of thousands of near copies does not need the
-square of their number. Every link is confirmed on the full sets.
+thus meets nobody. The others are compared with the plainest set of each such
+list, and only what is still apart then with each other, so thousands of near
+copies do not need the square of their number. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -72,7 +74,7 @@ def identity(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(scramble(shingles + np.uint64(1)))]).tobytes()
 
 
-def coordinate(n: int, column: str = "signature"):
+def coordinate(n: int, column: str = "signature") -> Column:
     return F.substring(column, 8 * n + 1, 8)
 
 
@@ -126,16 +128,29 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
 
     joined = (pairs.select("a", "b").join(full.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
               .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
-    return checkpointed(joined.mapInArrow(compare, StructType([
-        StructField("a", docs.schema["doc_id"].dataType), StructField("b", docs.schema["doc_id"].dataType)])).distinct())
+    ids = StructType([StructField(name, docs.schema["doc_id"].dataType) for name in ("a", "b")])
+    with rows_per_batch(docs.sparkSession, 1000):  # two sets a row
+        return checkpointed(joined.mapInArrow(compare, ids).distinct())
 
 
-def meeting(apart: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that can reach the similarity.
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most ``rows`` rows at a time to the Python tasks of jobs inside."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-    ``apart`` has columns id and group. Shingles are put in order of how many of
-    these sets have them; if two sets are similar, the first that they share
-    stands so early in both that enough can follow.
+
+def early_shingles(ids: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Shingles over which the sets named in ``ids`` can reach the similarity.
+
+    Shingles are put in order of how many of these sets have them; if two sets
+    are similar, the first that they share stands so early in both that enough
+    can follow. Returns id, n (size of the set), shingle and place.
     """
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,29 +163,42 @@ def meeting(apart: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
                     [part.column("id").take(pa.array(row)), pa.array(sizes[row]), pa.array(np.concatenate(shingles))],
                     ["id", "n", "shingle"])
 
-    def least_shared(n, m):
-        return F.ceil((n + m) * percent / (100 + percent) - 1e-6)
-
-    full = full_sets(docs, sets, apart.select("id"), width)
+    full = full_sets(docs, sets, ids, width)
     entries = full.mapInArrow(flat, StructType([full.schema["id"], StructField("n", IntegerType()),
                                                 StructField("shingle", LongType())]))
     common = (entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("n").alias("smallest"))
               .where("sets > 1"))
     own = Window.partitionBy("id")
-    placed = (entries.join(common, "shingle")
-              .withColumn("place", F.col("n") - F.count("*").over(own)
-                          + F.row_number().over(own.orderBy("sets", "shingle")) - 1)
-              .where(F.col("n") - F.col("place") >= least_shared(
-                  F.col("n"), F.greatest(F.ceil(F.col("n") * percent / 100 - 1e-6), "smallest")))
-              .join(apart, "id"))
-    mixed = (placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("shingle"))
-    placed = checkpointed(placed.join(mixed, "shingle").select("shingle", "id", "n", "place", "group"))
-    one, other = placed.alias("one"), placed.alias("other")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle")) - 1
+    partner = F.greatest(F.ceil(F.col("n") * percent / 100 - 1e-6), "smallest")
+    return (entries.join(common, "shingle").withColumn("place", place)
+            .where(F.col("n") - F.col("place") >= least_shared(F.col("n"), partner, percent))
+            .select("id", "n", "shingle", "place"))
+
+
+def least_shared(n: Column, m: Column, percent: int) -> Column:
+    """Shingles that sets of ``n`` and ``m`` share if they reach the similarity."""
+    return F.ceil((n + m) * percent / (100 + percent) - 1e-6)
+
+
+def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return (rows.join(groups, "id", "left").withColumn("group", F.coalesce("smallest", "id")).drop("smallest"))
+
+
+def in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key also occurs in another group."""
+    several = (rows.groupBy(key).agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low <> high").select(key))
+    return rows.join(several, key)
+
+
+def crossing(early: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that can reach the similarity."""
+    one, other = early.alias("one"), early.alias("other")
     room = F.least(F.col("one.n") - F.col("one.place"), F.col("other.n") - F.col("other.place"))
     return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.id") > F.col("other.id"))
                      & (F.col("one.group") != F.col("other.group"))
-                     & (room >= least_shared(F.col("one.n"), F.col("other.n"))))
+                     & (room >= least_shared(F.col("one.n"), F.col("other.n"), percent)))
             .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct())
 
 
@@ -194,20 +222,23 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     lists = postings.groupBy("posting").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
     listed = checkpointed(postings.join(lists, "posting").select("id", "posting", "first"))
 
+    def linked(pairs):
+        return confirmed(agreeing(pairs, sets, percent), docs, sets, width, percent)
+
     stars = agreeing(listed.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
                      sets, percent)
-    nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
-    links = confirmed(nearest, docs, sets, width, percent)
-
-    groups = connected(links)
-    grouped = (listed.select("id", "posting").join(groups, "id", "left")
-               .withColumn("group", F.coalesce("smallest", "id")).drop("smallest"))
-    mixed = (grouped.groupBy("posting").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low <> high").select("posting"))
-    apart = checkpointed(grouped.join(mixed, "posting").select("id", "group").distinct())
-    more = confirmed(agreeing(meeting(apart, docs, sets, width, percent), sets, percent), docs, sets, width, percent)
-
-    groups = connected(links.union(more))
+    links = confirmed(stars.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b")),
+                      docs, sets, width, percent)
+
+    apart = in_several_groups(in_groups(listed.select("id", "posting"), connected(links)), "posting")
+    early = checkpointed(early_shingles(apart.select("id").distinct(), docs, sets, width, percent))
+    # the set with the fewest shingles of its own is the likeliest to link the others
+    plainest = early.groupBy("shingle").agg(F.min(F.struct("place", "id")).alias("plainest"))
+    links = links.union(linked(early.join(plainest, "shingle").where("id <> plainest.id").groupBy(F.col("id").alias("a"))
+                               .agg(F.min("plainest").getField("id").alias("b"))))
+
+    early = checkpointed(in_several_groups(in_groups(early, connected(links)), "shingle"))
+    groups = connected(links.union(linked(crossing(early, percent))))
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("smallest", "id").alias("component"))
     return (rows.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
