@@ -147,7 +147,6 @@ def document_private_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in PATTERNS],
-        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    counts = [F.size(F.filter("spans", lambda s: s["kind_order"] == order)).cast("long").alias(f"n_{kind}")
+              for order, kind in enumerate(PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
