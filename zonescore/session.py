@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join may broadcast once its size is checked.
 BROADCAST_ROW_LIMIT = 200_000
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,9 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, with its lineage cut,
-    so that a lost executor costs a read and not a recomputation."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    so that a lost executor costs a read and not a recomputation. Python tasks
+    of its plan get few rows at a time, since rows may hold whole texts."""
+    spark = df.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(ROWS_PER_BATCH)
+    spark.conf.set(ROWS_PER_BATCH, 1000)
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(ROWS_PER_BATCH, before)
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
