@@ -10,9 +10,10 @@ settled by ranks instead of by reading on.
 The cover follows the content: a string's position is that of the smallest hash
 among its 20-byte pieces. Neighbouring strings mostly share it, so one entry
 stands for a run of them, with the hash of all that the run covers as its rank.
-Where runs tie on the position but not on the rank, as at the ends of a common
-passage, the strings are compared one by one. A bucket has a bounded size, and
-copies within a batch of documents are settled before any shuffle.
+Runs can tie on the piece but not on the rank, as at the ends of a common
+passage. If they share a string, they also share 15 bytes before or after the
+piece; only runs that do are compared string by string. A bucket has a bounded
+size, and copies within a batch of documents are settled before any shuffle.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ from zonescore.session import broadcast_if_small, checkpointed
 
 LENGTH = 50
 PIECE = 20
+SIDE = (LENGTH - PIECE) // 2  # what equal strings share on one side of the piece at least
+SIDE_BITS = 12
+TIES = np.uint64(1 << 32)  # marks keys of runs, which may tie; single strings have none
+SIDE_MASK = np.uint64((1 << SIDE_BITS) - 1)
 BLOCK = 1 << 20  # positions fit in the low bits of a hash
 BUCKET_BYTES = 24 << 20
-ENTRIES = "bucket int, key array<long>, rank array<long>, doc array<long>, start array<int>, runs array<int>"
+ENTRIES = "bucket int, key array<int>, rank array<long>, doc array<long>, start array<int>, runs array<int>"
 FOUND = "doc_id long, compare boolean, start array<int>, runs array<int>"
 
 
@@ -64,8 +69,18 @@ def cover(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
         start = np.flatnonzero(np.diff(least, prepend=-1))
         runs = np.diff(start, append=len(least))
         whole = hashes(sums, start, start + runs - 1 + LENGTH)
-        rank = scramble(whole + (least[start] - start).astype(np.uint64) * np.uint64(64) + runs.astype(np.uint64))
-        yield pieces[least[start]], rank, start + at, runs
+        piece = least[start]
+        rank = scramble(whole + (piece - start).astype(np.uint64) * np.uint64(64) + runs.astype(np.uint64))
+        before = side(sums, piece - SIDE, piece - SIDE >= start)
+        after = side(sums, piece + PIECE, piece + PIECE + SIDE < start + runs + LENGTH)
+        rank = rank >> np.uint64(2 * SIDE_BITS) << np.uint64(2 * SIDE_BITS) | before << np.uint64(SIDE_BITS) | after
+        yield pieces[piece] | TIES, rank, start + at, runs
+
+
+def side(sums: np.ndarray, start: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """A short hash of the bytes next to each piece; 0 if the run ends before."""
+    start = np.where(within, start, 0)
+    return np.where(within, hashes(sums, start, start + SIDE) % SIDE_MASK + np.uint64(1), np.uint64(0))
 
 
 def smallest_by(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +105,7 @@ def in_buckets(columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
     offsets = np.searchsorted(bucket[order], np.arange(buckets + 1))
     key, rank, doc, start, runs = (c[order] for c in columns)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(buckets, dtype=np.int32)), lists(key.view(np.int64), offsets), lists(rank.view(np.int64), offsets),
+        [pa.array(np.arange(buckets, dtype=np.int32)), lists((key >> np.uint64(32)).astype(np.uint32).view(np.int32), offsets), lists(rank.view(np.int64), offsets),
          lists(doc, offsets), lists(start.astype(np.int32), offsets), lists(runs.astype(np.int32), offsets)],
         ["bucket", "key", "rank", "doc", "start", "runs"])
 
@@ -113,8 +128,12 @@ def settle(table: pa.Table) -> pa.Table:
     known = runs < 0  # settled before the shuffle
     own, _ = smallest_by(rank, doc)
     removed = known | (own < doc)
-    low, high = smallest_by(np.where(known, rank, key), doc)
-    compare = ~removed & (low != high)
+    compare = np.zeros(len(doc), bool)
+    for shift in (0, SIDE_BITS):
+        near = rank.view(np.uint64) >> np.uint64(shift) & SIDE_MASK
+        there = np.flatnonzero((near > 0) & ~removed & (key != 0))  # the earliest entry of each rank
+        low, high = smallest_by(key[there].astype(np.int64) << SIDE_BITS | near[there].astype(np.int64), doc[there])
+        compare[there] |= low != high
     chosen = removed | compare
     return by_document(doc[chosen], compare[chosen], start[chosen], np.abs(runs[chosen]))
 
@@ -150,7 +169,7 @@ def strings_of(docs: DataFrame, unsettled: DataFrame, buckets: int) -> DataFrame
                     data = np.frombuffer(text.as_py().encode(), np.uint8)
                     each = each[each + LENGTH <= len(data)]
                     key = hashes(prefix_sums(data), each, each + LENGTH)
-                    found.append((key, key, np.full(len(each), doc_id.as_py()), each, np.ones(len(each), np.int64)))
+                    found.append((key & (TIES - np.uint64(1)), key, np.full(len(each), doc_id.as_py()), each, np.ones(len(each), np.int64)))
                 if found:
                     yield in_buckets(list(map(np.concatenate, zip(*found))), buckets)
 
@@ -163,6 +182,21 @@ def settled(entries: DataFrame) -> DataFrame:
             .agg(F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("runs")).alias("runs")))
 
 
+def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join runs of strings that follow or overlap each other."""
+    for batch in batches:
+        rows = []
+        for start, runs in zip(batch.column("start"), batch.column("runs")):
+            start, runs = start.values.to_numpy(), runs.values.to_numpy()
+            order = np.argsort(start)
+            start, end = start[order], np.maximum.accumulate((start + runs)[order])
+            first = np.flatnonzero(np.append(True, start[1:] > end[:-1]))
+            rows.append((start[first], end[np.append(first[1:], len(end)) - 1] - start[first]))
+        starts, runs = zip(*rows) if rows else ([], [])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(starts, pa.list_(pa.int32())),
+                                          pa.array(runs, pa.list_(pa.int32()))], ["doc_id", "start", "runs"])
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """What is left of every document without repeated passages.
 
@@ -181,7 +215,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     unsettled = broadcast_if_small(first.where("compare").select("doc_id", "start", "runs"))
     second = settled(strings_of(docs, unsettled, buckets))
     found = checkpointed(first.union(second).where("not compare").groupBy("doc_id").agg(
-        F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("runs")).alias("runs")))
+        F.flatten(F.collect_list("start")).alias("start"), F.flatten(F.collect_list("runs")).alias("runs"))
+        .mapInArrow(merged, "doc_id long, start array<int>, runs array<int>"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
