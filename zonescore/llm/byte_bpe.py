@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 24
-CACHED_PIECES = 1_000_000
-BATCH_CHARS = 8 << 20
+CACHED_PIECES = 200_000
+BATCH_CHARS = 4 << 20
 
 
 class ByteBpe:
