@@ -25,125 +25,66 @@ from __future__ import annotations
 
 import numpy as np
 
-UNBASE_SCALE = 0.95
-PARTIAL_SCALE = 0.9
-LONG_PARTIAL_SCALE = 0.6
+TOKEN_WEIGHT = 0.95
+WINDOW_WEIGHT = 0.9
+LONG_WINDOW_WEIGHT = 0.6  # where one name is at least eight times as long
 
 
-def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence (bit-parallel)."""
-    if not a or not b:
-        return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << len(a)) - 1
-    v = full
-    for ch in b:
-        u = v & masks.get(ch, 0)
-        v = ((v + u) | (v - u)) & full
-    return len(a) - v.bit_count()
+def common_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence, by the bit vectors of Allison
+    and Dix: a set bit of ``ends`` is a place in ``a`` where the length grows."""
+    places: dict[str, int] = {}
+    for place, letter in enumerate(a):
+        places[letter] = places.get(letter, 0) | 1 << place
+    ends = 0
+    for letter in b:
+        reached = ends | places.get(letter, 0)
+        ends = reached & (reached ^ (reached - (ends << 1 | 1)))
+    return ends.bit_count()
 
 
 def ratio(a: str, b: str) -> float:
-    total = len(a) + len(b)
-    if total == 0:
-        return 100.0
-    dist = total - 2 * lcs_length(a, b)
-    return (1.0 - dist / total) * 100.0
-
-
-def _partial_impl(short: str, long: str) -> float:
-    """Best ratio of ``short`` against windows of ``long`` (len(short) <= len(long)).
-
-    A window whose new end character does not occur in ``short`` can never beat
-    its neighbour, so it is skipped; the maximum is unchanged.
-    """
-    chars = set(short)
-    n, m = len(short), len(long)
-    best = 0.0
-    for i in range(1, n):
-        if long[i - 1] in chars:
-            best = max(best, ratio(short, long[:i]))
-            if best == 100.0:
-                return best
-    for i in range(m - n):
-        if long[i + n - 1] in chars:
-            best = max(best, ratio(short, long[i:i + n]))
-            if best == 100.0:
-                return best
-    for i in range(m - n, m):
-        if long[i] in chars:
-            best = max(best, ratio(short, long[i:]))
-            if best == 100.0:
-                return best
-    return best
-
-
-def partial_ratio(a: str, b: str) -> float:
-    if not a and not b:
-        return 100.0
-    if not a or not b:
-        return 0.0
-    if len(a) <= len(b):
-        res = _partial_impl(a, b)
-    else:
-        res = _partial_impl(b, a)
-    if res != 100.0 and len(a) == len(b):
-        res = max(res, _partial_impl(b, a))
-    return res
+    return 200.0 * common_length(a, b) / (len(a) + len(b)) if a or b else 100.0
 
 
-def token_sort_ratio(a: str, b: str) -> float:
-    return ratio(" ".join(sorted(a.split())), " ".join(sorted(b.split())))
+def window_ratio(a: str, b: str) -> float:
+    """Best ratio of the shorter string with a stretch of its length in the
+    longer one; stretches may run over either end. Of two equally long strings
+    each is tried as the shorter."""
+    pairs = [(a, b)] if len(a) < len(b) else [(b, a)] if len(b) < len(a) else [(a, b), (b, a)]
+    return max((ratio(short, long[max(0, end - len(short)):end])
+                for short, long in pairs for end in range(1, len(long) + len(short))), default=100.0)
 
 
-def token_set_ratio(a: str, b: str) -> float:
-    ta, tb = set(a.split()), set(b.split())
-    if not ta or not tb:
-        return 0.0
-    common = ta & tb
-    only_a, only_b = ta - tb, tb - ta
-    if common and (not only_a or not only_b):
-        return 100.0
-    ja, jb = " ".join(sorted(only_a)), " ".join(sorted(only_b))
-    sect = len(" ".join(sorted(common)))
-    sep = 1 if sect else 0
-    sect_a = sect + sep + len(ja)
-    sect_b = sect + sep + len(jb)
-    total = sect_a + sect_b
-    dist = len(ja) + len(jb) - 2 * lcs_length(ja, jb)
-    result = (1.0 - dist / total) * 100.0 if total else 0.0
-    if not sect:
-        return result
-    with_a = (1.0 - (sep + len(ja)) / (sect + sect_a)) * 100.0
-    with_b = (1.0 - (sep + len(jb)) / (sect + sect_b)) * 100.0
-    return max(result, with_a, with_b)
-
-
-def partial_token_ratio(a: str, b: str) -> float:
-    split_a, split_b = a.split(), b.split()
-    ta, tb = set(split_a), set(split_b)
-    if ta & tb:
+def in_order(tokens) -> str:
+    return " ".join(sorted(tokens))
+
+
+def shared_token_ratio(a: set[str], b: set[str]) -> float:
+    """Best ratio among the shared tokens alone and with either side's others."""
+    shared = in_order(a & b)
+    if shared and (a <= b or b <= a):
         return 100.0
-    result = partial_ratio(" ".join(sorted(split_a)), " ".join(sorted(split_b)))
-    if len(split_a) == len(ta) and len(split_b) == len(tb):
-        return result
-    return max(result, partial_ratio(" ".join(sorted(ta)), " ".join(sorted(tb))))
+    with_a, with_b = (f"{shared} {in_order(side - other)}".strip() for side, other in ((a, b), (b, a)))
+    return max([ratio(with_a, with_b), *(ratio(shared, x) for x in (with_a, with_b) if shared)])
 
 
 def weighted_ratio(a: str, b: str) -> float:
     """Weighted similarity of two strings, 0-100 (no preprocessing)."""
     if not a or not b:
         return 0.0
-    la, lb = len(a), len(b)
-    len_ratio = la / lb if la > lb else lb / la
-    end = ratio(a, b)
-    if len_ratio < 1.5:
-        return max(end, max(token_sort_ratio(a, b), token_set_ratio(a, b)) * UNBASE_SCALE)
-    scale = PARTIAL_SCALE if len_ratio < 8.0 else LONG_PARTIAL_SCALE
-    end = max(end, partial_ratio(a, b) * scale)
-    return max(end, partial_token_ratio(a, b) * UNBASE_SCALE * scale)
+    tokens_a, tokens_b = a.split(), b.split()
+    set_a, set_b = set(tokens_a), set(tokens_b)
+    longer = max(len(a), len(b)) / min(len(a), len(b))
+    if longer < 1.5:
+        by_token = ratio(in_order(tokens_a), in_order(tokens_b))
+        if set_a and set_b:
+            by_token = max(by_token, shared_token_ratio(set_a, set_b))
+        return max(ratio(a, b), TOKEN_WEIGHT * by_token)
+    weight = WINDOW_WEIGHT if longer < 8 else LONG_WINDOW_WEIGHT
+    by_token = 100.0 if set_a & set_b else max(window_ratio(in_order(tokens_a), in_order(tokens_b)),
+                                               window_ratio(in_order(set_a), in_order(set_b)))
+    return max(ratio(a, b), weight * window_ratio(a, b), TOKEN_WEIGHT * weight * by_token)
 
 
 class Dictionary:
@@ -204,7 +145,7 @@ def _upper_bounds(name: str, d: Dictionary) -> np.ndarray:
         # token set can reach 100 through a shared token; repeated tokens
         # change the set strings, so both cases keep the trivial bound.
         ub_tok = np.where(shared | dup, 100.0, ub_tok)
-        near = np.maximum(ub_ratio, UNBASE_SCALE * ub_tok)
+        near = np.maximum(ub_ratio, TOKEN_WEIGHT * ub_tok)
 
         mp = np.minimum(m, shorter)
         ub_partial = np.where(shorter + mp > 0, 200.0 * mp / (shorter + mp), 0.0)
@@ -212,8 +153,8 @@ def _upper_bounds(name: str, d: Dictionary) -> np.ndarray:
         mpt = np.minimum(mt, short_t)
         ub_ptok = np.where(short_t + mpt > 0, 200.0 * mpt / (short_t + mpt), 0.0)
         ub_ptok = np.where(shared | dup, 100.0, ub_ptok)
-        scale = np.where(len_ratio < 8.0, PARTIAL_SCALE, LONG_PARTIAL_SCALE)
-        far = np.maximum(ub_ratio, np.maximum(scale * ub_partial, UNBASE_SCALE * scale * ub_ptok))
+        scale = np.where(len_ratio < 8.0, WINDOW_WEIGHT, LONG_WINDOW_WEIGHT)
+        far = np.maximum(ub_ratio, np.maximum(scale * ub_partial, TOKEN_WEIGHT * scale * ub_ptok))
 
     ub = np.where(len_ratio < 1.5, near, far)
     ub = np.where((la == 0) | (lb == 0), 0.0, ub)

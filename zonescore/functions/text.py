@@ -64,7 +64,7 @@ def display_name(col: Column) -> Column:
     """Title case as Python's ``str.title`` does for ASCII names: a letter is
     upper-cased when it starts the string or follows a non-letter."""
     pieces = F.split(F.lower(col), "(?<=[^A-Za-z])", -1)
-    return F.array_join(F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20))), "")
+    return F.array_join(F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substr(p, F.lit(2)))), "")
 
 
 # Industry division (first two digits of the code) and its sector label.
