@@ -1,6 +1,9 @@
 import codecs
 
-from zonescore.sources.csv import read_csv_auto
+import pytest
+
+from zonescore.sources.csv import read_csv_auto, read_csv_head
+from zonescore.sources.tables import conform_source
 
 
 def test_ragged_rows_null_tokens_and_bom(spark, tmp_path):
@@ -18,3 +21,19 @@ def test_latin1_comma_file(spark, tmp_path):
     df = read_csv_auto(spark, str(path))
     assert df.columns == ["NOME", "VALOR"]
     assert [tuple(r) for r in df.collect()] == [("São João", "1")]
+
+
+def test_accent_after_the_sampled_lines_and_in_the_header(spark, tmp_path):
+    path = tmp_path / "late.csv"
+    path.write_bytes(("MUNICÍPIO;N\n" + "abc;1\n" * 300 + "São João;2\n").encode("latin-1"))
+    df = read_csv_auto(spark, str(path))
+    assert df.columns == ["MUNICÍPIO", "N"]
+    assert df.where("N = 2").first()[0] == "São João"
+    assert read_csv_head(spark, str(path), 400, sep=";").where("N = 2").first()[0] == "São João"
+
+
+def test_columns_that_a_source_lacks(spark):
+    register = spark.createDataFrame([("Centro", "1")], "BAIRRO string, ID string")
+    assert conform_source(register, "firms").first().permit_flag == "S"
+    with pytest.raises(ValueError, match="zone_name"):
+        conform_source(register.select("ID"), "firms")

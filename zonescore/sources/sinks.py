@@ -64,3 +64,13 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     if not names:
         return None
     return f"{root}/runs/{names[-1].split('_', 1)[1]}"
+
+
+def file_versions(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and times of the files in a folder and one level below."""
+    fs, top, _ = _fs(spark, folder)
+    found = []
+    for entry in fs.listStatus(top):
+        for file in fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]:
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))

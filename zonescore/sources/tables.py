@@ -11,6 +11,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
@@ -38,6 +39,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCES = tuple(SCHEMAS)
 
+# Columns without which a source means nothing, and what others hold where a
+# source lacks them. A register without permits lists only licensed businesses.
+NEEDED = {"firms": ("zone_name",), "zone_shapes": ("geometry_wkt",), "bus_stops": ("geometry_wkt",),
+          "stop_boardings": ("stop_id", "weekday_boardings"), "traffic_accidents": ("coord_x", "coord_y"),
+          "municipal_parks": ("zone_name",), "sports_facilities": ("zone_name",), "od_trips": ("origin_cell", "dest_cell")}
+WHERE_ABSENT = {"firms": {"permit_flag": "S"}}
+
 
 def source_path(sources_dir: str, name: str) -> str:
     return os.path.join(sources_dir, f"{name}.parquet")
@@ -45,7 +53,18 @@ def source_path(sources_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, sources_dir: str, name: str) -> DataFrame:
     """One raw source with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(source_path(sources_dir, name))
+    path = source_path(sources_dir, name)
+    return complete(spark.read.schema(SCHEMAS[name]).parquet(path), name, spark.read.parquet(path).columns)
+
+
+def complete(df: DataFrame, name: str, present: list[str]) -> DataFrame:
+    """``df`` with the values that stand for absent columns; an error names the
+    needed columns that are absent."""
+    absent = [c for c in NEEDED[name] if c not in present]
+    if absent:
+        raise ValueError(f"{name} has no column for {', '.join(absent)}; its columns are {', '.join(present)}")
+    values = {c: F.lit(v) for c, v in WHERE_ABSENT.get(name, {}).items() if c not in present}
+    return df.withColumns(values) if values else df
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -130,11 +149,11 @@ def conform_source(df: DataFrame, name: str) -> DataFrame:
     """A raw table with the source's own headers, as the declared schema:
     each column picked by its accepted headers and cast leniently to its
     type; absent columns are typed nulls."""
-    from pyspark.sql import functions as F
-
     from .csv import conform_columns
 
-    picked = conform_columns(df, HEADERS[name])
+    headers = {c.strip().upper() for c in df.columns}
+    present = [c for c, accepted in HEADERS[name].items() if headers & {a.upper() for a in accepted}]
+    picked = complete(conform_columns(df, HEADERS[name]), name, present)
     return picked.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != S
                            else F.col(f.name) for f in SCHEMAS[name].fields])
 
