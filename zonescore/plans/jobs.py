@@ -8,17 +8,9 @@ from .accessibility import accessibility_by_zone
 from .context import ZoneRun
 from .economy import economy_by_zone
 from .flows import trips_by_zone
-from .scores import zone_scores
 from .urban_quality import urban_quality_by_zone
 
 
-def scores_for(run: ZoneRun, with_flows: bool = True) -> DataFrame:
-    """The score table of a run, from the four dimension jobs."""
-    tables = dimension_tables(run, with_flows)
-    return zone_scores(run.dictionary(), tables["economy"], tables["accessibility"],
-                       tables["urban_quality"], tables.get("flows"))
-
-
 _BUILDERS = {
     "economy": lambda run: economy_by_zone(run).table,
     "accessibility": lambda run: accessibility_by_zone(run).table,

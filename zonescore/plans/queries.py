@@ -3,7 +3,8 @@
 Each function reads the raw sources of one folder and returns a DataFrame.
 Functions of the same session and folder share one :class:`ZoneRun`, so the
 dictionary, name mapping, polygon layer and dimension tables are built once
-and reused by later reports; :func:`forget` drops them.
+and reused by later reports, as long as the folder's files stay the same;
+:func:`forget` drops them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from ..functions.numbers import round_half_even
 from ..functions.text import OTHERS_LABEL, display_name, normalize_name, sector_division, sector_label
 from ..operators import stats
 from ..operators.matching import audit_table, exclusion_summary as summarize_exclusions, match_statistics
+from ..sources.sinks import file_versions
 from ..sources.tables import SOURCES
 from . import accessibility as acc
 from . import economy as eco
@@ -29,6 +31,7 @@ from .validation import expected_zone_check as expected_check
 from .validation import validation_report
 
 _RUNS: dict[tuple[int, str], ZoneRun] = {}
+_VERSIONS: dict[tuple[int, str], tuple] = {}
 
 TOP_K_DEFAULT = 15
 TOP_K_RANGE = (5, 30)
@@ -40,9 +43,11 @@ SCORE_COLS = ["economy_score", "access_score", "quality_score", "score"]
 
 
 def run_for(spark: SparkSession, sources_dir: str) -> ZoneRun:
-    key = (id(spark), sources_dir)
+    key, version = (id(spark), sources_dir), file_versions(spark, sources_dir)
+    if key in _RUNS and _VERSIONS[key] != version:
+        _RUNS.pop(key).release()
     if key not in _RUNS:
-        _RUNS[key] = ZoneRun(spark, sources_dir)
+        _RUNS[key], _VERSIONS[key] = ZoneRun(spark, sources_dir), version
     return _RUNS[key]
 
 

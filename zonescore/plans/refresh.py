@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import shared_folder
+from ..session import published_folder
 from ..sources.sinks import current_run, publish, write_audit_csv, write_table
 from ..sources.tables import read_optional
 from .context import ZoneRun
@@ -74,5 +74,5 @@ def verdicts(spark: SparkSession, output_dir: str) -> DataFrame | None:
 
 
 def zone_attractiveness_refresh(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """:func:`refresh` into ``zone_tables`` under the session's shared folder."""
-    return refresh(spark, sources_dir, f"{shared_folder(spark)}/zone_tables")
+    """:func:`refresh` into ``zone_tables`` under the folder that all sessions share."""
+    return refresh(spark, sources_dir, f"{published_folder(spark)}/zone_tables")

@@ -46,6 +46,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
         spark.conf.set(ROWS_PER_BATCH, before)
 
 
+def published_folder(spark: SparkSession) -> str:
+    """Where finished tables are kept for later sessions: the folder named by
+    ``spark.checkpoint.dir``, without the part that belongs to one session, else
+    the SQL warehouse."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_folder(spark)}/{purpose}/{uuid.uuid4().hex}"
