@@ -90,29 +90,34 @@ def agreeing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("equal", equal).where(F.col("equal") >= LEAST_EQUAL).select("a", "b", "equal"))
 
 
-def full_sets(docs: DataFrame, sets: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """Columns id and shingles (64-bit hashes, sorted) of the sets named in ``ids``."""
+def with_sets(docs: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts of the sets named in ``ids``: columns doc_id, text and set_key."""
     wanted = broadcast_if_small(checkpointed(sets.join(ids, "id").select(F.col("id").alias("doc_id"), "set_key")))
+    return docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "set_key")
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = [shingle_set(text.as_py(), width) for text in part.column("text")]
-                same = [identity(s) == key.as_py() for s, key in zip(found, part.column("set_key"))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").filter(pa.array(same)),
-                     pa.array([s.tobytes() for s, ok in zip(found, same) if ok], pa.binary())], ["id", "shingles"])
 
-    return (docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "set_key")
-            .mapInArrow(shingled, StructType([StructField("id", docs.schema["doc_id"].dataType),
-                                              StructField("shingles", BinaryType())])))
+def sets_in(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and shingle sets of ``with_sets``, for texts that still have the set."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            part = batch.slice(at, 200)
+            found = [shingle_set(text.as_py(), width) for text in part.column("text")]
+            same = [identity(s) == key.as_py() for s, key in zip(found, part.column("set_key"))]
+            if any(same):
+                yield part.column("doc_id").filter(pa.array(same)), [s for s, ok in zip(found, same) if ok]
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs whose full sets reach the similarity."""
     pairs = checkpointed(pairs)
-    full = full_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), width)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, found in sets_in(batches, width):
+            yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"])
+
+    texts = with_sets(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    full = texts.mapInArrow(packed, StructType([StructField("id", docs.schema["doc_id"].dataType),
+                                                StructField("shingles", BinaryType())]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,19 +144,15 @@ def early_shingles(ids: DataFrame, docs: DataFrame, sets: DataFrame, width: int,
     can follow. Returns id, n (size of the set), shingle and place.
     """
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                shingles = [np.frombuffer(x.as_py(), np.int64) for x in part.column("shingles")]
-                sizes = np.array([len(s) for s in shingles], np.int32)
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), pa.array(sizes[row]), pa.array(np.concatenate(shingles))],
-                    ["id", "n", "shingle"])
-
-    full = full_sets(docs, sets, ids, width)
-    entries = full.mapInArrow(flat, StructType([full.schema["id"], StructField("n", IntegerType()),
-                                                StructField("shingle", LongType())]))
+        for found_ids, found in sets_in(batches, width):
+            sizes = np.array([len(s) for s in found], np.int32)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [found_ids.take(pa.array(row)), pa.array(sizes[row]), pa.array(np.concatenate(found).view(np.int64))],
+                ["id", "n", "shingle"])
+
+    entries = with_sets(docs, sets, ids).mapInArrow(flat, StructType([
+        StructField("id", docs.schema["doc_id"].dataType), StructField("n", IntegerType()), StructField("shingle", LongType())]))
     common = (entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("n").alias("smallest"))
               .where("sets > 1"))
     own = Window.partitionBy("id")
