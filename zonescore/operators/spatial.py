@@ -72,24 +72,21 @@ def grid_cell_size(layer: DataFrame) -> float:
 
 
 def polygon_cells(layer: DataFrame, key: str, cell: float, keep: tuple[str, ...] = ("name",)) -> DataFrame:
-    """Grid cells covered by each polygon part's bounding box; one row per
-    (polygon, cell), carrying the geometry for the exact test."""
-    g = F.lit(cell)
-    part_boxes = layer.select(key, *keep, "parts", F.explode("parts").alias("part")).select(
-        key, *keep, "parts",
-        F.array_min(F.flatten(F.transform("part", lambda r: F.transform(r, lambda v: v[0])))).alias("x0"),
-        F.array_max(F.flatten(F.transform("part", lambda r: F.transform(r, lambda v: v[0])))).alias("x1"),
-        F.array_min(F.flatten(F.transform("part", lambda r: F.transform(r, lambda v: v[1])))).alias("y0"),
-        F.array_max(F.flatten(F.transform("part", lambda r: F.transform(r, lambda v: v[1])))).alias("y1"),
-    )
-    cells = part_boxes.select(
-        key, *keep, "parts", "x0", "x1", "y0", "y1",
-        F.explode(F.sequence(F.floor(F.col("x0") / g), F.floor(F.col("x1") / g))).alias("cx"),
-        F.sequence(F.floor(F.col("y0") / g), F.floor(F.col("y1") / g)).alias("cys"),
-    ).select(key, *keep, "parts", "x0", "x1", "y0", "y1", "cx", F.explode("cys").alias("cy"))
-    box = F.struct(F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"))
-    return (cells.groupBy(key, "cx", "cy")
-            .agg(*[F.first(c).alias(c) for c in keep], F.first("parts").alias("parts"), box.alias("box")))
+    """Grid cells that the boxes of a polygon's parts touch: one row per
+    (polygon, cell), carrying the geometry for the exact test. Each row of the
+    layer is a polygon of its own, whatever its key."""
+    def span(part, axis):
+        values = F.flatten(F.transform(part, lambda ring: F.transform(ring, lambda vertex: vertex[axis])))
+        return F.sequence(F.floor(F.array_min(values) / F.lit(cell)), F.floor(F.array_max(values) / F.lit(cell)))
+
+    def touched(part):
+        return F.flatten(F.transform(span(part, 0), lambda cx: F.transform(
+            span(part, 1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
+
+    cells = F.array_distinct(F.flatten(F.transform("parts", touched)))
+    box = F.struct(F.col("min_x").alias("x0"), F.col("max_x").alias("x1"), F.col("min_y").alias("y0"), F.col("max_y").alias("y1"))
+    return layer.select(key, *keep, "parts", box.alias("box"), F.explode(cells).alias("cell")).select(
+        key, *keep, "parts", "box", "cell.cx", "cell.cy")
 
 
 def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,

@@ -2,37 +2,37 @@
 
 A :class:`ZoneRun` reads the raw sources of one folder and builds, once, the
 pieces several jobs share: the canonical dictionary, the polygon layer and
-the name mapping. Shared pieces are persisted (they are small: one row per
-zone or per distinct name) so a plan that uses them twice computes them
-once; losing an executor only recomputes them from their lineage.
+the name mappings. They are small (one row per zone or distinct name) and
+checkpointed, so a plan that uses them twice computes them once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name, permit_is_yes
 from ..operators.matching import DEFAULT_CUTOFF, resolve_names, zone_dictionary
 from ..operators.spatial import grid_cell_size, polygon_cells, polygon_layer
-from ..session import BROADCAST_ROW_LIMIT, row_count_at_most
-from ..sources.tables import read_source
+from ..session import BROADCAST_ROW_LIMIT, checkpointed, row_count_at_most
+from ..sources.tables import read_optional, read_source, source_path
+
+# The column of each source that names a zone as people call it.
+NAME_COLUMNS = {"firms": "zone_name_popular", "zone_shapes": "popular_name", "municipal_parks": "zone_name",
+                "sports_facilities": "zone_name"}
 
 
 class ZoneRun:
     def __init__(self, spark: SparkSession, sources_dir: str | None, cutoff: float = DEFAULT_CUTOFF,
-                 sources: dict[str, DataFrame] | None = None, cut_lineage: bool = True):
+                 sources: dict[str, DataFrame] | None = None):
         """``sources_dir`` holds one Parquet table per source; ``sources`` may
         give some or all of them as DataFrames instead (e.g. raw CSV files
         read with :func:`zonescore.sources.tables.read_source_csv`)."""
         self.spark = spark
         self.sources_dir = sources_dir
         self._sources = dict(sources or {})
-        self.cut_lineage = cut_lineage
         self.cutoff = cutoff
         self._memo: dict[str, DataFrame] = {}
-        self._mapping: DataFrame | None = None
         self._sizes: dict[str, float] = {}
         self._kept: set[int] = set()
         self._small: dict[tuple[int, int], bool] = {}
@@ -42,26 +42,20 @@ class ZoneRun:
             return self._sources[name]
         return read_source(self.spark, self.sources_dir, name)
 
+    def has(self, name: str) -> bool:
+        """Whether a source exists. One that exists but cannot be read is an error."""
+        return name in self._sources or (self.sources_dir is not None and read_optional(
+            self.spark, source_path(self.sources_dir, name)) is not None)
+
     def _keep(self, key: str, build) -> DataFrame:
         if key not in self._memo:
             self._memo[key] = self.materialize(build())
         return self._memo[key]
 
     def materialize(self, df: DataFrame) -> DataFrame:
-        """Compute a small shared table once and keep it, so later plans read
-        it as a leaf instead of re-planning its inputs. With ``cut_lineage``
-        (the default) it is checkpointed to the session's checkpoint folder,
-        a shared folder on a cluster: the table is cached while it is
-        written, so its inputs are read once, and a lost executor does not
-        recompute it. Without a checkpoint folder it stays cached, memory
-        then disk, and a lost executor recomputes it from its lineage."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if self.cut_lineage and self.spark.sparkContext.getCheckpointDir():
-            out = kept.checkpoint(eager=True)
-            kept.unpersist()
-        else:
-            kept.count()
-            out = kept
+        """Compute a small shared table once and keep it in the shared folder,
+        so that later plans read it as a leaf instead of re-planning its inputs."""
+        out = checkpointed(df)
         self._kept.add(id(out))
         return out
 
@@ -94,60 +88,39 @@ class ZoneRun:
 
     def polygon_cells(self) -> DataFrame:
         """Grid cells of the polygon layer, shared by every point layer."""
-        return self._keep("cells", lambda: polygon_cells(self.polygons(), "zone_id", self.grid()))
+        return self._keep("cells", lambda: polygon_cells(self.zone_polygons(), "zone_id", self.grid(), ("name", "zone")))
 
     def active_firms(self) -> DataFrame:
         firms = self.source("firms")
         return firms.filter(permit_is_yes(F.col("permit_flag")))
 
-    def all_names(self) -> DataFrame:
-        """Every normalised name any stage resolves: businesses'
-        popular names, polygon names, park and facility zone names."""
-        parts = [
-            self.source("firms").select(normalize_name(F.col("zone_name_popular")).alias("name")),
-            self.polygons().select(normalize_name(F.col("name")).alias("name")),
-            self.source("municipal_parks").select(normalize_name(F.col("zone_name")).alias("name")),
-            self.source("sports_facilities").select(normalize_name(F.col("zone_name")).alias("name")),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
-
-    def share_mapping(self) -> None:
-        """Resolve the names of every stage in one pass and reuse it."""
-        self._mapping = self._keep("mapping", lambda: resolve_names(
-            self.all_names(), self.dictionary(), self.cutoff))
-
-    def attach(self, facts: DataFrame, name_col: str = "name",
-               columns: tuple[str, ...] = ("zone",)) -> DataFrame:
-        """Left-join the run's name mapping onto fact rows (row count kept)."""
-        mapping = self.mapping()
-        side = self.side(mapping).select(F.col("name").alias(name_col), *columns)
-        return facts.join(side, name_col, "left")
-
-    def mapping(self, names: DataFrame | None = None) -> DataFrame:
-        """The run's name mapping. Every stage resolves names drawn from the
-        sources of :meth:`all_names`, so one shared mapping covers them all,
-        a name resolves the same way everywhere and the similarity search
-        runs once per run. ``names`` is accepted for readability only."""
-        if self._mapping is None:
-            self.share_mapping()
-        return self._mapping
-
-    def resolve(self, names: DataFrame) -> DataFrame:
-        """A mapping for arbitrary names (column ``name``), outside the run's."""
-        return resolve_names(names, self.dictionary(), self.cutoff)
+    def mapping(self, source: str) -> DataFrame:
+        """Zone of each distinct normalised name of one source (see
+        ``NAME_COLUMNS``). Spellings are made distinct before they are
+        normalised, and a job reads only the sources whose names it needs."""
+        def build():
+            spellings = self.source(source).select(F.col(NAME_COLUMNS[source]).alias("typed")).distinct()
+            return resolve_names(spellings.select(normalize_name(F.col("typed")).alias("name")),
+                                 self.dictionary(), self.cutoff)
+        return self._keep(f"names of {source}", build)
+
+    def attach(self, facts: DataFrame, source: str, columns: tuple[str, ...] = ("zone",)) -> DataFrame:
+        """Left-join a source's mapping onto rows with a normalised ``name``
+        (row count kept)."""
+        return facts.join(self.side(self.mapping(source)).select("name", *columns), "name", "left")
+
+    def zone_polygons(self) -> DataFrame:
+        """The polygon layer with the ``zone`` that each polygon's name means."""
+        return self._keep("zone_polygons", lambda: self.polygons().join(
+            self.mapping("zone_shapes").select(F.col("name").alias("_key"), "zone"),
+            normalize_name(F.col("name")) == F.col("_key"), "left").drop("_key"))
 
     def keep(self, key: str, build) -> DataFrame:
         """Materialise ``build()`` once per run under ``key``."""
         return self._keep(key, build)
 
     def release(self) -> None:
-        for df in self._memo.values():
-            df.unpersist()
         self._memo.clear()
-        self._mapping = None
         self._sizes.clear()
         self._kept.clear()
         self._small.clear()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,11 +103,10 @@ def cells_to_nearest_zone(run: ZoneRun, cells: DataFrame | None = None, with_rej
     sites = zone_sites(run)
     near = run.keep("nearest", lambda: nearest_sites(cents, sites, "origin_cell"))
     near = near.withColumn("name", normalize_name(F.col("site")))
-    mapping = run.mapping(near.select("name"))
-    placed = run.attach(near, "name")
+    placed = run.attach(near, "zone_shapes")
     out = placed.select("origin_cell", "site", "d2", "zone")
     if with_rejects:
-        return out, rejects(placed, mapping, STAGE, SOURCE)
+        return out, rejects(placed, run.mapping("zone_shapes"), STAGE, SOURCE)
     return out
 
 
@@ -121,3 +120,21 @@ def trips_by_zone(run: ZoneRun) -> Stage:
     table = placed.groupBy("zone").agg(F.sum("trips").cast("bigint").alias("trips"),
                                        F.sum("destinations").cast("bigint").alias("cell_destinations"))
     return Stage(table, rej)
+
+
+def cell_zones(run: ZoneRun) -> DataFrame:
+    """The zone of each origin cell that has one: origin_cell, zone."""
+    return run.keep("cell_zones", lambda: cells_to_nearest_zone(run).where(
+        "zone IS NOT NULL AND origin_cell IS NOT NULL").select("origin_cell", "zone"))
+
+
+def trips_between_zones(run: ZoneRun) -> DataFrame:
+    """Trips from each zone to each zone and their share of the origin's trips.
+    A destination cell that no trip leaves has no zone: null."""
+    pairs = run.source("od_trips").groupBy("origin_cell", "dest_cell").agg(F.count("*").alias("n"))
+    zones = run.side(cell_zones(run))
+    matrix = (pairs.join(zones.withColumnRenamed("zone", "origin_zone"), "origin_cell")
+              .join(zones.select(F.col("origin_cell").alias("dest_cell"), F.col("zone").alias("dest_zone")), "dest_cell", "left")
+              .groupBy("origin_zone", "dest_zone").agg(F.sum("n").alias("trips")))
+    leaving = F.sum("trips").over(Window.partitionBy("origin_zone"))
+    return matrix.withColumn("share", F.col("trips") / leaving)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from .accessibility import accessibility_by_zone
@@ -10,7 +12,14 @@ from .economy import economy_by_zone
 from .flows import trips_by_zone
 from .urban_quality import urban_quality_by_zone
 
+log = logging.getLogger(__name__)
 
+SOURCES_OF = {
+    "economy": ("firms",),
+    "accessibility": ("zone_shapes", "bus_stops", "stop_boardings", "traffic_accidents"),
+    "urban_quality": ("municipal_parks", "sports_facilities"),
+    "flows": ("zone_shapes", "od_trips"),
+}
 _BUILDERS = {
     "economy": lambda run: economy_by_zone(run).table,
     "accessibility": lambda run: accessibility_by_zone(run).table,
@@ -24,7 +33,14 @@ def dimension(run: ZoneRun, name: str) -> DataFrame:
     return run.keep(name, lambda: _BUILDERS[name](run))
 
 
-def dimension_tables(run: ZoneRun, with_flows: bool = True) -> dict[str, DataFrame]:
-    """The four dimension tables of a run, each materialised once."""
+def dimension_tables(run: ZoneRun, with_flows: bool = True) -> dict[str, DataFrame | None]:
+    """The four dimension tables of a run, each materialised once; None for a
+    dimension that lacks a source."""
     names = ["economy", "accessibility", "urban_quality"] + (["flows"] if with_flows else [])
-    return {n: dimension(run, n) for n in names}
+    tables = {}
+    for name in names:
+        absent = [s for s in SOURCES_OF[name] if not run.has(s)]
+        if absent:
+            log.warning("no %s table, for want of %s", name, ", ".join(absent))
+        tables[name] = None if absent else dimension(run, name)
+    return tables

@@ -18,15 +18,21 @@ from ..functions.numbers import round_half_even
 from ..functions.text import OTHERS_LABEL, display_name, normalize_name, sector_division, sector_label
 from ..operators import stats
 from ..operators.matching import audit_table, exclusion_summary as summarize_exclusions, match_statistics
+from ..operators.spatial import points_in_polygons
 from ..sources.sinks import file_versions
+from ..session import new_run_folder
 from ..sources.tables import SOURCES
 from . import accessibility as acc
 from . import economy as eco
 from . import flows as fl
 from . import urban_quality as uq
-from .context import ZoneRun
+from .context import NAME_COLUMNS, ZoneRun
 from .jobs import dimension, dimension_tables
-from .scores import economy_score, flow_adjusted_access as access_with_bonus, zone_scores as score_table
+from .history import register_drift
+from .monthly import monthly_trips
+from .rejected import write_rejected
+from .scores import (economy_score, flow_adjusted_access as access_with_bonus, nearest_profiles, without_dimension,
+                     zone_scores as score_table)
 from .validation import expected_zone_check as expected_check
 from .validation import validation_report
 
@@ -81,16 +87,22 @@ def _tables(run: ZoneRun) -> dict[str, DataFrame]:
             "flows": t["flows"], "scores": _scores(run)}
 
 
+def _present_tables(run: ZoneRun) -> dict[str, DataFrame]:
+    return {name: df for name, df in _tables(run).items() if df is not None}
+
+
 def _display(run: ZoneRun) -> DataFrame:
     return run.dictionary().select("zone", display_name(F.col("zone")).alias("display"))
 
 
 def _audit(run: ZoneRun) -> DataFrame:
     def build():
-        run.mapping()
-        frames = [eco.economy_by_zone(run).rejects, acc.access_measures(run)[1],
-                  uq.urban_quality_by_zone(run).rejects, fl.trips_by_zone(run).rejects]
-        return audit_table(*frames)
+        rejected = {"economy": lambda: [eco.economy_by_zone(run).rejects],
+                    "accessibility": lambda: [acc.access_rejects(run)],
+                    "urban_quality": lambda: [uq.parks_per_zone(run)[1], uq.sports_per_zone(run)[1]],
+                    "flows": lambda: [fl.trips_by_zone(run).rejects]}
+        return audit_table(*[frame for name, table in dimension_tables(run).items() if table is not None
+                             for frame in rejected[name]()])
     return run.keep("audit", build).orderBy("stage", "source", "reason", "name")
 
 
@@ -115,13 +127,12 @@ def zone_display_names(spark, sources_dir):
 
 def name_match_statistics(spark, sources_dir):
     run = run_for(spark, sources_dir)
-    mapping = run.mapping()
     firms = run.active_firms().select(normalize_name(F.col("zone_name_popular")).alias("name"))
     parks = run.source("municipal_parks").select(normalize_name(F.col("zone_name")).alias("name"))
     sports = run.source("sports_facilities").select(normalize_name(F.col("zone_name")).alias("name"))
-    return _union([match_statistics("firms", firms, "name", mapping),
-                   match_statistics("parks", parks, "name", mapping),
-                   match_statistics("sports", sports, "name", mapping)])
+    return _union([match_statistics("firms", firms, "name", run.mapping("firms")),
+                   match_statistics("parks", parks, "name", run.mapping("municipal_parks")),
+                   match_statistics("sports", sports, "name", run.mapping("sports_facilities"))])
 
 
 def exclusion_audit(spark, sources_dir):
@@ -134,7 +145,7 @@ def exclusion_summary(spark, sources_dir):
 
 def near_miss_names(spark, sources_dir):
     run = run_for(spark, sources_dir)
-    best = run.mapping().select("name", "candidate", "score")
+    best = _union([run.mapping(s).select("name", "candidate", "score") for s in NAME_COLUMNS]).dropDuplicates(["name"])
     return _audit(run).join(best, "name", "left").select("stage", "source", "name", "candidate", "score")
 
 
@@ -212,7 +223,7 @@ def stops_in_zones(spark, sources_dir):
 
 
 def stops_per_zone(spark, sources_dir):
-    return acc.count_per_zone(stops_in_zones(spark, sources_dir), "stops")
+    return acc.count_per_zone(acc.stop_counts(run_for(spark, sources_dir)), "stops")
 
 
 def accident_coordinates(spark, sources_dir):
@@ -224,7 +235,7 @@ def accidents_in_zones(spark, sources_dir):
 
 
 def accidents_per_zone(spark, sources_dir):
-    return acc.count_per_zone(accidents_in_zones(spark, sources_dir), "accidents").orderBy(
+    return acc.count_per_zone(acc.accident_counts(run_for(spark, sources_dir)), "accidents").orderBy(
         F.desc("accidents"), "zone")
 
 
@@ -242,21 +253,20 @@ def accessibility_by_zone(spark, sources_dir):
 
 def accessibility_ranks(spark, sources_dir):
     run = run_for(spark, sources_dir)
-    measures = run.keep("access_measures", lambda: acc.access_measures(run)[0])
-    return acc.access_ranks(measures).select("zone", "pr_stops", "pr_boardings", "pr_accidents", "inv_accidents")
+    return acc.access_ranks(acc.access_measures(run)).select("zone", "pr_stops", "pr_boardings", "pr_accidents", "inv_accidents")
 
 
 def accident_coverage(spark, sources_dir):
     run = run_for(spark, sources_dir)
     coords = acc.accident_coordinates(run)
-    placed_rows = coords.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    placed_rows = acc.accident_points(run)
     keys = placed_rows.groupBy("report_id", "x", "y").agg(F.count("*").alias("n"))
-    hits = acc.accidents_in_zones(run)
+    hits = points_in_polygons(placed_rows, run.polygons(), "zone_id", cell=run.grid())
     hit_keys = hits.select("report_id", "x", "y").distinct()
     outside = keys.join(hit_keys, ["report_id", "x", "y"], "left_anti").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("no_zone"))
-    zones_hit = hits.filter(F.col("polygon_name").isNotNull()).agg(
-        F.countDistinct("polygon_name").cast("bigint").alias("zones_hit"))
+    zones_hit = hits.filter(F.col("name").isNotNull()).agg(
+        F.countDistinct("name").cast("bigint").alias("zones_hit"))
     totals = coords.agg(F.count("*").cast("bigint").alias("rows"),
                         F.count_if(F.col("x").isNull() | F.col("y").isNull()).cast("bigint").alias("no_coords"))
     no_zone = outside.scalar()
@@ -380,6 +390,47 @@ def zone_scores_without_flows(spark, sources_dir):
     return score_table(run.dictionary(), t["economy"], t["accessibility"], t["urban_quality"], None)
 
 
+def scores_without_dimension(spark, sources_dir):
+    """How every zone would score without one of the three dimensions."""
+    run = run_for(spark, sources_dir)
+    return without_dimension(run.dictionary(), dimension_tables(run))
+
+
+def similar_zones(spark, sources_dir, k: int = 5):
+    """For each zone, the ``k`` others whose three scores are nearest to its own."""
+    return nearest_profiles(zone_scores(spark, sources_dir), k)
+
+
+def register_drift_check(spark, sources_dir):
+    """Zones of the last published run that the register has lost, or whose
+    dominant sector has changed since."""
+    run = run_for(spark, sources_dir)
+    return register_drift(spark.read.parquet(f"{sources_dir}/score_runs.parquet"),
+                          spark.read.parquet(f"{sources_dir}/run_scores.parquet"),
+                          run.dictionary(), dimension(run, "economy"))
+
+
+def rejected_source_rows(spark, sources_dir):
+    """Raw rows that no job can use, written whole to a new folder; returned
+    are their source, first column and reason."""
+    return write_rejected(run_for(spark, sources_dir), new_run_folder(spark, "rejected_rows"))
+
+
+def firm_survival_by_zone(spark, sources_dir):
+    return eco.firm_survival(run_for(spark, sources_dir))
+
+
+def trips_between_zones(spark, sources_dir):
+    return fl.trips_between_zones(run_for(spark, sources_dir))
+
+
+def monthly_trips_by_zone(spark, sources_dir):
+    """Trips of each month and zone, from a first reading of the trip stream."""
+    files = f"{sources_dir}/{{od_trips}}.parquet"  # a pattern, since the table may be a folder or one file
+    return monthly_trips(run_for(spark, sources_dir), files,
+                         new_run_folder(spark, "monthly_trips"))
+
+
 def flow_adjusted_access(spark, sources_dir):
     run = run_for(spark, sources_dir)
     t = dimension_tables(run)
@@ -458,13 +509,13 @@ def zone_polygon_layer(spark, sources_dir):
 # --- coverage and checks ------------------------------------------------
 
 def zone_counts_per_source(spark, sources_dir):
-    tables = _tables(run_for(spark, sources_dir))
+    tables = _present_tables(run_for(spark, sources_dir))
     return _union([df.agg(F.lit(name).alias("source"), F.countDistinct("zone").cast("bigint").alias("zones"))
                    for name, df in tables.items()])
 
 
 def zones_in_all_sources(spark, sources_dir):
-    tables = _tables(run_for(spark, sources_dir))
+    tables = _present_tables(run_for(spark, sources_dir))
     tagged = _union([df.select(F.lit(name).alias("source"), "zone") for name, df in tables.items()])
     present = tagged.select("source").distinct().agg(F.count("*").alias("n")).scalar()
     return (tagged.filter(F.col("zone").isNotNull()).groupBy("zone")
@@ -499,7 +550,7 @@ def expected_zone_check(spark, sources_dir, expected: list[str] | None = None):
         wanted = top.select("name")
     else:
         wanted = spark.createDataFrame([(e,) for e in expected], "name string")
-    return expected_check(_tables(run), wanted)
+    return expected_check(_present_tables(run), wanted)
 
 
 def raw_column_profile(spark, sources_dir):

@@ -14,11 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.spatial import bad_geometry_count
 from ..session import published_folder
 from ..sources.sinks import current_run, publish, write_audit_csv, write_table
 from ..sources.tables import read_optional
 from .context import ZoneRun
-from .accessibility import accessibility_by_zone
 from .jobs import dimension_tables
 from .queries import _audit
 from .scores import zone_scores
@@ -37,15 +37,16 @@ def refresh(spark: SparkSession, sources_dir: str | None, output_dir: str,
     folder = f"{output_dir}/runs/{run_id}"
     try:
         dims = dimension_tables(run)
-        for name in ("economy", "accessibility", "urban_quality", "flows"):
-            write_table(dims[name], f"{folder}/{name}")
-        written = {n: spark.read.parquet(f"{folder}/{n}") for n in TABLES[:-1]}
+        for name, table in dims.items():
+            if table is not None:
+                write_table(table, f"{folder}/{name}")
+        written = {n: read_optional(spark, f"{folder}/{n}") for n in dims}
         scores = zone_scores(run.dictionary(), written["economy"], written["accessibility"],
                              written["urban_quality"], written["flows"])
         write_table(scores, f"{folder}/scores")
         written["scores"] = spark.read.parquet(f"{folder}/scores")
         write_audit_csv(_audit(run), f"{folder}/exclusions")
-        write_table(accessibility_by_zone(run).geometry, f"{folder}/geometry_report")
+        write_table(bad_geometry_count(run.source("zone_shapes"), "geometry_wkt"), f"{folder}/geometry_report")
         write_table(validation_report(spark, written), f"{folder}/validation")
         publish(spark, output_dir, run_id)
     finally:
@@ -68,11 +69,6 @@ def published_table(spark: SparkSession, output_dir: str, name: str) -> DataFram
     return None if folder is None else read_optional(spark, f"{folder}/{name}")
 
 
-def verdicts(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    report = published_table(spark, output_dir, "validation")
-    return None if report is None else report.filter("check = 'verdict'")
-
-
 def zone_attractiveness_refresh(spark: SparkSession, sources_dir: str) -> DataFrame:
     """:func:`refresh` into ``zone_tables`` under the folder that all sessions share."""
     return refresh(spark, sources_dir, f"{published_folder(spark)}/zone_tables")

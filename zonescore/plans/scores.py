@@ -15,11 +15,16 @@ mm(x) = 100*(x - min)/(max - min), 50 when the column is constant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import impute_means, min_max_scaled, ordinal_ranking, weighted_sum
+from ..session import checkpointed
 
+DIMENSIONS = ("economy", "accessibility", "urban_quality")
+ZONES_PER_BLOCK = 4096
 SCORE_WEIGHTS = (0.40, 0.35, 0.25)
 ECONOMY_WEIGHTS = (0.6, 0.4)
 FLOW_BONUS_WEIGHTS = (0.7, 0.3)
@@ -48,7 +53,7 @@ def flow_adjusted_access(spine: DataFrame, accessibility: DataFrame | None, flow
         df = df.join(flows.select("zone", "trips"), "zone", "left")
     else:
         df = df.withColumn("trips", F.lit(None).cast("bigint"))
-    df = min_max_scaled(df.persist(), {"_mt": F.coalesce(F.col("trips"), F.lit(0))})
+    df = min_max_scaled(checkpointed(df), {"_mt": F.coalesce(F.col("trips"), F.lit(0))})
     wa, wt = FLOW_BONUS_WEIGHTS
     score = weighted_sum([(wa, F.coalesce(F.col("access_index") * 100, F.lit(0.0))), (wt, F.col("_mt"))])
     return df.select("zone", score.alias("access_score"))
@@ -88,7 +93,7 @@ def zone_scores(spine: DataFrame, economy: DataFrame | None, accessibility: Data
         "top_sector_name": "string", "access_index": "double", "stops": "bigint", "boardings": "double",
         "accidents": "bigint", "quality_index": "double", "parks": "bigint", "sports": "bigint",
         "trips": "bigint"})
-    df = df.persist()
+    df = checkpointed(df)
     if with_flows:
         df = min_max_scaled(df, {"_mt": F.coalesce(F.col("trips"), F.lit(0))})
         wa, wt = FLOW_BONUS_WEIGHTS
@@ -96,7 +101,7 @@ def zone_scores(spine: DataFrame, economy: DataFrame | None, accessibility: Data
             [(wa, F.coalesce(F.col("access_index") * 100, F.lit(0.0))), (wt, F.col("_mt"))])).drop("_mt")
     else:
         df = df.withColumn("access_score", F.col("access_index") * 100)
-    df = df.withColumn("quality_score", F.col("quality_index") * 100).persist()
+    df = df.withColumn("quality_score", F.col("quality_index") * 100)
     dims = ["economy_score", "access_score", "quality_score"]
     df = impute_means(df, dims)
     for c in dims:
@@ -106,3 +111,36 @@ def zone_scores(spine: DataFrame, economy: DataFrame | None, accessibility: Data
         [(w1, F.col("economy_score")), (w2, F.col("access_score")), (w3, F.col("quality_score"))], 2))
     df = ordinal_ranking(df, "score", "zone")
     return df.select(*SCORE_COLUMNS)
+
+
+def without_dimension(spine: DataFrame, tables: dict[str, DataFrame | None]) -> DataFrame:
+    """Scores and ranking of every zone once without each dimension (column ``absent``)."""
+    parts = [zone_scores(spine, *({**tables, absent: None}[name] for name in DIMENSIONS), tables["flows"])
+             .select(F.lit(absent).alias("absent"), "zone", "economy_score", "access_score", "quality_score", "score", "ranking")
+             for absent in DIMENSIONS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def nearest_profiles(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` zones nearest to each zone by the distance of their dimension
+    scores, ties by name.
+
+    Every zone is compared with all others, one block of zones at a time: each
+    block gives its ``k`` nearest, and the best of those remain. Memory is
+    bounded by the size of a block. The work grows with the square of the number
+    of zones, which suits the places of a city.
+    """
+    profile = ("economy_score", "access_score", "quality_score")
+    zones = checkpointed(scores.select("zone", *profile).dropna(subset=list(profile)))
+    blocks = zones.count() // ZONES_PER_BLOCK + 1
+    others = zones.groupBy(F.pmod(F.xxhash64("zone"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("zone", *profile)).alias("others"))
+    squares = lambda other: sum(((F.col(c) - other[c]) * (F.col(c) - other[c]) for c in profile), F.lit(0.0))
+    near = F.slice(F.array_sort(F.transform(
+        F.filter("others", lambda other: other["zone"] != F.col("zone")),
+        lambda other: F.struct(F.round(F.sqrt(squares(other)), 6).alias("distance"), other["zone"].alias("similar_zone")))), 1, k)
+    found = (zones.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
+             .join(others, "block").select("zone", F.explode(near).alias("near")).select("zone", "near.*"))
+    position = F.row_number().over(Window.partitionBy("zone").orderBy("distance", "similar_zone")).cast("bigint")
+    return found.withColumn("position", position).where(F.col("position") <= k).select(
+        "zone", "position", "similar_zone", "distance")

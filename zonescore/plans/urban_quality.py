@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize_name
 from ..operators.matching import rejects
 from ..operators.ranking import percentile_ranks, weighted_sum
-from .context import ZoneRun
+from .context import NAME_COLUMNS, ZoneRun
 
 STAGE = "urban_quality"
 # Weights of the index: parks and sports facilities.
@@ -23,23 +23,22 @@ class Stage:
     rejects: DataFrame
 
 
-def count_by_zone(run: ZoneRun, facts: DataFrame, name_col: str, out: str, source: str):
-    """Resolve a typed zone name per row and count rows per canonical zone;
-    rows with no zone are dropped. Returns (counts, rejects)."""
-    named = facts.withColumn("name", normalize_name(F.col(name_col)))
-    mapping = run.mapping(named.select("name"))
-    placed = run.attach(named, "name")
-    counts = (placed.filter(F.col("zone").isNotNull()).groupBy("zone")
-              .agg(F.count("*").cast("bigint").alias(out)))
-    return counts, rejects(named, mapping, STAGE, source)
+def count_by_zone(run: ZoneRun, source: str, out: str):
+    """Rows of a source per canonical zone, counted per typed name first; rows
+    with no zone are dropped. Returns (counts, rejects)."""
+    typed = run.source(source).groupBy(F.col(NAME_COLUMNS[source]).alias("typed")).agg(F.count("*").alias("n"))
+    named = typed.select(normalize_name(F.col("typed")).alias("name"), "n")
+    counts = (run.attach(named, source).filter(F.col("zone").isNotNull()).groupBy("zone")
+              .agg(F.sum("n").cast("bigint").alias(out)))
+    return counts, rejects(named, run.mapping(source), STAGE, out)
 
 
 def parks_per_zone(run: ZoneRun):
-    return count_by_zone(run, run.source("municipal_parks"), "zone_name", "parks", "parks")
+    return count_by_zone(run, "municipal_parks", "parks")
 
 
 def sports_per_zone(run: ZoneRun):
-    return count_by_zone(run, run.source("sports_facilities"), "zone_name", "sports", "sports")
+    return count_by_zone(run, "sports_facilities", "sports")
 
 
 def urban_quality_by_zone(run: ZoneRun) -> Stage:
@@ -50,7 +49,7 @@ def urban_quality_by_zone(run: ZoneRun) -> Stage:
     measures = parks.join(sports, "zone", "full").select(
         "zone", F.coalesce("parks", F.lit(0)).cast("bigint").alias("parks"),
         F.coalesce("sports", F.lit(0)).cast("bigint").alias("sports"))
-    ranked = percentile_ranks(measures.persist(), {"parks": "pr_parks", "sports": "pr_sports"})
+    ranked = percentile_ranks(run.keep("quality_measures", lambda: measures), {"parks": "pr_parks", "sports": "pr_sports"})
     wp, ws = QUALITY_WEIGHTS
     index = weighted_sum([(wp, F.col("pr_parks")), (ws, F.col("pr_sports"))], 4)
     table = ranked.select("zone", "parks", "sports", index.alias("quality_index"))

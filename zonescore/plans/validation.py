@@ -7,13 +7,18 @@ All measurements of a table come from one aggregate over it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
 
+log = logging.getLogger(__name__)
+
 NULL_SHARE_LIMIT = 0.2
 REPORT_SCHEMA = "table string, check string, subject string, status string, observed string"
 
@@ -133,3 +138,25 @@ def expected_zone_check(tables: dict[str, DataFrame], expected: DataFrame, key:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stored_tables_check(spark: SparkSession, folder: str, contracts: dict[str, TableContract] = CONTRACTS) -> DataFrame:
+    """Whether each table written to ``folder`` can be read, has rows, its key
+    and its numeric columns. A table that is absent or unreadable gives one error
+    row, and the others are still checked. Only schemas and row counts are read."""
+    found = []
+    for name, contract in contracts.items():
+        try:
+            df = spark.read.parquet(f"{folder}/{name}")
+            rows, types = df.count(), dict(df.dtypes)
+        except (PySparkException, Py4JJavaError) as failure:
+            log.warning("cannot read table %s: %s", name, failure)
+            found.append((name, "readable", "error"))
+            continue
+        checks = {"readable": True, "rows": rows > 0, "key_present": contract.key in types}
+        if rows and contract.key in types:
+            checks["key_type"] = types[contract.key] == "string"
+        if contract.numeric:
+            checks["numeric_present"] = all(c in types for c in contract.numeric)
+        found += [(name, check, "ok" if passed else "warn") for check, passed in checks.items()]
+    return spark.createDataFrame(found, "table string, check string, status string")

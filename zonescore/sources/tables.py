@@ -7,6 +7,7 @@ lets column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
 
@@ -63,6 +66,8 @@ def complete(df: DataFrame, name: str, present: list[str]) -> DataFrame:
     absent = [c for c in NEEDED[name] if c not in present]
     if absent:
         raise ValueError(f"{name} has no column for {', '.join(absent)}; its columns are {', '.join(present)}")
+    if name == "firms" and "permit_flag" not in present:
+        log.warning("the business register has no permit column: inactive businesses are included")
     values = {c: F.lit(v) for c, v in WHERE_ABSENT.get(name, {}).items() if c not in present}
     return df.withColumns(values) if values else df
 
@@ -158,8 +163,8 @@ def conform_source(df: DataFrame, name: str) -> DataFrame:
                            else F.col(f.name) for f in SCHEMAS[name].fields])
 
 
-def read_source_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_source_csv(spark: SparkSession, path: str, name: str, sep: str | None = None) -> DataFrame:
     """One raw source from a CSV file of unknown dialect, conformed."""
     from .csv import read_csv_auto
 
-    return conform_source(read_csv_auto(spark, path), name)
+    return conform_source(read_csv_auto(spark, path, sep=sep), name)
