@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from zonescore.functions.similarity import Dictionary, best_match, weighted_ratio
+from zonescore.operators.matching import best_candidates
 
 
 def test_known_pairs():
@@ -43,3 +44,12 @@ def test_best_match_on_zone_like_names():
         i = rng.randrange(len(base))
         typo = base[:i] + rng.choice(string.ascii_uppercase) + base[i + 1:]
         assert best_match(typo, d) == brute(typo, names)
+
+
+def test_blocks_of_names_find_the_best_of_all(spark):
+    zones = ["SANTA MONICA", "SANTA EFIGENIA", "SAVASSI", "SAO JUDAS TADEU", "B A", "A B", "CENTRO", "CENTRO SUL"]
+    names = ["SAVASI", "SAO JUDAS", "C A", "CENTR", "SANTA", "X"]
+    for together in (3, 100):
+        found = best_candidates(spark.createDataFrame([(n,) for n in names + names], "name string"),
+                                spark.createDataFrame([(z,) for z in zones], "zone string"), together, together)
+        assert sorted(tuple(r) for r in found.collect()) == sorted((n, *brute(n, zones)) for n in names)

@@ -5,8 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from zonescore.operators.spatial import (NEAREST_SCAN_LIMIT, layer_centroids, nearest_sites, points_in_polygons,
-                                         polygon_layer)
+from zonescore.operators.spatial import layer_centroids, nearest_sites, points_in_polygons, polygon_layer
 
 
 def squares(spark):
@@ -46,22 +45,28 @@ def test_centroid_of_square_with_hole_is_its_centre(spark):
 
 
 @pytest.mark.parametrize("n_sites", [120, 600])
-@pytest.mark.parametrize("scan_limit", [NEAREST_SCAN_LIMIT, 0])
-def test_nearest_matches_brute_force(spark, n_sites, scan_limit):
-    """Both the whole-set scan and the grid search (scan_limit 0) are exact;
-    600 sites span several scan chunks."""
+@pytest.mark.parametrize("bands", [1, 4, 32])
+def test_nearest_matches_brute_force(spark, n_sites, bands):
     rng = random.Random(5)
     sites = [(f"S{i:03d}", rng.uniform(-20.1, -19.8), rng.uniform(-44.1, -43.8)) for i in range(n_sites)]
     sites.append(("S000B", sites[0][1], sites[0][2]))  # a tie goes to the smaller name
-    sites.append(("Z000", sites[0][1], sites[0][2]))  # also across scan chunks
+    sites.append(("Z000", sites[0][1], sites[0][2]))  # in any order
     pts = [(i, rng.uniform(-20.3, -19.6), rng.uniform(-44.3, -43.6)) for i in range(300)]
     pts.append((999, 10.0, 10.0))  # far from every site
     pts.append((1000, sites[0][1], sites[0][2]))  # exactly on the tied sites
     got = {r.pid: (r.site, r.d2) for r in nearest_sites(
         spark.createDataFrame(pts, "pid long, lat double, lng double"),
-        spark.createDataFrame(sites, "name string, lat double, lng double"), "pid", scan_limit).collect()}
+        spark.createDataFrame(sites, "name string, lat double, lng double"), "pid", bands).collect()}
     assert got[1000] == ("S000", 0.0)
     for pid, lat, lng in pts:
         want = min(((lat - a) ** 2 + (lng - o) ** 2, n) for n, a, o in sites)
         assert got[pid][0] == want[1]
         assert abs(got[pid][1] - want[0]) < 1e-12
+
+
+def test_nearest_without_sites_or_points(spark):
+    points = spark.createDataFrame([(1, 0.0, 0.0), (2, None, 1.0)], "pid long, lat double, lng double")
+    site = spark.createDataFrame([("A", 3.0, 4.0), ("B", None, 0.0)], "name string, lat double, lng double")
+    assert nearest_sites(points, site.where("false"), "pid").isEmpty()
+    assert nearest_sites(points.where("false"), site, "pid").isEmpty()
+    assert [tuple(r) for r in nearest_sites(points, site, "pid").collect()] == [(1, "A", 25.0)]

@@ -9,28 +9,27 @@ Resolution works on *distinct* normalised names, never on fact rows:
    the cutoff. The best candidate and score are kept either way, for the
    audit and the near-miss report.
 
-Step 3 runs in ``mapInPandas`` tasks: the dictionary, after its size is
-checked, is broadcast and each task scores its share of the names with
-vectorised upper bounds, so exact scores are computed for few pairs. A
-dictionary over the broadcast limit is processed in sorted chunks and the
-per-chunk winners are reduced with ``min_by``; the result is the same.
+Step 3 deals names and dictionary into blocks and scores each pair of blocks in
+a task of its own. Vectorised upper bounds leave few exact scores per name, and
+no task or driver holds the whole dictionary, however large it grows.
 Fact rows then pick up their zone with one join on the name mapping.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.similarity import Dictionary, best_match
 from ..functions.text import normalize_name
-from ..session import BROADCAST_ROW_LIMIT, broadcast_if_small
+from ..session import broadcast_if_small, checkpointed
 
 DEFAULT_CUTOFF = 88.0
 LOW_SCORE = "low_score"
+# Names and dictionary entries that meet in one task.
+NAMES_TOGETHER = 64
+ZONES_TOGETHER = 16384
 
 MAPPING_SCHEMA = "name string, zone string, candidate string, score double, method string"
 _BEST_SCHEMA = "name string, candidate string, score double"
@@ -44,55 +43,30 @@ def zone_dictionary(df: DataFrame, name_col: str | Column) -> DataFrame:
             .distinct())
 
 
-_DICTIONARIES: dict[int, Dictionary] = {}
-
-
-def _scorer(broadcast_names):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        value = broadcast_names.value
-        key = hash(tuple(value))
-        d = _DICTIONARIES.get(key)
-        if d is None:
-            d = Dictionary(value)
-            _DICTIONARIES.clear()
-            _DICTIONARIES[key] = d
-        for pdf in batches:
-            best = [best_match(n, d) for n in pdf["name"]]
-            yield pd.DataFrame({
-                "name": pdf["name"],
-                "candidate": [b[0] for b in best],
-                "score": [b[1] for b in best],
-            })
-    return run
+def _score_block(names: pa.Table, zones: pa.Table) -> pa.Table:
+    """Best candidate of each name among the ``zones`` of one block."""
+    dictionary = Dictionary(zones["zone"].to_pylist())
+    best = [best_match(name, dictionary) for name in names["name"].to_pylist()]
+    return pa.table({"name": names["name"], "candidate": pa.array([b[0] for b in best], pa.string()),
+                     "score": pa.array([b[1] for b in best], pa.float64())})
 
 
-def best_candidates(names: DataFrame, dictionary: DataFrame,
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def best_candidates(names: DataFrame, dictionary: DataFrame, names_together: int = NAMES_TOGETHER,
+                    zones_together: int = ZONES_TOGETHER) -> DataFrame:
     """For each distinct ``name``: the dictionary ``candidate`` with the
-    highest similarity and its ``score`` (no cutoff)."""
-    spark: SparkSession = names.sparkSession
-    sc = spark.sparkContext
-    names = names.select("name").distinct()
-    parts = max(sc.defaultParallelism, 1)
-    spread = names.repartition(parts, "name")
-    head = [r.zone for r in dictionary.limit(limit + 1).collect()]
-    if len(head) <= limit:
-        return spread.mapInPandas(_scorer(sc.broadcast(sorted(head))), _BEST_SCHEMA)
-    chunks = []
-    batch: list[str] = []
-    for row in dictionary.orderBy("zone").toLocalIterator():
-        batch.append(row.zone)
-        if len(batch) == limit:
-            chunks.append(spread.mapInPandas(_scorer(sc.broadcast(batch)), _BEST_SCHEMA))
-            batch = []
-    if batch:
-        chunks.append(spread.mapInPandas(_scorer(sc.broadcast(batch)), _BEST_SCHEMA))
-    union = chunks[0]
-    for c in chunks[1:]:
-        union = union.unionByName(c)
+    highest similarity and its ``score`` (no cutoff). Names are dealt into parts
+    and the dictionary into blocks, both of bounded size; every part meets every
+    block in a task of its own, and the best of a name's candidates stays."""
+    names = checkpointed(names.select("name").distinct())
+    parts, blocks = names.count() // names_together + 1, dictionary.count() // zones_together + 1
+    spread = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    asked = names.withColumn("part", spread("name", parts)).withColumn("block", every(blocks))
+    zones = dictionary.select("zone", spread("zone", blocks).alias("block")).withColumn("part", every(parts))
+    sides = [side.repartition(parts * blocks, "part", "block").groupBy("part", "block") for side in (asked, zones)]
+    scored = sides[0].cogroup(sides[1]).applyInArrow(_score_block, _BEST_SCHEMA).where("candidate IS NOT NULL")
     best = F.min_by(F.struct("candidate", "score"), F.struct(-F.col("score"), F.col("candidate")))
-    return (union.filter(F.col("candidate").isNotNull()).groupBy("name").agg(best.alias("b"))
-            .select("name", "b.candidate", "b.score"))
+    return scored.groupBy("name").agg(best.alias("b")).select("name", "b.candidate", "b.score")
 
 
 def resolve_names(names: DataFrame, dictionary: DataFrame,

@@ -1,7 +1,6 @@
-"""Whole-table ranks and scalings for zone tables.
+"""Ranks and scalings over whole tables.
 
-Zone tables have one row per canonical zone, so their size is bounded by the
-dictionary, not by the fact data. Each helper takes all the statistics it
+Ranks are running totals over ranges of the order. Every other helper takes all the statistics it
 needs (row counts, minima, maxima, means) in one aggregate job whose single
 row enters later expressions as literals: a table is never joined to itself,
 and chained helpers do not nest copies of each other's plans (a scalar
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import round_half_even
+from ..session import checkpointed
 
 
 def _col(c: str | Column) -> Column:
@@ -28,22 +28,42 @@ def table_stats(df: DataFrame, aggregates: list[Column]) -> dict:
     return df.agg(*aggregates).first().asDict()
 
 
+def running_total(df: DataFrame, order: list[Column], amount: str, out: str) -> DataFrame:
+    """Sum of ``amount`` over all rows up to each one in ``order``, which must
+    tell all rows apart.
+
+    Rows are dealt out by ranges of the order. Each range is summed by itself
+    and starts from the total of the ranges before it, of which there are as
+    many as shuffle partitions, so no task sees the whole table.
+    """
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    starts = [sum(total for other, total in totals.items() if other < n) for n in range(max(totals, default=0) + 1)]
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order))
+    start = F.element_at(F.array(*[F.lit(n).cast("bigint") for n in starts]), F.col("_range") + 1)
+    return ranged.withColumn(out, within + start).drop("_range")
+
+
 def percentile_ranks(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Average-tie percentile rank of each ``value -> out`` column:
     (rows below + (rows equal + 1) / 2) / N.
 
     So 0, 0, 0, 5, 9 give 0.4, 0.4, 0.4, 0.8, 1. Nulls get null and are not
-    counted in N. The windows span the whole table (one task), which suits
-    zone tables whose size is bounded by the dictionary.
+    counted in N. Rows are counted per distinct value first, for all columns
+    at once; only these counts are put in order.
     """
-    stats = table_stats(df, [F.count(v).alias(f"n{i}") for i, v in enumerate(columns)])
-    out = df
+    stats = table_stats(df, [F.count(v).alias(v) for v in columns])
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(v).cast("double").alias("value"))
+                                 for i, v in enumerate(columns)]))
+    counts = (df.select(values.alias("v")).select("v.*").where("value IS NOT NULL").groupBy("column", "value")
+              .agg(F.count("*").alias("equal")))
+    counts = checkpointed(running_total(counts, [F.col("column"), F.col("value")], "equal", "upto"))
+    out, before = df, 0
     for i, (value, name) in enumerate(columns.items()):
-        v = F.col(value)
-        below = F.rank().over(Window.orderBy(v)) - 1
-        equal = F.count(v).over(Window.partitionBy(v))
-        pr = (below + (equal + 1) / 2) / F.lit(stats[f"n{i}"])
-        out = out.withColumn(name, F.when(v.isNotNull(), pr.cast("double")))
+        rank = (F.col("upto") - before - F.col("equal") + (F.col("equal") + 1) / 2) / stats[value]
+        ranks = counts.where(F.col("column") == i).select(F.col("value").alias("_value"), rank.alias(name))
+        out = out.join(ranks, F.col(value).cast("double") == F.col("_value"), "left").drop("_value")
+        before += stats[value]
     return out
 
 
@@ -82,8 +102,8 @@ def impute_means(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def ordinal_ranking(df: DataFrame, score: str, key: str, out: str = "ranking") -> DataFrame:
     """1..N by ``score`` descending, ties by ``key`` ascending."""
-    w = Window.orderBy(F.desc_nulls_last(score), F.asc(key))
-    return df.withColumn(out, F.row_number().over(w).cast("bigint"))
+    order = [F.desc_nulls_last(score), F.asc(key)]
+    return running_total(df.withColumn("_one", F.lit(1)), order, "_one", out).drop("_one")
 
 
 def weighted_sum(terms: list[tuple[float, Column]], places: int | None = None) -> Column:

@@ -6,30 +6,26 @@ nearest-site join, all as DataFrame plans.
   a size check); each point falls in exactly one cell, so no pair is found
   twice and the large point side never shuffles. Candidate pairs are then
   tested with a bounding-box check and the exact crossing-number predicate.
-* **Nearest site**: a site set of checked small size is broadcast and each
-  task scans it for its points with vectorised distances (sites in chunks,
-  so memory stays bounded). Larger site sets use a grid: the 3 x 3 block of
-  cells around each point, accepted when the best site is closer than the
-  block's inner radius; the few remaining points search a wider block,
-  until the block covers every site. Both are exact.
+* **Nearest site**: sites are grouped in a fixed number of cells. Each point
+  is compared with the cells' boxes, which tell the few cells that can hold its
+  nearest site, and then joins the sites of these. Exact for any distance.
 * **Centroids** project every vertex from UTM to WGS84 and add signed ring
   areas (holes subtract) with array functions, one polygon per row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geometry import (parse_polygon_wkt, primed_to_wgs84, ring_sums_sql,
                                   strictly_contains_sql, utm_primed)
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, checkpointed
 
 
 def polygon_layer(df: DataFrame, key: str, name: str, wkt: str) -> DataFrame:
@@ -153,107 +149,54 @@ def _ring_weight_sql(t: str, j: str) -> str:
             f"ELSE named_struct('w', {w}, 'wx', {w} * {cx}, 'wy', {w} * {cy}) END")
 
 
-# Most sites a task scans per point; larger site sets take the grid search.
-NEAREST_SCAN_LIMIT = 4096
-# Sites compared with a batch of points at once (bounds task memory).
-_SCAN_CHUNK = 256
-
-
-def _site_scanner(site_rows, key: str):
-    """mapInPandas function: nearest of the broadcast sites (sorted by name)
-    for each point; a strictly smaller distance wins, so ties keep the
-    smaller name."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, s_lat, s_lng = site_rows.value
-        names = np.asarray(names, dtype=object)
-        s_lat = np.asarray(s_lat, dtype="float64")
-        s_lng = np.asarray(s_lng, dtype="float64")
-        for pdf in batches:
-            lat = pdf["lat"].to_numpy(dtype="float64")[:, None]
-            lng = pdf["lng"].to_numpy(dtype="float64")[:, None]
-            best = np.full(len(pdf), np.inf)
-            at = np.zeros(len(pdf), dtype="int64")
-            rows = np.arange(len(pdf))
-            for lo in range(0, len(s_lat), _SCAN_CHUNK):
-                d2 = (lat - s_lat[None, lo:lo + _SCAN_CHUNK]) ** 2 + (lng - s_lng[None, lo:lo + _SCAN_CHUNK]) ** 2
-                i = d2.argmin(axis=1)
-                d = d2[rows, i]
-                closer = d < best
-                best[closer] = d[closer]
-                at[closer] = i[closer] + lo
-            yield pd.DataFrame({key: pdf[key], "site": names[at], "d2": best})
-    return run
-
-
-def nearest_sites(points: DataFrame, sites: DataFrame, key: str,
-                  scan_limit: int = NEAREST_SCAN_LIMIT) -> DataFrame:
+# Sites are dealt into this many bands of latitude, and each band into as many
+# of longitude. Tasks compare points with the boxes of these cells, so the table
+# of boxes has a fixed size for any number of sites.
+BANDS = 32
+POINTS_AT_ONCE = 1000
+
+
+def _band(value: str, edges: list[float]) -> Column:
+    return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda edge: edge < F.col(value)))
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame, key: str, bands: int = BANDS) -> DataFrame:
     """One-nearest-neighbour join in plain degrees.
 
-    ``points``: ``key``, lat, lng; ``sites``: name, lat, lng. Returns
+    ``points``: ``key`` (one row each), lat, lng; ``sites``: name, lat, lng. Returns
     ``key``, site, d2 with d2 = dlat^2 + dlng^2 minimal, ties to the smallest
-    site name, with no distance limit. Exact either way: a small site set
-    (checked) is scanned whole; otherwise a point is answered at a grid level
-    only when its best site is closer than every site outside the searched
-    block could be. ``scan_limit`` is the largest site set scanned whole.
+    site name, with no distance limit. Points and sites without a position take
+    no part.
+
+    Sites are grouped in cells that hold similar numbers of them. The nearest
+    site is no farther than the farthest corner of any cell's box, so a point
+    meets only the sites of cells that begin within the least of these
+    distances: few, wherever the point lies.
     """
-    sites = sites.select("name", "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    pts = points.select(key, "lat", "lng").filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    head = sites.limit(scan_limit + 1).collect()
-    if not head:
-        return pts.select(key, F.lit(None).cast("string").alias("site"), F.lit(None).cast("double").alias("d2")).limit(0)
-    if len(head) <= scan_limit:
-        head.sort(key=lambda r: r["name"])
-        shared = points.sparkSession.sparkContext.broadcast(
-            ([r["name"] for r in head], [r["lat"] for r in head], [r["lng"] for r in head]))
-        schema = T.StructType([pts.schema[key], T.StructField("site", T.StringType()),
-                               T.StructField("d2", T.DoubleType())])
-        return pts.mapInPandas(_site_scanner(shared, key), schema)
-    return _nearest_by_grid(pts, sites, key)
-
-
-def _nearest_by_grid(pts: DataFrame, sites: DataFrame, key: str) -> DataFrame:
-    """Grid-level search of :func:`nearest_sites` for large site sets."""
-    ext = sites.agg(F.min("lat").alias("a0"), F.max("lat").alias("a1"), F.min("lng").alias("o0"),
-                    F.max("lng").alias("o1"), F.count("*").alias("n")).first()
-    span = max(ext.a1 - ext.a0, ext.o1 - ext.o0, 1e-9)
-    area = max((ext.a1 - ext.a0) * (ext.o1 - ext.o0), span * span / max(ext.n, 1))
-    g = math.sqrt(area / ext.n)
-    pext = pts.agg(F.min("lat").alias("a0"), F.max("lat").alias("a1"),
-                   F.min("lng").alias("o0"), F.max("lng").alias("o1")).first()
-    reach = span
-    if pext is not None and pext.a0 is not None:
-        reach = max(span, abs(pext.a0 - ext.a1), abs(pext.a1 - ext.a0), abs(pext.o0 - ext.o1), abs(pext.o1 - ext.o0))
-    cover = int(math.ceil(reach / g)) + 1
-
-    gl = F.lit(g)
-    site_cells = sites.select(
-        F.col("name").alias("site"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"),
-        F.floor(F.col("lng") / gl).alias("cx"), F.floor(F.col("lat") / gl).alias("cy")).persist()
-    site_cells = broadcast_if_small(site_cells)
-    located = pts.select(key, "lat", "lng", F.floor(F.col("lng") / gl).alias("px"), F.floor(F.col("lat") / gl).alias("py"))
-    located = located.persist()
-
-    answered = None
-    remaining = located
-    k = 1
-    while True:
-        final = k >= cover
-        kk = F.lit(k)
-        probe = remaining.select(
-            key, "lat", "lng",
-            F.explode(F.sequence(F.col("px") - kk, F.col("px") + kk)).alias("cx"),
-            F.sequence(F.col("py") - kk, F.col("py") + kk).alias("cys"),
-        ).select(key, "lat", "lng", "cx", F.explode("cys").alias("cy"))
-        d2 = (F.col("lat") - F.col("s_lat")) ** 2 + (F.col("lng") - F.col("s_lng")) ** 2
-        cand = probe.join(site_cells, ["cx", "cy"], "inner").select(key, "site", d2.alias("d2"))
-        best = cand.groupBy(key).agg(F.min(F.struct("d2", "site")).alias("b")).select(key, "b.site", "b.d2")
-        if not final:
-            # each level is kept so the next level's plan refers to it, not to
-            # a copy of every earlier level
-            best = best.filter(F.col("d2") < F.lit((k * g) ** 2)).persist()
-        answered = best if answered is None else answered.unionByName(best)
-        if final:
-            break
-        remaining = remaining.join(best.select(key), key, "left_anti")
-        k = min(k * 4, cover)
-    return answered
+    sites = sites.select("name", "lat", "lng").dropna(subset=["lat", "lng"])
+    points = points.select(key, "lat", "lng").dropna(subset=["lat", "lng"])
+    shares = F.array(*[F.lit(n / bands) for n in range(1, bands)])
+    edges = sites.agg(*[F.percentile_approx(c, shares).alias(c) for c in ("lat", "lng")]).first()
+    cell = _band("lat", edges.lat or []) * bands + _band("lng", edges.lng or [])
+    sites = checkpointed(sites.withColumn("cell", cell))
+    boxes = sites.groupBy("cell").agg(F.min("lat"), F.max("lat"), F.min("lng"), F.max("lng")).toPandas()
+    cells, box = boxes["cell"].to_numpy("int32"), boxes.iloc[:, 1:].to_numpy("float64").T
+
+    def near_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch) if len(cells) else 0, POINTS_AT_ONCE):
+                part = batch.iloc[at:at + POINTS_AT_ONCE]
+                least = most = 0.0
+                for axis, low, high in (("lat", *box[:2]), ("lng", *box[2:])):
+                    from_low, from_high = (part[axis].to_numpy()[:, None] - edge for edge in (low, high))
+                    least = least + np.maximum(np.maximum(-from_low, from_high), 0) ** 2
+                    most = most + np.maximum(np.abs(from_low), np.abs(from_high)) ** 2
+                row, found = np.nonzero(least <= most.min(axis=1, keepdims=True) * (1 + 1e-9))
+                yield pd.DataFrame({c: part[c].to_numpy(object)[row] for c in part}).assign(cell=cells[found])
+
+    schema = T.StructType([*points.schema.fields, T.StructField("cell", T.IntegerType())])
+    placed = sites.select("cell", F.col("name").alias("site"), F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng"))
+    d_lat, d_lng = F.col("lat") - F.col("s_lat"), F.col("lng") - F.col("s_lng")
+    return (points.mapInPandas(near_cells, schema).join(broadcast_if_small(placed), "cell")
+            .groupBy(key).agg(F.min(F.struct((d_lat * d_lat + d_lng * d_lng).alias("d2"), "site")).alias("nearest"))
+            .select(key, "nearest.site", "nearest.d2"))
