@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from zonescore.llm.toxicity import DISCOUNT, ORDER, fold, gram_counts, log_ratios, toxicity
+from zonescore.llm.toxicity import DISCOUNT, ORDER, fold, gram_counts, log_ratios, model_tables, toxicity, word_ratios
 from pyspark.sql import functions as F
 
 
@@ -69,6 +69,21 @@ def test_log_ratios_follow_the_formula(spark):
     assert full == {g: pytest.approx(math.log(p(g, 1) / p(g, 0))) for g in grams}
 
 
+def test_every_gram_keeps_its_own_ratio(spark):
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyzé漢"
+    texts = [(" ".join("".join(rng.choices(letters, k=7)) for _ in range(100)), i % 2) for i in range(60)]
+    texts = spark.createDataFrame(texts, "text string, toxic int")
+    ratio = {r.gram: r.ratio for r in log_ratios(gram_counts(texts)).collect()}
+    tables = model_tables(texts)
+    unseen = ["".join(rng.choices(letters, k=7)) for _ in range(6000)]
+    for word in [w for r in texts.collect() for w in r.text.split()] + unseen:
+        padded = " " * (ORDER - 1) + word + " "
+        grams = [padded[i:i + ORDER] for i in range(len(word) + 1)]
+        expected = sum(ratio.get(g, ratio.get(g[:-1], 0.0)) for g in grams)
+        assert word_ratios(word, *tables) == pytest.approx([expected], abs=1e-4), word
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

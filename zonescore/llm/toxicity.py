@@ -8,8 +8,9 @@ A document's log-likelihoods under the models are compared per character, as a
 whole and for its most telling words, and a logistic regression on labelled
 documents that the models have not seen turns the differences into a score.
 
-The tables of log-likelihood ratios are hashed into a fixed number of buckets,
-so the broadcast model has the same size for any corpus.
+The model keeps every gram of the labelled documents. It is broadcast as sorted
+64-bit keys with their log-likelihood ratios, about 20 bytes for each different
+gram, so its size follows the variety of spellings and not the number of documents.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from zonescore.session import broadcast_if_small, checkpointed
 ORDER = 5
 DISCOUNT = 0.75
 CHARACTERS = 1000  # among which the shortest context deals its remaining probability
-BUCKETS = 1 << 20
 WHITE = r"[\x20\x09-\x0D]+"
 THRESHOLD = 0.3
 BLOCK = 1 << 20
@@ -88,48 +88,70 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     backoff = shared_backoff(grams, ORDER - 1)
     full = (grams.withColumn("context", context).join(totals, "context")
             .join(backoff, F.substring("gram", 2, ORDER - 1) == F.col("tail"))
-            .select("gram", F.log(p("toxic") / p("ordinary")).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n")))
-    return full.union(totals.select("context", F.log(fallback("toxic") / fallback("ordinary")),
-                                    F.col("toxic_total") + F.col("ordinary_total")))
+            .select("gram", F.log(p("toxic") / p("ordinary")).alias("ratio")))
+    return full.union(totals.select("context", F.log(fallback("toxic") / fallback("ordinary"))))
 
 
-def bucket(characters: list[np.ndarray]) -> np.ndarray:
-    """Bucket of the gram that the arrays spell, one array for each place."""
-    mixed = np.zeros(len(characters[0]), np.uint64)
-    for column in characters:
-        mixed = mixed * np.uint64(0x100000001B3) + column
-    return (scramble(mixed) % np.uint64(BUCKETS)).astype(np.int64)
+class Ratios:
+    """Log-likelihood ratios by gram key. The leading bits of a key tell where in
+    the sorted keys to start looking for it."""
+
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))  # ends every search
+        self.ratios = np.append(ratios[order], np.float32(np.nan))
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Ratio of each key, not a number for those that the table lacks."""
+        at = self.starts[keys >> self.shift]
+        before = np.flatnonzero(self.keys[at] < keys)
+        while len(before):
+            at[before] += 1
+            before = before[self.keys[at[before]] < keys[before]]
+        return np.where(self.keys[at] == keys, self.ratios[at], np.float32(np.nan))
+
+
+def gram_keys(characters: list[np.ndarray]) -> np.ndarray:
+    """64-bit key of the gram that the arrays spell, one array for each place. Three
+    code points fit into a key as they are; the others are mixed in after them."""
+    def packed(columns: list[np.ndarray]) -> np.ndarray:
+        together = columns[0]
+        for column in columns[1:]:
+            together = together << np.uint64(21) | column
+        return together
+
+    return scramble(scramble(packed(characters[:3])) ^ packed(characters[3:]))
 
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
 
-def model_tables(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log-likelihood ratios by bucket for grams (not a number where neither
-    class has one) and for contexts. The more frequent gram has the bucket."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def model_tables(texts: DataFrame) -> tuple[Ratios, Ratios]:
+    """Log-likelihood ratios of all grams that either class has, and of all contexts."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = batch.column("gram").to_pylist()
             lengths = np.array([len(g) for g in grams])
-            at = np.empty(len(grams), np.int64)
+            keys = np.empty(len(grams), np.uint64)
             for length in (ORDER, ORDER - 1):
                 rows = np.flatnonzero(lengths == length)
                 if len(rows):
                     spelled = code_points("".join(grams[r] for r in rows)).reshape(-1, length)
-                    at[rows] = bucket(list(spelled.T)) + (length == ORDER - 1) * BUCKETS
-            yield pa.RecordBatch.from_arrays([pa.array(at), batch.column("ratio"), batch.column("n")],
-                                             ["bucket", "ratio", "n"])
+                    keys[rows] = gram_keys(list(spelled.T))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(lengths == ORDER), batch.column("ratio")],
+                                             ["key", "full", "ratio"])
 
-    ratios = log_ratios(checkpointed(gram_counts(texts)))
-    found = (ratios.mapInArrow(place, "bucket long, ratio double, n long").groupBy("bucket")
-             .agg(F.max_by("ratio", F.struct("n", "ratio")).alias("ratio")).toArrow())
-    tables = np.full(2 * BUCKETS, np.nan, np.float32)
-    tables[found.column("bucket").to_numpy()] = found.column("ratio").to_numpy()
-    return tables[:BUCKETS], np.nan_to_num(tables[BUCKETS:])
+    ratios = log_ratios(checkpointed(gram_counts(texts))).withColumn("ratio", F.col("ratio").cast("float"))
+    found = ratios.mapInArrow(spell, "key long, full boolean, ratio float").toArrow()
+    keys, full, ratio = (found.column(c).to_numpy() for c in ("key", "full", "ratio"))
+    return tuple(Ratios(keys[part].view(np.uint64), ratio[part]) for part in (full, ~full))
 
 
-def word_ratios(text: str, grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+def word_ratios(text: str, grams: Ratios, contexts: Ratios) -> np.ndarray:
     """Log-likelihood ratio of each word of a lower-case text, with its end."""
     spelled = code_points(f" {text} ")
     white = (spelled == 32) | ((spelled >= 9) & (spelled <= 13))
@@ -142,13 +164,13 @@ def word_ratios(text: str, grams: np.ndarray, contexts: np.ndarray) -> np.ndarra
     begin = np.where(white[used], start[used - 1], start[used])
     before = [np.where(used - back > begin, spelled[np.maximum(used - back, 0)], np.uint64(32))
               for back in range(ORDER - 1, 0, -1)]
-    ratio = grams[bucket([*before, spelled[used]])]
+    ratio = grams.find(gram_keys([*before, spelled[used]]))
     unseen = np.flatnonzero(np.isnan(ratio))
-    ratio[unseen] = contexts[bucket([b[unseen] for b in before])]
+    ratio[unseen] = np.nan_to_num(contexts.find(gram_keys([b[unseen] for b in before])))
     return np.add.reduceat(ratio, np.flatnonzero(np.diff(begin, prepend=-1)), dtype=np.float64)
 
 
-def features(docs: DataFrame, tables: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def features(docs: DataFrame, tables: tuple[Ratios, Ratios]) -> DataFrame:
     """doc_id and what the two models say about the document: the difference of
     their log-likelihoods per character, and that of the three most telling
     different words, the least of them last."""
