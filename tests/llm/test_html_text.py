@@ -23,6 +23,17 @@ def test_density_finds_the_text_without_names():
     assert main_text(page) == "\n".join(f"Paragraph {i} with a good many words, as texts have them." for i in range(9))
 
 
+def test_text_in_sibling_sections_without_an_article():
+    menu = "".join(f"<li><a href='/{i}'>Link number {i}</a></li>" for i in range(20))
+    lines = [[f"Part {s}"] + [f"Paragraph {i} of part {s} " + "has a good many words " * (1 + s % 3) + "in it."
+                              for i in range(3 + s % 2)] for s in range(5)]
+    parts = "".join(f"<div><h2>{head}</h2>" + "".join(f"<p>{p}</p>" for p in rest) + "</div>" for head, *rest in lines)
+    page = f"<body><div><ul>{menu}</ul></div><div>{parts}</div><div><ul>{menu}</ul></div></body>"
+    expected = "\n".join(line for part in lines for line in part)
+    assert main_text(page) == expected
+    assert main_text(f"<body><ul>{menu}</ul>{parts}<ul>{menu}</ul></body>") == expected
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain text"), (4, "<p>a" * 3000), (5, "<div>" * 5000 + "deep"), (6, "<nav>menu</nav>"),
             (7, "<p>x < y &lt; z</p>"), (8, "</div></p><!-- a"), (9, "<p>" + "long " * 100_000)]

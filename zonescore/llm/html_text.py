@@ -4,8 +4,10 @@ A page becomes a tree of elements. The density of an element is its number of
 characters per tag, lowered where much of it is link text; an element's density
 sum adds up its children. Paragraphs of an article give their parent a high
 sum, while menus are dense in tags and links. The element with the highest sum
-is chosen among those no less dense than the thinnest element on the way from
-the body to it.
+is the core of the text. It belongs to an article if one encloses it; otherwise
+all elements count that are no less dense than the thinnest element on the way
+from the body to the core, and the text is what their common ancestor holds
+besides lists of links.
 """
 
 from __future__ import annotations
@@ -104,6 +106,10 @@ class Page(HTMLParser):
             self.open = element.parent
 
 
+def mostly_links(element: Element) -> bool:
+    return 2 * element.link_chars > element.chars
+
+
 def measure(elements: list[Element]) -> None:
     """Count characters and tags of every subtree, then densities and their sums."""
     for element in reversed(elements):  # children start after their parents
@@ -132,19 +138,42 @@ def measure(elements: list[Element]) -> None:
 
 def main_element(elements: list[Element]) -> Element:
     measure(elements)
-    wanted = [e for e in elements if e.wanted and e.tag not in INLINE]
-    best = max(wanted, key=lambda e: e.sum)
-    path, element = [], best
+    best = max((e for e in elements if e.wanted and e.tag not in INLINE), key=lambda e: e.sum)
+    threshold, element = best.density, best
     while element:
-        path.append(element)
-        element = element.parent
-    threshold = min(e.density for e in path)
-    best = max((e for e in wanted if e.density >= threshold), key=lambda e: e.sum)
-    element = best
-    while element:  # an article in sections is more than its longest section
         if element.tag in ("article", "main"):
             return element
+        threshold = min(threshold, element.density)
         element = element.parent
+    return common_ancestor(elements, best, threshold)
+
+
+def common_ancestor(elements: list[Element], best: Element, threshold: float) -> Element:
+    """The element that holds ``best`` and all others that reach the threshold, as
+    their ancestors do. Lists of links beside the text are marked as not wanted;
+    those among its paragraphs belong to it."""
+    reached, content = {elements[0]}, {best}
+    for element in elements[1:]:
+        if element.parent in reached and element.wanted and element.chars and element.density >= threshold:
+            reached.add(element)
+            if element.tag not in INLINE and not mostly_links(element):
+                content.add(element)
+    held = dict.fromkeys(elements, 0)  # content elements without others below them
+    text = {best}
+    for element in reversed(elements):
+        if not held[element] and element in content:
+            held[element] = 1
+            text.add(element.parent if element.tag == "p" and element.parent else element)
+        if element.parent:
+            held[element.parent] += held[element]
+    text = {e for e in text if e.tag not in ("html", "body")}
+    for element in elements:
+        if element.parent in text:
+            text.add(element)
+        elif element not in text and not held[element] and element.tag not in INLINE and mostly_links(element):
+            element.wanted = False
+    while held[best] < held[elements[0]]:
+        best = best.parent
     return best
 
 
