@@ -34,6 +34,15 @@ def test_text_in_sibling_sections_without_an_article():
     assert main_text(f"<body><ul>{menu}</ul>{parts}<ul>{menu}</ul></body>") == expected
 
 
+def test_names_of_sections_in_an_article():
+    page = ("<body><article><header class='entry-header'><h1>The title</h1></header><p>A paragraph that opens the text.</p>"
+            "<section id='related-work'><h2 id='search'>Search</h2><p>What others found before.</p></section>"
+            "<section id='social-history'><p>How people lived.</p></section><div class='share'>Tell your friends</div>"
+            "<div class='related-posts'><a href='/a'>Another one</a> <a href='/b'>And more</a></div></article></body>")
+    assert main_text(page) == ("The title\nA paragraph that opens the text.\nSearch\nWhat others found before.\n"
+                               "How people lived.")
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain text"), (4, "<p>a" * 3000), (5, "<div>" * 5000 + "deep"), (6, "<nav>menu</nav>"),
             (7, "<p>x < y &lt; z</p>"), (8, "</div></p><!-- a"), (9, "<p>" + "long " * 100_000)]

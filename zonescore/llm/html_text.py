@@ -32,6 +32,7 @@ MARKS = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|"
     r"menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|widget)($|[\s_-])", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends an open element of the second set, unless one of the third is in between.
 ENDS = {
     **dict.fromkeys("address article blockquote dd div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr li main ol p pre "
@@ -43,10 +44,11 @@ ITEMS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 
 
 class Element:
-    __slots__ = ("tag", "wanted", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "wanted", "doubtful", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
     def __init__(self, tag: str, wanted: bool, parent: Element | None):
         self.tag, self.wanted, self.parent = tag, wanted, parent
+        self.doubtful = False  # not wanted if it is mostly links
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
@@ -68,12 +70,16 @@ class Page(HTMLParser):
             self.end(ended, guards)
         if tag == "body" and len(self.elements) > 1:
             self.open = self.elements[0]
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
-        heading = tag == "header" and self.inside("article")
-        wanted = (tag not in UNWANTED or heading) and not hidden and (
-            tag in ("html", "body", "article", "main") or not MARKS.search(marks))
+        in_article = self.inside("article") or self.inside("main")
+        heading = tag in HEADINGS or tag == "header" and self.inside("article")
+        names = [(name, value or "") for name, value in attrs if name in ("class", "id", "role")]
+        marked = not heading and tag not in ("html", "body", "article", "main") and any(MARKS.search(v) for _, v in names)
+        # In an article such a word may be its subject, unless it is a whole class or role.
+        known = not in_article or any(MARKS.fullmatch(v) for name, value in names if name != "id" for v in value.split())
+        wanted = (tag not in UNWANTED or tag == "header" and heading) and not hidden and not (marked and known)
         element = Element(tag, wanted and self.open.wanted, self.open)
+        element.doubtful = marked
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -117,12 +123,16 @@ def measure(elements: list[Element]) -> None:
         element.chars += own
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
+        if element.doubtful and mostly_links(element):
+            element.wanted = False
         if element.parent and element.wanted:
             up = element.parent
             up.chars += element.chars
             up.tags += element.tags + 1
             up.link_chars += element.link_chars
             up.link_tags += element.link_tags
+    for element in elements[1:]:
+        element.wanted = element.wanted and element.parent.wanted
     body = elements[0]
     link_share = body.link_chars / max(1, body.chars)
     for element in reversed(elements):
