@@ -49,6 +49,14 @@ def test_targets_and_totals(spark):
         assert abs(taken[source] - target) <= longest[source] / 2 + 1, source
 
 
+def test_long_document_of_a_small_source_beside_a_large_source(spark):
+    rows = [(i, "w", "large", "", "") for i in range(20_000)]
+    rows += [(30_000 + i, "w " * (1000 if i == 2 else 1), "small", "", "") for i in range(5)]
+    found = [r for r in mix(spark.createDataFrame(rows, SCHEMA), weights=(34, 1)).collect() if r.source == "small"]
+    assert 890 < found[0].target < 910
+    assert abs(sum(r.size * r.copies for r in found) - found[0].target) <= 501
+
+
 def test_reruns_agree_and_mixed_rows_repeat(spark):
     docs = spark.createDataFrame(corpus(), SCHEMA)
     copies = {r.doc_id: r.copies for r in mix(docs).collect()}

@@ -67,14 +67,15 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
     Each level sums the words of the documents that share the boundary bucket's
     leading bits, by the next 12 bits; it ends once no boundary bucket holds
-    more than one document, or at the last bit. The document on the boundary
-    is taken if that brings the source nearer to its target.
+    more than one document, or at the last bit. A source settled before others
+    keeps the bucket of its own level. The document on the boundary is taken if
+    that brings the source nearer to its target.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     state = (targets.withColumn("whole", whole.cast("long"))
              .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
              .withColumn("prefix", F.lit(0).cast("long")).withColumn("words", F.lit(0).cast("long"))
-             .withColumn("docs", F.lit(0).cast("long")))
+             .withColumn("docs", F.lit(0).cast("long")).withColumn("shift", F.lit(POSITION_BITS)))
     state = checkpointed(state)
     for shift in range(POSITION_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
         open_buckets = broadcast_if_small(state.where("docs <> 1").select("key", "prefix", "budget"))
@@ -91,8 +92,8 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
             state.join(found, "key", "left")
             .select("key", "source_size", "target", "whole",
                     F.coalesce("found.budget", "budget").alias("budget"),
-                    F.when(F.col("found").isNotNull(), F.col("found.bucket"))
-                    .otherwise(F.shiftleft("prefix", LEVEL_BITS)).alias("prefix"),
+                    F.coalesce("found.bucket", "prefix").alias("prefix"),
+                    F.when(F.col("found").isNotNull(), shift).otherwise(F.col("shift")).alias("shift"),
                     F.coalesce("found.words", "words").alias("words"),
                     # a source without an open bucket has nothing left to split
                     F.when(F.col("found").isNotNull(), F.col("found.docs")).otherwise(1).alias("docs")))
@@ -100,7 +101,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
             break
     nearer = (F.col("words") > 0) & (2 * F.col("budget") >= F.col("words"))
     return state.select("key", "source_size", "target", "whole",
-                        F.shiftleft(F.col("prefix") + nearer.cast("long"), shift).alias("below"))
+                        F.call_function("shiftleft", F.col("prefix") + nearer.cast("long"), F.col("shift")).alias("below"))
 
 
 def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1), most: int = 2) -> DataFrame:
