@@ -2,12 +2,17 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` is what the stage before
 kept and ``folder`` holds the tables of the corpus. All but the last return rows
-with the columns of ``docs``.
+with the columns of ``docs``. Stages decide on rows: documents that share an id,
+or have none, are told apart by their texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonescore.llm.byte_bpe import encoded
 from zonescore.llm.exact_dedup import equal_texts
@@ -17,31 +22,57 @@ from zonescore.llm.toxicity import toxicity
 from zonescore.session import broadcast_if_small, checkpointed, new_run_folder
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+CORPUS_ID = "id_in_corpus"
+
+
+def by_row(stage: Stage) -> Stage:
+    """``stage`` with an id for each different row where doc_id is missing or
+    repeats. The stage then finds the ids of the corpus in ``CORPUS_ID``."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+            return stage(spark, docs, folder)
+        rows = docs.withColumn(CORPUS_ID, F.col("doc_id")).withColumn(
+            "doc_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+        kept = stage(spark, rows, folder)
+        return kept.withColumn("doc_id", F.col(CORPUS_ID)).select(*docs.columns)
+
+    return run_stage
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``rejected``."""
     return docs.join(broadcast_if_small(checkpointed(rejected.select("doc_id").distinct())), "doc_id", "left_anti").select(
         *docs.columns)
 
 
+@by_row
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
+    if CORPUS_ID in docs.columns:
+        labels = (labels.select(F.col("doc_id").alias(CORPUS_ID), "toxic")
+                  .join(docs.select(CORPUS_ID, "doc_id").distinct(), CORPUS_ID).select("doc_id", "toxic"))
     return without(docs, toxicity(docs, labels).where("predicted = 1"))
 
 
+@by_row
 def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, and one row of each id."""
+    """One row of each group of equal texts."""
     groups = checkpointed(equal_texts(docs))
     kept = without(docs, groups.where("not kept"))
     repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
 
 
+@by_row
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
     return without(docs, near_copies(docs).where("not kept"))
 
 
+@by_row
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
     return mixed_documents(docs)
