@@ -20,5 +20,14 @@ def test_long_conversations_come_in_parts(spark):
     turns = [(None, n, "ab"[n % 2], str(n), 0) for n in range(10)] + [(None, None, None, "first", 0)]
     rows = rotated(spark.createDataFrame(turns, SCHEMA), turns_per_part=4).orderBy("perspective", "part").collect()
     assert [(r.perspective, r.part, r.n_turns) for r in rows] == [
-        (s, p, n) for s in ("a", "b", "unknown") for p, n in ((0, 5), (1, 4), (2, 2))]
+        (s, p, n) for s in ("a", "b", "unknown") for p, n in ((0, 4), (1, 4), (2, 3))]
     assert rotated(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repeating_turn_numbers_do_not_make_long_parts(spark):
+    turns = [(None, n % 3, "ab"[n % 2], str(n // 4), 0) for n in range(50)] + [(7, 1, "a", "Hi", 0)] * 9
+    rows = rotated(spark.createDataFrame(turns, SCHEMA), turns_per_part=8).collect()
+    assert sorted((r.conv_id or 0, r.perspective, r.part, r.n_turns) for r in rows) == [
+        *((0, s, p, 8 if p < 6 else 2) for s in "ab" for p in range(7)), (7, "a", 0, 8), (7, "a", 1, 1)]
+    said = "".join(r.text for r in sorted(rows, key=lambda r: r.part) if r.conv_id is None and r.perspective == "a")
+    assert said.count("<|end|>") == 50 and said.count("<|assistant|>") == 25

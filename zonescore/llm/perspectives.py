@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonescore.operators.ranking import running_total
+
 TURNS_PER_PART = 64
 
 
@@ -17,27 +19,35 @@ def rotated(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame
     """Chat text of every conversation from every participant's perspective.
 
     Takes conv_id, turn, role and text of ``turns``; other columns are ignored.
-    A rendering comes in parts of ``turns_per_part`` turn numbers, which read one
-    after the other, so that no conversation is too long for a row. Returns
+    A rendering comes in parts of ``turns_per_part`` turns, which read one after
+    the other, so that no conversation is too long for a row, even if its turn
+    numbers repeat. Returns
     conv_id, perspective, part, n_turns, text and trained: the (start, end) of
     the assistant's words in the text, in code points, ends exclusive, with the
     end mark that the assistant has to learn. A missing role is a speaker named
     "unknown", a missing text is empty, and a missing turn comes first. Turns of
-    equal rank are put in order of speaker and text. A part without turns has no
-    row; a conversation of system turns alone has none at all.
+    equal rank are put in order of speaker and text. A conversation of system turns
+    alone has no row.
     """
     said = turns.select("conv_id", F.coalesce(F.col("turn"), F.lit(-1)).cast("long").alias("turn"),
                         F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("said"))
-    speakers = said.where("speaker <> 'system'").select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    # Equal turns are counted and numbered together, then dealt out again.
+    said = running_total(said.groupBy("conv_id", "turn", "speaker", "said").agg(F.count("*").alias("times")),
+                         [F.col(c) for c in ("conv_id", "turn", "speaker", "said")], "times", "upto")
+    starts = said.groupBy(F.col("conv_id").alias("begun")).agg(F.min(F.col("upto") - F.col("times")).alias("before"))
+    speakers = said.where("speaker <> 'system'").select(F.col("conv_id").alias("held"), F.col("speaker").alias("perspective")).distinct()
+    speakers = speakers.join(starts, F.col("held").eqNullSafe(F.col("begun"))).drop("begun")
     own = F.col("speaker") == F.col("perspective")
     head = (F.when(own, "<|assistant|>\n").when(F.col("speaker") == "system", "<|system|>\n")
             .otherwise(F.concat(F.lit("<|user name="), F.to_json(F.struct("speaker")).substr(F.lit(12), F.char_length(
                 F.to_json(F.struct("speaker"))) - 12), F.lit("|>\n"))))
-    seen = (said.join(speakers, said.conv_id.eqNullSafe(speakers.conv_id)).drop(speakers.conv_id)
-            .withColumn("part", F.floor(F.greatest("turn", F.lit(0)) / turns_per_part))
+    seen = (said.join(speakers, F.col("conv_id").eqNullSafe(F.col("held"))).drop("held")
+            .withColumn("number", F.explode(F.sequence(F.col("upto") - F.col("times") - F.col("before"),
+                                                       F.col("upto") - F.col("before") - 1)))
+            .withColumn("part", F.floor(F.col("number") / turns_per_part))
             .withColumn("head", head).withColumn("body", F.concat("said", F.lit("<|end|>\n"))))
     part = ["conv_id", "perspective", "part"]
-    order = Window.partitionBy(*part).orderBy("turn", "speaker", "said")
+    order = Window.partitionBy(*part).orderBy("number")
     end = F.sum(F.char_length("head") + F.char_length("body")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = seen.withColumn("end", end).withColumn("own", own)
     pieces = F.array_sort(F.collect_list(F.struct("end", "own", "head", "body")))
