@@ -16,18 +16,23 @@ With ``L`` the longer length over the shorter: below 1.5 the score is
 ``max(ratio, s * partial, 0.95 * s * partial_token)`` with ``s = 0.9`` below
 8 and ``0.6`` from 8 up. An empty string scores 0.
 
-These are small per-pair helpers. ``best_matches`` scores one name against a
-whole sorted dictionary with vectorised upper bounds, so only a handful of
-pairs per name need the exact score; Spark distributes the names.
+These are small per-pair helpers. ``sought_pieces`` and ``held_pieces`` let
+names that score at least a floor meet in a join, without comparing all pairs.
+``best_match`` scores one name against a whole sorted dictionary with vectorised
+upper bounds, for names that are like none.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 TOKEN_WEIGHT = 0.95
 WINDOW_WEIGHT = 0.9
 LONG_WINDOW_WEIGHT = 0.6  # where one name is at least eight times as long
+PIECE = 4  # longest piece of a token by which names are looked up
+SHARED_TOKEN_SCORE = 100.0 * TOKEN_WEIGHT * WINDOW_WEIGHT  # of names of unlike length that share a token
 
 
 def common_length(a: str, b: str) -> int:
@@ -87,6 +92,61 @@ def weighted_ratio(a: str, b: str) -> float:
     return max(ratio(a, b), weight * window_ratio(a, b), TOKEN_WEIGHT * weight * by_token)
 
 
+@lru_cache(maxsize=None)
+def most_unmatched(n: int, other: int | None, floor: float) -> int:
+    """Most letters without a partner, of both names together, if a name of ``n``
+    letters scores at least ``floor`` with one of ``other`` letters, no shorter and
+    less than 1.5 times as long; without ``other``, with a stretch of a longer one."""
+    share = (floor if other else floor / WINDOW_WEIGHT) / 200
+    worst = 0
+    for length in [other] if other else range(1, n + 1):
+        common = int(np.ceil(share * (n + length) - 1e-6))
+        if common <= min(n, length):
+            worst = max(worst, n + length - 2 * common)
+    if other:  # where the shared tokens alone are like the name
+        by_token = floor / TOKEN_WEIGHT
+        worst = max(worst, n - int(np.ceil(n * by_token / (200 - by_token) - 1e-6)))
+    return worst
+
+
+def token_forms(name: str) -> dict[int, list[str]]:
+    """The tokens that count in a comparison, with and without repeats, by the
+    length of the name that they make."""
+    tokens = name.split()
+    distinct = sorted(set(tokens))
+    return {len(name): tokens, len(" ".join(distinct)): distinct}
+
+
+def held_pieces(name: str) -> set[tuple[str, int]]:
+    """All stretches of up to ``PIECE`` letters within the tokens of a name, each
+    with the length of the name and with 0, for any length."""
+    found = {token[n:n + size] for token in name.split() for size in range(1, PIECE + 1)
+             for n in range(len(token) - size + 1)}
+    return {(piece, length) for piece in found for length in (0, *token_forms(name))}
+
+
+def sought_pieces(name: str, common: set[str], floor: float) -> set[tuple[str, int]]:
+    """Pieces of which every name that is no shorter and scores at least ``floor``
+    (80 or more) holds one, unless it scores ``SHARED_TOKEN_SCORE`` by a token.
+
+    A letter without a partner spoils at most one piece, wherever tokens stand, so
+    one piece more than there can be such letters is enough. Pieces are as long
+    as their number allows, and those in ``common`` are taken last.
+    """
+    forms = token_forms(name)
+    sought = set()
+    for n, tokens in forms.items():
+        wanted = {length: most_unmatched(n, length, floor) + 1 for length in range(n, n * 3 // 2 + 1)}
+        wanted[0] = most_unmatched(n, None, floor) + 1 if len(forms) == 1 else max(wanted.values())
+        for length, number in wanted.items():
+            for size in range(PIECE, 0, -1):
+                cut = [token[at:at + size] for token in tokens for at in range(0, len(token) - size + 1, size)]
+                if len(cut) >= number or size == 1:
+                    sought.update((piece, length) for piece in sorted(cut, key=common.__contains__)[:number])
+                    break
+    return sought
+
+
 class Dictionary:
     """A sorted list of canonical names with the per-name statistics the
     upper bounds need. Names are ASCII (they are normalised)."""
