@@ -6,8 +6,8 @@ import string
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from zonescore.functions.similarity import (SHARED_TOKEN_SCORE, Dictionary, best_match, held_pieces, sought_pieces,
-                                            weighted_ratio)
+from zonescore.functions.similarity import (SHARED_TOKEN_SCORE, Dictionary, best_match, held_pieces, may_reach,
+                                            sought_pieces, weighted_ratio)
 from zonescore.operators.matching import best_candidates
 
 
@@ -76,6 +76,7 @@ def test_no_similar_names_miss_each_other():
         score = weighted_ratio(name, other)
         common = {piece for piece, _ in held_pieces(other) if rng.random() < 0.3}
         for floor in (85.0, 88.0):
+            assert score < floor or may_reach(name, other, floor)
             if score >= floor and score != SHARED_TOKEN_SCORE:
                 alike += 1
                 assert (sought_pieces(name, common, floor) & held_pieces(other)

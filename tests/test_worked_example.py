@@ -2,6 +2,7 @@ import pytest
 
 from zonescore.plans import queries as q
 from zonescore.plans.refresh import published_table, refresh
+from zonescore.sources.sinks import published_paths
 
 from .city import write_city
 
@@ -95,8 +96,7 @@ def test_refresh_publishes_the_same_tables(spark, city, tmp_path):
     report = published_table(spark, out, "validation")
     verdicts = {r.table: r.status for r in report.filter("check = 'verdict'").collect()}
     assert set(verdicts) == {"economy", "accessibility", "urban_quality", "flows", "scores"}
-    audit = spark.read.option("header", True).csv(out + "/runs/" + sorted(
-        p.name for p in (tmp_path / "out" / "published").iterdir())[-1].split("_", 1)[1] + "/exclusions")
+    audit = spark.read.option("header", True).csv(published_paths(spark, out)["exclusions"])
     assert audit.count() == 4
 
 

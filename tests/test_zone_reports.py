@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -11,7 +12,7 @@ from zonescore.plans.context import ZoneRun
 from zonescore.plans.economy import firm_survival
 from zonescore.plans.jobs import dimension
 from zonescore.plans.monthly import count_new_trips
-from zonescore.plans.scores import nearest_profiles
+from zonescore.plans.scores import nearest_profiles, sector_opportunities
 from zonescore.plans.validation import stored_tables_check
 from zonescore.sources.tables import SCHEMAS, SOURCES, read_source
 
@@ -52,6 +53,20 @@ def test_late_trips_count_once_in_their_month(spark, tmp_path):
     assert arrive(march) == [(dt.date(2025, 3, 1), 2), (dt.date(2025, 4, 1), 1)]
 
 
+def test_monthly_trips_are_kept_and_added_to(spark, tmp_path):
+    def arrive(name, n):
+        made = dt.datetime(2025, 2, 1)
+        spark.createDataFrame([("a", "b", "POLYGON ((610100 7790100, 610400 7790100, 610100 7790400, 610100 7790100))", None,
+                                made)] * n, SCHEMAS["od_trips"]).coalesce(1).write.mode(name).parquet(f"{city}/od_trips.parquet")
+        return rows(q.monthly_trips_by_zone(spark, city))
+
+    city = write_city(spark, str(tmp_path))
+    month = dt.date(2025, 2, 1)
+    assert rows(q.monthly_trips_by_zone(spark, city)) == [(month, "CENTRO", 4), (month, "SAVASSI", 2)]
+    assert arrive("append", 3) == [(month, "CENTRO", 7), (month, "SAVASSI", 2)]
+    assert arrive("overwrite", 2) == [(month, "CENTRO", 2)]
+
+
 def test_rejected_rows(spark, city):
     assert rows(q.rejected_source_rows(spark, city)) == sorted([
         ("bus_stops", "5", "outside"), ("bus_stops", "6", "outside"), ("bus_stops", "7", "bad_geometry"),
@@ -87,16 +102,63 @@ def test_economy_needs_only_the_register(spark, city):
     assert rows(dimension(run, "economy")) == rows(q.economy_by_zone(spark, city))
 
 
-def test_similar_zones_against_every_pair(spark, monkeypatch):
-    monkeypatch.setattr("zonescore.plans.scores.ZONES_PER_BLOCK", 10)
-    points = {f"Z{i:02}": (i * 7 % 10 * 1.0, i * 3 % 4 * 1.0, 5.0) for i in range(45)}
+def every_pair(points, others, k=5):
+    """The k nearest others of each point, by comparing all."""
+    found = []
+    for zone, p in points.items():
+        near = sorted((round(math.dist(p, o), 6), other) for other, o in others.items() if other != zone)[:k]
+        found += [(zone, n, other, distance) for n, (distance, other) in enumerate(near, 1)]
+    return sorted(found, key=repr)
+
+
+def test_similar_zones_against_every_pair(spark):
+    rng = random.Random(6)
+    points = {f"Z{i:03}": (i * 7 % 10 * 1.0, i * 3 % 4 * 1.0, 5.0) for i in range(60)}  # many at one place
+    points |= {f"Y{i:03}": tuple(rng.uniform(0, 100) for _ in range(3)) for i in range(150)}
     df = spark.createDataFrame([(z, *p) for z, p in points.items()] + [("GAP", None, 1.0, 1.0)],
                                "zone string, economy_score double, access_score double, quality_score double")
-    want = []
-    for zone, p in points.items():
-        near = sorted((round(math.dist(p, o), 6), other) for other, o in points.items() if other != zone)[:5]
-        want += [(zone, i + 1, other, d) for i, (d, other) in enumerate(near)]
-    assert rows(nearest_profiles(df, 5)) == sorted(want, key=repr)
+    assert rows(nearest_profiles(df, 5)) == every_pair(points, points)
+    two = {z: points[z] for z in ("Z000", "Z001")}
+    assert rows(nearest_profiles(df.where("zone in ('Z000', 'Z001')"), 5)) == every_pair(two, two)
+    assert rows(nearest_profiles(df.where("false"), 5)) == []
+
+
+def test_sector_opportunities(spark):
+    """B and C are the peers of A; D has no businesses, so B is the only peer of C."""
+    scores = spark.createDataFrame([(z, 1.0, 1.0, float(n)) for n, z in enumerate("ABCD")],
+                                   "zone string, economy_score double, access_score double, quality_score double")
+    counts = spark.createDataFrame([("A", "47", 10), ("B", "47", 1), ("B", "56", 1), ("C", "", 3), ("C", "56", 1)],
+                                   "zone string, sector string, n long")
+    found = sector_opportunities(scores, counts, k=2)
+    assert found.columns == ["zone", "sector", "sector_name", "businesses", "expected", "gap"]
+    assert rows(found.select("zone", "sector", "businesses", "expected", "gap")) == [
+        ("A", "56", 0, 3.75, 3.75), ("C", "47", 0, 2.0, 2.0), ("C", "56", 1, 2.0, 1.0)]
+    assert rows(sector_opportunities(scores, counts, k=2, smallest_gap=2.5).select("zone", "sector")) == [("A", "56")]
+
+
+def test_reports_without_a_dimension(spark, city):
+    found = {}
+    for r in q.reports_without_dimension(spark, city).collect():
+        found.setdefault((r.absent, r.report, r.item), []).append((r.zone, r.value))
+    leaders = {absent: {item for a, report, item in found if (a, report) == (absent, "leaders")}
+               for absent in ("economy", "accessibility", "urban_quality")}
+    assert leaders == {"economy": {"stops", "boardings", "accidents", "score"}, "accessibility": {"businesses", "score"},
+                       "urban_quality": {"businesses", "stops", "boardings", "accidents", "score"}}
+    assert found["economy", "leaders", "boardings"] == [("SAVASSI", 200.0)]
+    assert found["urban_quality", "no_dimension", ""] == [("FLORESTA", None)]
+    assert ("economy", "no_dimension", "") not in found
+    three = [("CENTRO", None), ("SAO JUDAS TADEU", None), ("SAVASSI", None)]
+    assert sorted(found["economy", "one_side", "accessibility_only"]) == three
+    assert sorted(found["accessibility", "one_side", "economy_only"]) == three
+
+
+def test_reports_answer_when_a_source_is_absent(spark, tmp_path):
+    city = write_city(spark, str(tmp_path))
+    (tmp_path / "bus_stops.parquet").rename(tmp_path / "elsewhere")
+    assert [r.metric for r in q.metric_leaders(spark, city).collect()] == ["businesses", "score"]
+    assert rows(q.zones_one_side_only(spark, city)) == [
+        ("economy_only", "CENTRO"), ("economy_only", "SAO JUDAS TADEU"), ("economy_only", "SAVASSI")]
+    assert rows(q.scored_zones_without_dimension(spark, city)) == []
 
 
 @pytest.fixture(scope="module")
@@ -113,6 +175,22 @@ def test_score_trend(spark, runs):
     assert rows(history.score_trend(runs, scores)) == [("A", 3, 10.0, 20.0, 10.0), ("B", 1, 5.0, 5.0, None)]
 
 
+def test_next_rising_zones(spark, runs):
+    now = {"A": (5.0, 5.0, 5.0), "B": (1.0, 1.0, 1.5), "C": (1.0, 2.0, 1.0), "D": (9.0, 9.0, 9.0)}
+    then = {"A": (1.0, 1.0, 1.0), "B": (1.0, 1.0, 1.0), "D": (9.0, 9.0, 8.0), "E": (0.0, 0.0, 0.0)}
+    later, before = {"A": 50.0, "B": 9.0, "C": 8.0, "D": 90.0}, {"A": 10.0, "B": 9.0, "D": 89.5, "E": 1.0}
+    scores = [(2, z, later[z], n, *p) for n, (z, p) in enumerate(now.items())]
+    scores += [(1, z, before[z], n, *p) for n, (z, p) in enumerate(then.items())]
+    scores += [(1, "A", 99.0, 7, 0.0, 0.0, 0.0), (2, "F", 3.0, 9, None, 1.0, 1.0), (3, "B", 99.0, 1, 1.0, 1.0, 1.0)]
+    table = spark.createDataFrame(scores, "run_id long, zone string, score double, ranking long, economy_score double, "
+                                          "access_score double, quality_score double")
+    rise = {"A": 40.0, "D": 0.5}
+    expected = [(z, rise[z], n, other, d) for z, n, other, d in every_pair({z: then[z] for z in rise}, now, 2)]
+    assert rows(history.rising_profiles(runs, table, 2)) == expected
+    assert rows(history.rising_profiles(runs.where("run_id = 1"), table)) == []
+    assert rows(history.rising_profiles(runs.where("false"), table)) == []
+
+
 def test_register_drift(spark, runs):
     scores = spark.createDataFrame(
         [(2, "A", "47"), (2, "A", "56"), (2, "B", "47"), (2, "C", None), (2, "D", None), (2, "E", "47"), (1, "F", "47")],

@@ -92,6 +92,16 @@ def weighted_ratio(a: str, b: str) -> float:
     return max(ratio(a, b), weight * window_ratio(a, b), TOKEN_WEIGHT * weight * by_token)
 
 
+def may_reach(a: str, b: str, floor: float) -> bool:
+    """False if the score is below ``floor`` for sure, told without trying every
+    stretch of a much longer name: it would hold nearly all letters of the shorter."""
+    short, long = sorted((a, b), key=len)
+    if len(long) < 1.5 * len(short) or floor <= SHARED_TOKEN_SCORE:
+        return True
+    share = floor / WINDOW_WEIGHT
+    return common_length(short, long) >= len(short) * share / (200 - share) - 1e-6
+
+
 @lru_cache(maxsize=None)
 def most_unmatched(n: int, other: int | None, floor: float) -> int:
     """Most letters without a partner, of both names together, if a name of ``n``

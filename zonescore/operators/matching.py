@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.similarity import (SHARED_TOKEN_SCORE, Dictionary, best_match, held_pieces, sought_pieces,
-                                    weighted_ratio)
+from ..functions.similarity import (SHARED_TOKEN_SCORE, Dictionary, best_match, held_pieces, may_reach,
+                                    sought_pieces, weighted_ratio)
 from ..functions.text import normalize_name
 from ..session import broadcast_if_small, checkpointed
 
@@ -88,10 +88,12 @@ def _token_pairs(names: DataFrame, dictionary: DataFrame) -> DataFrame:
     return tokens(names, "name").join(zones, "token").select("name", "zone")
 
 
-def _score_pairs(pairs: DataFrame) -> DataFrame:
+def _score_pairs(pairs: DataFrame, floor: float) -> DataFrame:
+    """The score of each pair that may reach the floor; 0 for the others."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [weighted_ratio(*pair) for pair in zip(*(column.to_pylist() for column in batch.columns))]
+            scores = [weighted_ratio(name, zone) if may_reach(name, zone, floor) else 0.0
+                      for name, zone in zip(*(column.to_pylist() for column in batch.columns))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], ["name", "candidate", "score"])
 
     return pairs.select("name", "zone").mapInArrow(score, _BEST_SCHEMA)
@@ -137,7 +139,7 @@ def best_candidates(names: DataFrame, dictionary: DataFrame, names_together: int
         pairs = _piece_pairs(left, dictionary, common, floor)
         if floor <= SHARED_TOKEN_SCORE:
             pairs = pairs.union(_token_pairs(left, dictionary))
-        settled = checkpointed(_best(_score_pairs(pairs.distinct())).where(F.col("score") >= floor))
+        settled = checkpointed(_best(_score_pairs(pairs.distinct(), floor)).where(F.col("score") >= floor))
         found, left = found.union(settled), checkpointed(left.join(settled, "name", "left_anti"))
         if left.isEmpty():
             return found
@@ -179,13 +181,11 @@ def attach_zone(facts: DataFrame, name_col: str, mapping: DataFrame,
     return facts.join(broadcast_if_small(side), name_col, "left")
 
 
-def rejects(names: DataFrame, mapping: DataFrame, stage: str, source: str) -> DataFrame:
-    """Audit rows for the names a stage tried and could not resolve."""
-    tried = names.select("name").filter(F.col("name") != "").distinct()
-    failed = mapping.filter(F.col("method") == "none").select("name")
-    return tried.join(failed, "name", "left_semi").select(
-        F.lit(stage).alias("stage"), F.lit(source).alias("source"), "name",
-        F.lit(LOW_SCORE).alias("reason"))
+def rejects(resolved: DataFrame, stage: str, source: str) -> DataFrame:
+    """Audit rows for the names that a stage tried and that got no zone. Takes
+    name and zone of rows whose names are resolved."""
+    return resolved.where("zone IS NULL AND name <> ''").select(
+        F.lit(stage).alias("stage"), F.lit(source).alias("source"), "name", F.lit(LOW_SCORE).alias("reason")).distinct()
 
 
 def audit_table(*frames: DataFrame) -> DataFrame:

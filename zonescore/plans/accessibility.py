@@ -124,8 +124,7 @@ def access_measures(run: ZoneRun) -> DataFrame:
 def access_rejects(run: ZoneRun) -> DataFrame:
     """Names of polygons that hold stops or accidents but mean no zone."""
     def unresolved(counts, source):
-        return rejects(counts.select(normalize_name(F.col("polygon_name")).alias("name")), run.mapping("zone_shapes"),
-                       STAGE, source)
+        return rejects(counts.select(normalize_name(F.col("polygon_name")).alias("name"), "zone"), STAGE, source)
     return unresolved(stop_counts(run), "stops").unionByName(unresolved(accident_counts(run), "accidents"))
 
 

@@ -8,31 +8,40 @@ checkpointed, so a plan that uses them twice computes them once.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name, permit_is_yes
 from ..operators.matching import DEFAULT_CUTOFF, resolve_names, zone_dictionary
 from ..operators.spatial import grid_cell_size, polygon_cells, polygon_layer
-from ..session import BROADCAST_ROW_LIMIT, checkpointed, row_count_at_most
+from ..session import BROADCAST_ROW_LIMIT, checkpointed, new_run_folder, row_count_at_most
+from ..sources.sinks import write_table
 from ..sources.tables import read_optional, read_source, source_path
 
 # The column of each source that names a zone as people call it.
-NAME_COLUMNS = {"firms": "zone_name_popular", "zone_shapes": "popular_name", "municipal_parks": "zone_name",
-                "sports_facilities": "zone_name"}
+NAME_COLUMNS = {"firms": "zone_name_popular", "active_firms": "zone_name_popular", 
+                "zone_shapes": "popular_name", "municipal_parks": "zone_name", "sports_facilities": "zone_name"}
 
 
 class ZoneRun:
     def __init__(self, spark: SparkSession, sources_dir: str | None, cutoff: float = DEFAULT_CUTOFF,
-                 sources: dict[str, DataFrame] | None = None):
+                 sources: dict[str, DataFrame] | None = None, output: str | None = None):
         """``sources_dir`` holds one Parquet table per source; ``sources`` may
         give some or all of them as DataFrames instead (e.g. raw CSV files
-        read with :func:`zonescore.sources.tables.read_source_csv`)."""
+        read with :func:`zonescore.sources.tables.read_source_csv`). Finished tables
+        are written to a folder of this run under ``output``."""
         self.spark = spark
         self.sources_dir = sources_dir
         self._sources = dict(sources or {})
         self.cutoff = cutoff
+        self.output = output or new_run_folder(spark, "zone_runs")
+        self.run_id = uuid.uuid4().hex
         self._memo: dict[str, DataFrame] = {}
+        self.stages: dict[str, object] = {}  # plans of the jobs that have run
         self._sizes: dict[str, float] = {}
         self._kept: set[int] = set()
         self._small: dict[tuple[int, int], bool] = {}
@@ -94,15 +103,27 @@ class ZoneRun:
         firms = self.source("firms")
         return firms.filter(permit_is_yes(F.col("permit_flag")))
 
+    def resolve(self, *sources: str) -> None:
+        """Resolve the names of several sources (see ``NAME_COLUMNS``) in one search,
+        unless they are known. Spellings are made distinct before they are normalised."""
+        new = [s for s in sources if f"names of {s}" not in self._memo]
+        if not new:
+            return
+        rows = lambda s: self.active_firms() if s == "active_firms" else self.source(s)
+        spellings = reduce(DataFrame.union, [
+            rows(s).select(F.lit(s).alias("source"), F.col(NAME_COLUMNS[s]).alias("typed")).distinct() for s in new])
+        names = self.materialize(spellings.select("source", normalize_name(F.col("typed")).alias("name")).distinct())
+        resolved = self.materialize(names.join(resolve_names(names, self.dictionary(), self.cutoff), "name"))
+        for s in new:
+            mapping = resolved.where(F.col("source") == s).drop("source")
+            self._memo[f"names of {s}"] = mapping
+            self._kept.add(id(mapping))
+
     def mapping(self, source: str) -> DataFrame:
-        """Zone of each distinct normalised name of one source (see
-        ``NAME_COLUMNS``). Spellings are made distinct before they are
-        normalised, and a job reads only the sources whose names it needs."""
-        def build():
-            spellings = self.source(source).select(F.col(NAME_COLUMNS[source]).alias("typed")).distinct()
-            return resolve_names(spellings.select(normalize_name(F.col("typed")).alias("name")),
-                                 self.dictionary(), self.cutoff)
-        return self._keep(f"names of {source}", build)
+        """Zone of each distinct normalised name of one source. A job reads only
+        the sources whose names it needs."""
+        self.resolve(source)
+        return self._memo[f"names of {source}"]
 
     def attach(self, facts: DataFrame, source: str, columns: tuple[str, ...] = ("zone",)) -> DataFrame:
         """Left-join a source's mapping onto rows with a normalised ``name``
@@ -119,8 +140,19 @@ class ZoneRun:
         """Materialise ``build()`` once per run under ``key``."""
         return self._keep(key, build)
 
+    def written(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A finished table, written once to the run's folder and read from there."""
+        if name not in self._memo:
+            path = f"{self.output}/runs/{self.run_id}/{name}"
+            table = build()
+            write_table(table, path)
+            self._memo[name] = self.spark.read.schema(table.schema).parquet(path)
+            self._kept.add(id(self._memo[name]))
+        return self._memo[name]
+
     def release(self) -> None:
         self._memo.clear()
+        self.stages.clear()
         self._sizes.clear()
         self._kept.clear()
         self._small.clear()

@@ -31,20 +31,23 @@ def firm_counts(run: ZoneRun) -> DataFrame:
     return counts.select(normalize_name(F.col("zone_name_popular")).alias("name"), "sector", "n")
 
 
+def sector_counts(run: ZoneRun) -> DataFrame:
+    """Active businesses n of each zone and sector."""
+    placed = run.attach(firm_counts(run), "active_firms").filter(F.col("zone").isNotNull())
+    return placed.groupBy("zone", "sector").agg(F.sum("n").alias("n"))
+
+
 def economy_by_zone(run: ZoneRun) -> Stage:
     """One row per zone with an active business: businesses (rows),
     sector_count (distinct sectors, '' for a null code counting as one),
     top_sector (most rows, ties to the smaller code) and its label."""
-    facts = firm_counts(run)
-    placed = run.attach(facts, "firms").filter(F.col("zone").isNotNull())
-    per_sector = placed.groupBy("zone", "sector").agg(F.sum("n").alias("n"))
-    table = per_sector.groupBy("zone").agg(
+    table = sector_counts(run).groupBy("zone").agg(
         F.sum("n").cast("bigint").alias("businesses"),
         F.count("*").cast("bigint").alias("sector_count"),
         F.min_by("sector", F.struct(-F.col("n"), F.col("sector"))).alias("top_sector"),
     ).withColumn("top_sector_name", sector_label(F.col("top_sector")))
     return Stage(table.select("zone", "businesses", "sector_count", "top_sector", "top_sector_name"),
-                 rejects(facts, run.mapping("firms"), STAGE, SOURCE))
+                 rejects(run.mapping("active_firms"), STAGE, SOURCE))
 
 
 def firm_sector_labels(run: ZoneRun) -> DataFrame:

@@ -106,7 +106,7 @@ def cells_to_nearest_zone(run: ZoneRun, cells: DataFrame | None = None, with_rej
     placed = run.attach(near, "zone_shapes")
     out = placed.select("origin_cell", "site", "d2", "zone")
     if with_rejects:
-        return out, rejects(placed, run.mapping("zone_shapes"), STAGE, SOURCE)
+        return out, rejects(placed, STAGE, SOURCE)
     return out
 
 

@@ -9,6 +9,7 @@ and reused by later reports, as long as the folder's files stay the same;
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,22 +18,24 @@ from pyspark.sql import functions as F
 from ..functions.numbers import round_half_even
 from ..functions.text import OTHERS_LABEL, display_name, normalize_name, sector_division, sector_label
 from ..operators import stats
-from ..operators.matching import audit_table, exclusion_summary as summarize_exclusions, match_statistics
+from ..operators.matching import exclusion_summary as summarize_exclusions, match_statistics
 from ..operators.spatial import points_in_polygons
-from ..sources.sinks import file_versions
-from ..session import new_run_folder
+from ..session import new_run_folder, published_folder
+from ..sources.sinks import file_versions, publish
 from ..sources.tables import SOURCES
 from . import accessibility as acc
+from . import coverage
 from . import economy as eco
 from . import flows as fl
 from . import urban_quality as uq
+from .black_spots import accident_positions, black_spots
 from .context import NAME_COLUMNS, ZoneRun
-from .jobs import dimension, dimension_tables
+from .jobs import dimension, dimension_tables, exclusion_audit as audit, replace_dimension
 from .history import register_drift
 from .monthly import monthly_trips
 from .rejected import write_rejected
-from .scores import (economy_score, flow_adjusted_access as access_with_bonus, nearest_profiles, without_dimension,
-                     zone_scores as score_table)
+from .scores import (economy_score, flow_adjusted_access as access_with_bonus, nearest_profiles,
+                     sector_opportunities as missing_sectors, without_dimension, zone_scores as score_table)
 from .validation import expected_zone_check as expected_check
 from .validation import validation_report
 
@@ -48,12 +51,17 @@ SCORE_BINS = 20
 SCORE_COLS = ["economy_score", "access_score", "quality_score", "score"]
 
 
+def tables_folder(spark: SparkSession, sources_dir: str) -> str:
+    """Where the tables of a sources folder are published, for all sessions."""
+    return f"{published_folder(spark)}/zone_tables/{hashlib.sha256(sources_dir.encode()).hexdigest()[:16]}"
+
+
 def run_for(spark: SparkSession, sources_dir: str) -> ZoneRun:
     key, version = (id(spark), sources_dir), file_versions(spark, sources_dir)
     if key in _RUNS and _VERSIONS[key] != version:
         _RUNS.pop(key).release()
     if key not in _RUNS:
-        _RUNS[key], _VERSIONS[key] = ZoneRun(spark, sources_dir), version
+        _RUNS[key], _VERSIONS[key] = ZoneRun(spark, sources_dir, output=tables_folder(spark, sources_dir)), version
     return _RUNS[key]
 
 
@@ -78,7 +86,7 @@ def _scores(run: ZoneRun) -> DataFrame:
     def build():
         t = dimension_tables(run)
         return score_table(run.dictionary(), t["economy"], t["accessibility"], t["urban_quality"], t["flows"])
-    return run.keep("scores", build)
+    return run.written("scores", build)
 
 
 def _tables(run: ZoneRun) -> dict[str, DataFrame]:
@@ -95,17 +103,6 @@ def _display(run: ZoneRun) -> DataFrame:
     return run.dictionary().select("zone", display_name(F.col("zone")).alias("display"))
 
 
-def _audit(run: ZoneRun) -> DataFrame:
-    def build():
-        rejected = {"economy": lambda: [eco.economy_by_zone(run).rejects],
-                    "accessibility": lambda: [acc.access_rejects(run)],
-                    "urban_quality": lambda: [uq.parks_per_zone(run)[1], uq.sports_per_zone(run)[1]],
-                    "flows": lambda: [fl.trips_by_zone(run).rejects]}
-        return audit_table(*[frame for name, table in dimension_tables(run).items() if table is not None
-                             for frame in rejected[name]()])
-    return run.keep("audit", build).orderBy("stage", "source", "reason", "name")
-
-
 # --- names -------------------------------------------------------------
 
 def zone_dictionary(spark, sources_dir):
@@ -127,26 +124,32 @@ def zone_display_names(spark, sources_dir):
 
 def name_match_statistics(spark, sources_dir):
     run = run_for(spark, sources_dir)
+    run.resolve("active_firms", "municipal_parks", "sports_facilities")
     firms = run.active_firms().select(normalize_name(F.col("zone_name_popular")).alias("name"))
     parks = run.source("municipal_parks").select(normalize_name(F.col("zone_name")).alias("name"))
     sports = run.source("sports_facilities").select(normalize_name(F.col("zone_name")).alias("name"))
-    return _union([match_statistics("firms", firms, "name", run.mapping("firms")),
+    return _union([match_statistics("firms", firms, "name", run.mapping("active_firms")),
                    match_statistics("parks", parks, "name", run.mapping("municipal_parks")),
                    match_statistics("sports", sports, "name", run.mapping("sports_facilities"))])
 
 
 def exclusion_audit(spark, sources_dir):
-    return _audit(run_for(spark, sources_dir))
+    """Names that no job could resolve; the CSV file of them is replaced."""
+    run = run_for(spark, sources_dir)
+    rows = audit(run)
+    publish(spark, run.output, run.run_id, ["exclusions"])
+    return rows
 
 
 def exclusion_summary(spark, sources_dir):
-    return summarize_exclusions(_audit(run_for(spark, sources_dir)))
+    return summarize_exclusions(audit(run_for(spark, sources_dir)))
 
 
 def near_miss_names(spark, sources_dir):
     run = run_for(spark, sources_dir)
-    best = _union([run.mapping(s).select("name", "candidate", "score") for s in NAME_COLUMNS]).dropDuplicates(["name"])
-    return _audit(run).join(best, "name", "left").select("stage", "source", "name", "candidate", "score")
+    rows = audit(run)
+    best = _union([run.mapping(s).select("name", "candidate", "score") for s in NAME_COLUMNS if s != "firms"])
+    return rows.join(best.dropDuplicates(["name"]), "name", "left").select("stage", "source", "name", "candidate", "score")
 
 
 # --- businesses ----------------------------------------------------------
@@ -189,20 +192,21 @@ def sector_distribution(spark, sources_dir, top: int = SECTOR_TOP):
 
 
 def economy_by_zone(spark, sources_dir):
-    return dimension(run_for(spark, sources_dir), "economy")
+    """The economy table, which replaces the published one."""
+    return replace_dimension(run_for(spark, sources_dir), "economy")
 
 
 def economy_score_by_zone(spark, sources_dir):
-    return economy_score(economy_by_zone(spark, sources_dir)).select("zone", "economy_score")
+    return economy_score(dimension(run_for(spark, sources_dir), "economy")).select("zone", "economy_score")
 
 
 def dominant_sector_counts(spark, sources_dir):
-    e = economy_by_zone(spark, sources_dir)
+    e = dimension(run_for(spark, sources_dir), "economy")
     return e.groupBy("top_sector", "top_sector_name").agg(F.count("*").cast("bigint").alias("zones"))
 
 
 def business_kpis(spark, sources_dir):
-    e = economy_by_zone(spark, sources_dir)
+    e = dimension(run_for(spark, sources_dir), "economy")
     return e.agg(F.sum("businesses").cast("bigint").alias("total_businesses"),
                  F.count("*").cast("bigint").alias("zones"),
                  F.max("businesses").cast("bigint").alias("max_businesses"),
@@ -211,7 +215,7 @@ def business_kpis(spark, sources_dir):
 
 
 def top_zones_by_businesses(spark, sources_dir, k: int = TOP_K_DEFAULT):
-    e = economy_by_zone(spark, sources_dir)
+    e = dimension(run_for(spark, sources_dir), "economy")
     top = stats.top_k(e, "businesses", "zone", _check_k(k))
     return top.select("position", "zone", "businesses", "sector_count", "top_sector_name")
 
@@ -248,7 +252,8 @@ def boardings_by_zone(spark, sources_dir):
 
 
 def accessibility_by_zone(spark, sources_dir):
-    return dimension(run_for(spark, sources_dir), "accessibility")
+    """The accessibility table, which replaces the published one."""
+    return replace_dimension(run_for(spark, sources_dir), "accessibility")
 
 
 def accessibility_ranks(spark, sources_dir):
@@ -279,13 +284,18 @@ def accident_coverage(spark, sources_dir):
         hit.alias("zones_hit"))
 
 
+def accident_black_spots(spark, sources_dir):
+    """Places with at least ten accidents within 50 metres of each other."""
+    return black_spots(accident_positions(run_for(spark, sources_dir)))
+
+
 def stop_point_layer(spark, sources_dir):
     return acc.stop_point_layer(run_for(spark, sources_dir))
 
 
 def stops_vs_boardings(spark, sources_dir):
     run = run_for(spark, sources_dir)
-    a = accessibility_by_zone(spark, sources_dir)
+    a = dimension(run_for(spark, sources_dir), "accessibility")
     return a.join(_display(run), "zone", "left").select(
         F.col("display").alias("label"), F.col("stops").cast("double").alias("x"),
         F.col("boardings").cast("double").alias("y"), F.col("accidents").cast("double").alias("size"))
@@ -302,14 +312,15 @@ def sports_per_zone(spark, sources_dir):
 
 
 def urban_quality_by_zone(spark, sources_dir):
-    return dimension(run_for(spark, sources_dir), "urban_quality")
+    """The urban quality table, which replaces the published one."""
+    return replace_dimension(run_for(spark, sources_dir), "urban_quality")
 
 
 def infrastructure_kpis(spark, sources_dir):
-    a = accessibility_by_zone(spark, sources_dir).agg(
+    a = dimension(run_for(spark, sources_dir), "accessibility").agg(
         F.sum("stops").cast("bigint").alias("stops"), F.sum("boardings").cast("double").alias("boardings"),
         F.sum("accidents").cast("bigint").alias("accidents"), F.count("*").cast("bigint").alias("access_zones"))
-    q = urban_quality_by_zone(spark, sources_dir).agg(
+    q = dimension(run_for(spark, sources_dir), "urban_quality").agg(
         F.sum("parks").cast("bigint").alias("parks"), F.sum("sports").cast("bigint").alias("sports"),
         F.count("*").cast("bigint").alias("quality_zones"), F.max("quality_index").alias("max_quality_index"))
     qs = q.select(F.struct("parks", "sports", "quality_zones", "max_quality_index").alias("q")).scalar()
@@ -340,7 +351,8 @@ def cells_to_nearest_zone(spark, sources_dir):
 
 
 def trips_by_zone(spark, sources_dir):
-    return dimension(run_for(spark, sources_dir), "flows")
+    """The flows table, which replaces the published one."""
+    return replace_dimension(run_for(spark, sources_dir), "flows")
 
 
 def trips_histogram(spark, sources_dir, bins: int = TRIP_BINS):
@@ -381,7 +393,11 @@ def od_distinct_counts(spark, sources_dir):
 # --- scores --------------------------------------------------------------
 
 def zone_scores(spark, sources_dir):
-    return _scores(run_for(spark, sources_dir))
+    """Score and ranking of every zone; the published score table is replaced."""
+    run = run_for(spark, sources_dir)
+    scores = _scores(run)
+    publish(spark, run.output, run.run_id, ["scores"])
+    return scores
 
 
 def zone_scores_without_flows(spark, sources_dir):
@@ -398,7 +414,13 @@ def scores_without_dimension(spark, sources_dir):
 
 def similar_zones(spark, sources_dir, k: int = 5):
     """For each zone, the ``k`` others whose three scores are nearest to its own."""
-    return nearest_profiles(zone_scores(spark, sources_dir), k)
+    return nearest_profiles(_scores(run_for(spark, sources_dir)), k)
+
+
+def sector_opportunities(spark, sources_dir):
+    """Sectors that each zone lacks, by what zones with similar scores have."""
+    run = run_for(spark, sources_dir)
+    return missing_sectors(_scores(run), run.keep("sector_counts", lambda: eco.sector_counts(run)))
 
 
 def register_drift_check(spark, sources_dir):
@@ -425,10 +447,13 @@ def trips_between_zones(spark, sources_dir):
 
 
 def monthly_trips_by_zone(spark, sources_dir):
-    """Trips of each month and zone, from a first reading of the trip stream."""
+    """Trips of each month and zone. The counts are kept beside the published
+    tables, and each call adds the trip files that are new. If the oldest trip file
+    was replaced, all are counted afresh."""
     files = f"{sources_dir}/{{od_trips}}.parquet"  # a pattern, since the table may be a folder or one file
-    return monthly_trips(run_for(spark, sources_dir), files,
-                         new_run_folder(spark, "monthly_trips"))
+    run = run_for(spark, sources_dir)
+    oldest = min((when, path, size) for path, size, when in file_versions(spark, sources_dir) if "/od_trips.parquet" in path)
+    return monthly_trips(run, files, f"{run.output}/monthly_trips/{hashlib.sha256(repr(oldest).encode()).hexdigest()[:16]}")
 
 
 def flow_adjusted_access(spark, sources_dir):
@@ -471,25 +496,21 @@ def economy_vs_access(spark, sources_dir):
 
 
 def score_correlation(spark, sources_dir):
-    return stats.correlation_matrix(zone_scores(spark, sources_dir), SCORE_COLS)
+    return stats.correlation_matrix(_scores(run_for(spark, sources_dir)), SCORE_COLS)
 
 
 def score_summary_statistics(spark, sources_dir):
-    return stats.summary_statistics(zone_scores(spark, sources_dir), SCORE_COLS)
+    return stats.summary_statistics(_scores(run_for(spark, sources_dir)), SCORE_COLS)
 
 
 def score_histograms(spark, sources_dir, bins: int = SCORE_BINS):
-    return stats.histogram(zone_scores(spark, sources_dir),
+    return stats.histogram(_scores(run_for(spark, sources_dir)),
                            {"economy": "economy_score", "access": "access_score", "quality": "quality_score"},
                            bins, "zones", label="dimension")
 
 
 def metric_leaders(spark, sources_dir):
-    run = run_for(spark, sources_dir)
-    t = dimension_tables(run)
-    return _union([stats.leader(t["economy"], "businesses"), stats.leader(t["accessibility"], "stops"),
-                   stats.leader(t["accessibility"], "boardings"), stats.leader(t["accessibility"], "accidents"),
-                   stats.leader(_scores(run), "score")])
+    return coverage.leaders(_tables(run_for(spark, sources_dir)))
 
 
 def score_choropleth(spark, sources_dir):
@@ -523,18 +544,17 @@ def zones_in_all_sources(spark, sources_dir):
 
 
 def scored_zones_without_dimension(spark, sources_dir):
-    t = _tables(run_for(spark, sources_dir))
-    out = t["scores"].select("zone")
-    for name in ("economy", "accessibility", "urban_quality"):
-        out = out.join(t[name].select("zone"), "zone", "left_anti")
-    return out
+    return coverage.zones_without_dimension(_tables(run_for(spark, sources_dir)))
 
 
 def zones_one_side_only(spark, sources_dir):
-    t = _tables(run_for(spark, sources_dir))
-    a, b = t["economy"].select("zone"), t["accessibility"].select("zone")
-    return a.join(b, "zone", "left_anti").select(F.lit("economy_only").alias("side"), "zone").unionByName(
-        b.join(a, "zone", "left_anti").select(F.lit("accessibility_only").alias("side"), "zone"))
+    return coverage.one_sided_zones(_tables(run_for(spark, sources_dir)))
+
+
+def reports_without_dimension(spark, sources_dir):
+    """What the leader and coverage reports say without each of the three dimensions."""
+    run = run_for(spark, sources_dir)
+    return coverage.reports_without_dimension(run.dictionary(), dimension_tables(run))
 
 
 def output_validation(spark, sources_dir):

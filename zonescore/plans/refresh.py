@@ -10,45 +10,42 @@ scores are read back from the published folder.
 
 from __future__ import annotations
 
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.spatial import bad_geometry_count
-from ..session import published_folder
-from ..sources.sinks import current_run, publish, write_audit_csv, write_table
+from ..sources.sinks import publish, published_paths
 from ..sources.tables import read_optional
 from .context import ZoneRun
-from .jobs import dimension_tables
-from .queries import _audit
+from .jobs import SOURCES_OF, dimension_tables, exclusion_audit, geometry_report
+from .queries import tables_folder
 from .scores import zone_scores
 from .validation import validation_report
 
+log = logging.getLogger(__name__)
+
 TABLES = ("economy", "accessibility", "urban_quality", "flows", "scores")
+REPORTS = ("exclusions", "geometry_report", "validation")
 
 
 def refresh(spark: SparkSession, sources_dir: str | None, output_dir: str,
             sources: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Build, write and publish every output; returns the published scores.
+    """Build, write and publish every output; returns the published scores. The
+    verdict on each table is logged.
     ``sources`` may replace Parquet sources by other DataFrames, such as the
     portal's CSV files (:func:`refresh_from_csv`)."""
-    run = ZoneRun(spark, sources_dir, sources=sources)
-    run_id = uuid.uuid4().hex
-    folder = f"{output_dir}/runs/{run_id}"
+    run = ZoneRun(spark, sources_dir, sources=sources, output=output_dir)
     try:
-        dims = dimension_tables(run)
-        for name, table in dims.items():
-            if table is not None:
-                write_table(table, f"{folder}/{name}")
-        written = {n: read_optional(spark, f"{folder}/{n}") for n in dims}
-        scores = zone_scores(run.dictionary(), written["economy"], written["accessibility"],
-                             written["urban_quality"], written["flows"])
-        write_table(scores, f"{folder}/scores")
-        written["scores"] = spark.read.parquet(f"{folder}/scores")
-        write_audit_csv(_audit(run), f"{folder}/exclusions")
-        write_table(bad_geometry_count(run.source("zone_shapes"), "geometry_wkt"), f"{folder}/geometry_report")
-        write_table(validation_report(spark, written), f"{folder}/validation")
-        publish(spark, output_dir, run_id)
+        tables = dimension_tables(run)
+        tables["scores"] = run.written("scores", lambda: zone_scores(
+            run.dictionary(), *(tables[name] for name in ("economy", "accessibility", "urban_quality", "flows"))))
+        exclusion_audit(run)
+        if run.has("zone_shapes"):
+            geometry_report(run)
+        report = run.written("validation", lambda: validation_report(spark, tables))
+        for row in report.where("check = 'verdict'").orderBy("table").collect():
+            log.log(logging.INFO if row.status == "ok" else logging.WARNING, "%s table: %s", row.table, row.status)
+        publish(spark, output_dir, run.run_id, [*TABLES, *(f"{name}_rejects" for name in SOURCES_OF), *REPORTS])
     finally:
         run.release()
     return published_table(spark, output_dir, "scores")
@@ -64,11 +61,11 @@ def refresh_from_csv(spark: SparkSession, files: dict[str, str], output_dir: str
 
 
 def published_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
-    """A table of the newest published run, or None if nothing is published."""
-    folder = current_run(spark, output_dir)
-    return None if folder is None else read_optional(spark, f"{folder}/{name}")
+    """The newest version of a published table, or None if there is none."""
+    path = published_paths(spark, output_dir).get(name)
+    return None if path is None else read_optional(spark, path)
 
 
 def zone_attractiveness_refresh(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """:func:`refresh` into ``zone_tables`` under the folder that all sessions share."""
-    return refresh(spark, sources_dir, f"{published_folder(spark)}/zone_tables")
+    """:func:`refresh` into the folder that all sessions share."""
+    return refresh(spark, sources_dir, tables_folder(spark, sources_dir))

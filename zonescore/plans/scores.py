@@ -15,16 +15,22 @@ mm(x) = 100*(x - min)/(max - min), 50 when the column is constant.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import round_half_even
+from ..functions.text import sector_label
+from ..operators.neighbours import nearest_points
 from ..operators.ranking import impute_means, min_max_scaled, ordinal_ranking, weighted_sum
 from ..session import checkpointed
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("economy", "accessibility", "urban_quality")
-ZONES_PER_BLOCK = 4096
+PROFILE = ("economy_score", "access_score", "quality_score")
 SCORE_WEIGHTS = (0.40, 0.35, 0.25)
 ECONOMY_WEIGHTS = (0.6, 0.4)
 FLOW_BONUS_WEIGHTS = (0.7, 0.3)
@@ -77,6 +83,9 @@ def zone_scores(spine: DataFrame, economy: DataFrame | None, accessibility: Data
     A dimension passed as None, or one with no rows, is absent: its score is
     0 and the weights are not rescaled. Empty flows mean no trip bonus.
     """
+    for name, table in zip((*DIMENSIONS, "flows"), (economy, accessibility, quality, flows)):
+        if table is None:
+            log.warning("no %s table: zones are scored without it", name)
     df = spine.select("zone")
     with_flows = _present(flows)
     if economy is not None:
@@ -123,24 +132,29 @@ def without_dimension(spine: DataFrame, tables: dict[str, DataFrame | None]) ->
 
 def nearest_profiles(scores: DataFrame, k: int) -> DataFrame:
     """The ``k`` zones nearest to each zone by the distance of their dimension
-    scores, ties by name.
+    scores, ties by name. Zones without all three scores are left out."""
+    zones = checkpointed(scores.select(F.col("zone").alias("name"), *PROFILE).dropna())
+    return nearest_points(zones, zones, PROFILE, k).select(
+        F.col("name").alias("zone"), "position", F.col("neighbour").alias("similar_zone"), "distance")
+
+
+def sector_opportunities(scores: DataFrame, counts: DataFrame, k: int = 5, smallest_gap: float = 1.0) -> DataFrame:
+    """Sectors in which a zone has fewer businesses than its ``k`` most similar
+    zones would make one expect.
 
-    Every zone is compared with all others, one block of zones at a time: each
-    block gives its ``k`` nearest, and the best of those remain. Memory is
-    bounded by the size of a block. The work grows with the square of the number
-    of zones, which suits the places of a city.
+    ``counts`` has the businesses n of each zone and sector. What a zone's peers
+    have of a sector is averaged as a share of their businesses, each peer
+    weighing the same, and applied to the zone's own number of businesses. Zones
+    and peers without businesses are left out, and so is the unknown sector.
     """
-    profile = ("economy_score", "access_score", "quality_score")
-    zones = checkpointed(scores.select("zone", *profile).dropna(subset=list(profile)))
-    blocks = zones.count() // ZONES_PER_BLOCK + 1
-    others = zones.groupBy(F.pmod(F.xxhash64("zone"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("zone", *profile)).alias("others"))
-    squares = lambda other: sum(((F.col(c) - other[c]) * (F.col(c) - other[c]) for c in profile), F.lit(0.0))
-    near = F.slice(F.array_sort(F.transform(
-        F.filter("others", lambda other: other["zone"] != F.col("zone")),
-        lambda other: F.struct(F.round(F.sqrt(squares(other)), 6).alias("distance"), other["zone"].alias("similar_zone")))), 1, k)
-    found = (zones.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-             .join(others, "block").select("zone", F.explode(near).alias("near")).select("zone", "near.*"))
-    position = F.row_number().over(Window.partitionBy("zone").orderBy("distance", "similar_zone")).cast("bigint")
-    return found.withColumn("position", position).where(F.col("position") <= k).select(
-        "zone", "position", "similar_zone", "distance")
+    totals = counts.groupBy("zone").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals, "zone").select(F.col("zone").alias("similar_zone"), "sector", (F.col("n") / F.col("total")).alias("share"))
+    peers = checkpointed(nearest_profiles(scores, k).join(totals.select(F.col("zone").alias("similar_zone")), "similar_zone")
+                         .select("zone", "similar_zone"))
+    of_peers = (peers.join(shares, "similar_zone").groupBy("zone", "sector").agg(F.sum("share").alias("shares"))
+                .join(peers.groupBy("zone").agg(F.count("*").alias("peers")), "zone").join(totals, "zone"))
+    found = of_peers.join(counts, ["zone", "sector"], "left").select(
+        "zone", "sector", sector_label(F.col("sector")).alias("sector_name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("businesses"),
+        (F.col("shares") / F.col("peers") * F.col("total")).alias("expected"))
+    return found.withColumn("gap", round_half_even(F.col("expected") - F.col("businesses"), 4)).where(
+        (F.col("gap") >= smallest_gap) & (F.col("sector") != ""))

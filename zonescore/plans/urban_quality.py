@@ -30,7 +30,7 @@ def count_by_zone(run: ZoneRun, source: str, out: str):
     named = typed.select(normalize_name(F.col("typed")).alias("name"), "n")
     counts = (run.attach(named, source).filter(F.col("zone").isNotNull()).groupBy("zone")
               .agg(F.sum("n").cast("bigint").alias(out)))
-    return counts, rejects(named, run.mapping(source), STAGE, out)
+    return counts, rejects(run.mapping(source), STAGE, out)
 
 
 def parks_per_zone(run: ZoneRun):

@@ -1,15 +1,17 @@
 """Table and audit sinks with an atomic publish step.
 
-A run writes every output into a fresh folder of its own, then publishes it
-by adding a marker file through the Hadoop file system (written under a
-temporary name, then renamed). Readers follow the newest marker, so they see
-either the previous run or the new one, never a mix, and a run that stops
-part-way leaves the published tables untouched.
+A run writes its outputs into a fresh folder of its own, then publishes some or
+all of them with one marker: an empty file, renamed into place, whose name holds
+the time, the run and the tables. The newest marker that names a table tells where
+that table is. So one job can replace its own table while others stay, a run that
+publishes all tables replaces them at once, and a run that stops part-way leaves
+the published tables untouched.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,35 +37,33 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def publish(spark: SparkSession, root: str, run_id: str) -> None:
-    """Publish the run folder ``runs/<run_id>`` under ``root``.
+def publish(spark: SparkSession, root: str, run_id: str, tables: Iterable[str]) -> None:
+    """Publish ``tables`` of the folder ``runs/<run_id>`` under ``root``.
 
-    A marker named by time and run id is written to a temporary name and
-    renamed into ``published/``; the newest marker names the current run.
-    Nothing is overwritten or deleted, so a reader never sees a half state.
+    Nothing is overwritten or deleted: readers of the tables before keep their files.
     """
     fs, _, jvm = _fs(spark, root)
     path = jvm.org.apache.hadoop.fs.Path
-    stamp = f"{time.time_ns():020d}_{run_id}"
-    tmp = path(f"{root}/_publishing/{stamp}")
-    out = fs.create(tmp, False)
-    out.write(bytearray(run_id.encode("utf-8")))
-    out.close()
+    marker = f"{time.time_ns():020d}.{run_id}.{'+'.join(tables)}"
+    made = path(f"{root}/_publishing/{marker}")
+    fs.create(made, False).close()
     fs.mkdirs(path(f"{root}/{PUBLISHED}"))
-    if not fs.rename(tmp, path(f"{root}/{PUBLISHED}/{stamp}")):
+    if not fs.rename(made, path(f"{root}/{PUBLISHED}/{marker}")):
         raise OSError(f"could not publish {run_id} under {root}")
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest published run under ``root``, or None."""
+def published_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Where the newest version of each published table is, from one listing, so
+    that tables which were published together are found together."""
     fs, _, jvm = _fs(spark, root)
     folder = jvm.org.apache.hadoop.fs.Path(f"{root}/{PUBLISHED}")
     if not fs.exists(folder):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
-    if not names:
-        return None
-    return f"{root}/runs/{names[-1].split('_', 1)[1]}"
+        return {}
+    paths = {}
+    for marker in sorted(entry.getPath().getName() for entry in fs.listStatus(folder)):
+        _, run_id, tables = marker.split(".", 2)
+        paths.update({table: f"{root}/runs/{run_id}/{table}" for table in tables.split("+")})
+    return paths
 
 
 def file_versions(spark: SparkSession, folder: str) -> tuple:
