@@ -1,5 +1,7 @@
 """Main text of small pages that are made up for the test."""
 
+import time
+
 from zonescore.llm.html_text import extracted, main_text
 
 ARTICLE = ("<article><h1>A title &amp; more</h1><p><b>First   paragraph\n of the <i>text</i>, which is rather long.<br><p>"
@@ -43,6 +45,28 @@ def test_names_of_sections_in_an_article():
                                "How people lived.")
 
 
+def test_comments_end_where_browsers_end_them():
+    page = "<body>{}<article><p>The text of the page, with a few words.</p></article></body>"
+    for start in ("<script><!-- var a = '<p>'; </script>", "<!-- one --!>", "<!-->", "<!--->", "<!-- a -- > b -->",
+                  "<nav title='<!--'>Menu</nav>", "<style><!-- p {} </style>"):
+        assert main_text(page.format(start)) == "The text of the page, with a few words.", start
+    assert main_text("<p title='a <!-- b'>One</p><p>Two<!-- never ended <p>Three") == "One\nTwo"
+
+
+def test_adverts_notices_and_comments_in_an_article():
+    comments = "".join(f"<article><p>Reader {i} thinks a great deal about it and says so at length.</p></article>" for i in range(9))
+    page = ("<body><article><h1>Title</h1><div class='ad-slot'><p>Buy this, it is cheap.</p></div><p>The text itself.</p>"
+            f"<div class='cookie-notice'>We use them.</div><p>Its end.</p><section>{comments}</section></article></body>")
+    assert main_text(page) == "Title\nThe text itself.\nIts end."
+    assert main_text("<article><h1>Title</h1><article><p>Wrapped text.</p></article></article>") == "Title\nWrapped text."
+
+
+def test_deep_pages_take_no_longer_than_flat_ones():
+    start = time.process_time()
+    assert main_text("<div><b>" * 40_000 + "deep") == "deep"
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain text"), (4, "<p>a" * 3000), (5, "<div>" * 5000 + "deep"), (6, "<nav>menu</nav>"),
             (7, "<p>x < y &lt; z</p>"), (8, "</div></p><!-- a"), (9, "<p>" + "long " * 100_000)]

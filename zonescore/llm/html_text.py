@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +33,11 @@ MARKS = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|"
     r"menu|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|widget)($|[\s_-])", re.I)
+# Those that also count as a part of a class inside an article, whatever its subject.
+SURE_MARKS = re.compile(
+    r"(^|[_-])(ads?|advert\w*|banner|breadcrumbs?|cookies?|disqus|navbar|navigation|newsletter|notices?|popup|promo\w*|sidebar|"
+    r"sponsor\w*|subscribe|widget)($|[_-])", re.I)
+COMMENT_END = re.compile(r"--!?>")
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # An opening tag ends an open element of the second set, unless one of the third is in between.
 ENDS = {
@@ -61,29 +67,42 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = Element("html", True, None)
         self.elements = [self.open]
-        comment = html.rfind("<!--")
-        self.feed(html[:comment] if comment >= 0 and "-->" not in html[comment:] else html)  # never ended
+        self.open_tags: Counter[str] = Counter()
+        self.told = False  # whether the open article has text besides headings
+        self.feed(html)
         self.close()
 
+    def parse_comment(self, i, report=True):
+        """Skip a comment; one that never ends takes the rest of the page."""
+        if self.rawdata.startswith((">", "->"), i + 4):
+            return self.rawdata.index(">", i) + 1
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         for ended, guards in filter(None, (ITEMS.get(tag), ENDS.get(tag))):
             self.end(ended, guards)
-        if tag == "body" and len(self.elements) > 1:
-            self.open = self.elements[0]
+        if tag == "body":
+            self.close_to(self.elements[0])
         hidden = any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
-        in_article = self.inside("article") or self.inside("main")
-        heading = tag in HEADINGS or tag == "header" and self.inside("article")
+        in_article = self.open_tags["article"] or self.open_tags["main"]
+        heading = tag in HEADINGS or tag == "header" and self.open_tags["article"]
         names = [(name, value or "") for name, value in attrs if name in ("class", "id", "role")]
         marked = not heading and tag not in ("html", "body", "article", "main") and any(MARKS.search(v) for _, v in names)
-        # In an article such a word may be its subject, unless it is a whole class or role.
-        known = not in_article or any(MARKS.fullmatch(v) for name, value in names if name != "id" for v in value.split())
-        wanted = (tag not in UNWANTED or tag == "header" and heading) and not hidden and not (marked and known)
+        # In an article such a word may be its subject, unless it is a whole class or role, or means nothing else.
+        known = not in_article or any(MARKS.fullmatch(v) or SURE_MARKS.search(v)
+                                      for name, value in names if name != "id" for v in value.split())
+        reply = tag == "article" and self.open_tags["article"] and self.told  # articles in an article's text are comments
+        if tag == "article" and not self.open_tags["article"]:
+            self.told = False
+        wanted = (tag not in UNWANTED or tag == "header" and heading) and not (hidden or reply or marked and known)
         element = Element(tag, wanted and self.open.wanted, self.open)
         element.doubtful = marked
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
             self.open = element
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -94,22 +113,26 @@ class Page(HTMLParser):
     def handle_data(self, data):
         if self.open.wanted:
             self.open.parts.append(data)
+            if not self.told and data.strip() and not any(self.open_tags[tag] for tag in (*HEADINGS, "header")):
+                self.told = True
 
-    def inside(self, tag: str) -> bool:
-        element = self.open
-        while element and element.tag != tag:
-            element = element.parent
-        return element is not None
+    def close_to(self, element: Element) -> None:
+        """Close all elements that were opened after ``element``."""
+        while self.open is not element:
+            self.open_tags[self.open.tag] -= 1
+            self.open = self.open.parent
 
     def end(self, tags: set[str], guards: set[str]) -> None:
         """Close the nearest open element of ``tags`` that no guard shields."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         element = self.open
         while element.parent and element.tag not in tags:
             if element.tag in guards:
                 return
             element = element.parent
         if element.parent:
-            self.open = element.parent
+            self.close_to(element.parent)
 
 
 def mostly_links(element: Element) -> bool:
@@ -149,13 +172,13 @@ def measure(elements: list[Element]) -> None:
 def main_element(elements: list[Element]) -> Element:
     measure(elements)
     best = max((e for e in elements if e.wanted and e.tag not in INLINE), key=lambda e: e.sum)
-    threshold, element = best.density, best
+    threshold, element, article = best.density, best, None
     while element:
-        if element.tag in ("article", "main"):
-            return element
+        if element.tag == "article" or element.tag == "main" and not article:
+            article = element  # the outermost, which comments do not start
         threshold = min(threshold, element.density)
         element = element.parent
-    return common_ancestor(elements, best, threshold)
+    return article or common_ancestor(elements, best, threshold)
 
 
 def common_ancestor(elements: list[Element], best: Element, threshold: float) -> Element:
