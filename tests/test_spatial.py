@@ -1,10 +1,14 @@
 """Grid joins against brute force on shapes whose answers are known."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from zonescore.functions.clipping import cells_of
+from zonescore.functions.geometry import strictly_contains_sql
 from zonescore.operators.spatial import layer_centroids, nearest_sites, points_in_polygons, polygon_layer
 
 
@@ -34,6 +38,39 @@ def test_containment_matches_brute_force(spark):
         assert got == want
 
 
+def star(rng, n, size):
+    """A made-up ring of n corners around a centre, whole numbers, as WKT."""
+    turn = sorted(rng.uniform(0, 2 * math.pi) for _ in range(n))
+    x, y = rng.randint(-50, 50), rng.randint(-50, 50)
+    far = [(rng.uniform(0.3, 1) * size, a) for a in turn]
+    ring = [(round(x + d * math.cos(a)), round(y + d * math.sin(a))) for d, a in far]
+    return "(" + ", ".join(f"{a} {b}" for a, b in [*ring, ring[0]]) + ")"
+
+
+@pytest.mark.parametrize("cell", [4.0, 25.0, 300.0])
+def test_cells_answer_like_whole_polygons(spark, cell):
+    """Large, many-cornered and small polygons, with holes that may cross the edge."""
+    rng = random.Random(9)
+    shapes = [(i, f"P{i}", f"POLYGON ({star(rng, n, size)}, {star(rng, 5, size / 4)})")
+              for i, (n, size) in enumerate([(300, 90), (5, 100), (40, 12), (4, 3), (80, 60), (7, 1)])]
+    layer = polygon_layer(spark.createDataFrame(shapes, "id long, name string, wkt string"), "id", "name", "wkt")
+    points = spark.createDataFrame([(i, float(rng.randint(-150, 150)), float(rng.randint(-150, 150))) for i in range(6000)],
+                                   "pid long, x double, y double")
+    whole = points.join(layer.select("id", "parts"), F.expr(strictly_contains_sql("parts", "x", "y")))
+    found = points_in_polygons(points, layer, "id", cell=cell)
+    truth = sorted((r.pid, r.id) for r in whole.collect())
+    assert len(truth) > 500
+    assert sorted((r.pid, r.id) for r in found.collect()) == truth
+
+
+def test_cells_keep_few_edges_and_large_polygons_cover_most(spark):
+    edge = [(1000 + 900 * math.cos(n / 500 * math.pi), 1000 + 900 * math.sin(n / 500 * math.pi)) for n in range(1000)]
+    cells = list(cells_of([[np.array([*edge, edge[0]])]], 100.0))
+    assert max(sum(len(ring) for rings in seen or [] for ring in rings) for _, seen in cells) <= 30
+    area = lambda whole: sum(4.0 ** level for (level, _, _), seen in cells if (seen is None) == whole)
+    assert area(True) > 2 * area(False)
+
+
 def test_centroid_of_square_with_hole_is_its_centre(spark):
     rows = [(1, "POLYGON ((610000 7790000, 611000 7790000, 611000 7791000, 610000 7791000, 610000 7790000), "
                 "(610400 7790400, 610600 7790400, 610600 7790600, 610400 7790600, 610400 7790400))")]

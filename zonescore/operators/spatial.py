@@ -1,11 +1,11 @@
 """Spatial operators: polygon layers, containment joins, centroids and the
 nearest-site join, all as DataFrame plans.
 
-* **Containment** is an equi-join on grid cells. Each polygon part's bounding
-  box is exploded into the cells it covers (the small side, broadcast after
-  a size check); each point falls in exactly one cell, so no pair is found
-  twice and the large point side never shuffles. Candidate pairs are then
-  tested with a bounding-box check and the exact crossing-number predicate.
+* **Containment** is an equi-join on grid cells. Each polygon is cut into cells,
+  smaller where it has many vertices, and each cell keeps only the edges that its
+  points can tell apart. The cells are the small side, broadcast after a size check,
+  so the large point side never shuffles. A cell that a polygon covers whole needs
+  no test; elsewhere the exact crossing-number predicate decides.
 * **Nearest site**: sites are grouped in a fixed number of cells. Each point
   is compared with the cells' boxes, which tell the few cells that can hold its
   nearest site, and then joins the sites of these. Exact for any distance.
@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.clipping import cells_of
 from ..functions.geometry import (parse_polygon_wkt, primed_to_wgs84, ring_sums_sql,
                                   strictly_contains_sql, utm_primed)
 from ..session import broadcast_if_small, checkpointed
@@ -68,21 +70,27 @@ def grid_cell_size(layer: DataFrame) -> float:
 
 
 def polygon_cells(layer: DataFrame, key: str, cell: float, keep: tuple[str, ...] = ("name",)) -> DataFrame:
-    """Grid cells that the boxes of a polygon's parts touch: one row per
-    (polygon, cell), carrying the geometry for the exact test. Each row of the
-    layer is a polygon of its own, whatever its key."""
-    def span(part, axis):
-        values = F.flatten(F.transform(part, lambda ring: F.transform(ring, lambda vertex: vertex[axis])))
-        return F.sequence(F.floor(F.array_min(values) / F.lit(cell)), F.floor(F.array_max(values) / F.lit(cell)))
+    """Grid cells that hold the polygons: level, cx, cy and the ``parts`` as the cell
+    sees them (null if the polygon covers it). Each row of the layer is a polygon of
+    its own, whatever its key."""
+    columns = [key, *keep]
 
-    def touched(part):
-        return F.flatten(F.transform(span(part, 0), lambda cx: F.transform(
-            span(part, 1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
-
-    cells = F.array_distinct(F.flatten(F.transform("parts", touched)))
-    box = F.struct(F.col("min_x").alias("x0"), F.col("max_x").alias("x1"), F.col("min_y").alias("y0"), F.col("max_y").alias("y1"))
-    return layer.select(key, *keep, "parts", box.alias("box"), F.explode(cells).alias("cell")).select(
-        key, *keep, "parts", "box", "cell.cx", "cell.cy")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, cells, shapes = [], [], []
+            for row, parts in enumerate(batch.column("parts").to_pylist()):
+                for place, seen in cells_of([[np.array(ring) for ring in rings] for rings in parts], cell):
+                    rows.append(row)
+                    cells.append(place)
+                    shapes.append(seen and [[ring.tolist() for ring in rings] for rings in seen])
+            own = [batch.column(c).take(pa.array(rows, pa.int64())) for c in columns]
+            places = [pa.array([place[n] for place in cells], pa.int64()) for n in range(3)]
+            yield pa.RecordBatch.from_arrays([*own, *places, pa.array(shapes, batch.schema.field("parts").type)],
+                                             [*columns, "level", "cx", "cy", "parts"])
+
+    rows = layer.select(*columns, "parts")
+    numbers = [T.StructField(c, T.LongType()) for c in ("level", "cx", "cy")]
+    return rows.mapInArrow(cut, T.StructType([*rows.schema.fields[:-1], *numbers, T.StructField("parts", rows.schema["parts"].dataType)]))
 
 
 def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,
@@ -98,15 +106,15 @@ def points_in_polygons(points: DataFrame, layer: DataFrame, key: str,
     """
     size = grid_cell_size(layer) if cell is None else cell
     if cells is None:
-        cells = polygon_cells(layer, key, size, keep)
+        cells = checkpointed(polygon_cells(layer, key, size, keep))
+    levels = sorted(r.level for r in cells.select("level").distinct().collect())  # at most one for each doubling of size
     cells = cells if cells_checked else broadcast_if_small(cells)
-    g = F.lit(size)
-    located = points.withColumn("cx", F.floor(F.col("x") / g)).withColumn("cy", F.floor(F.col("y") / g))
-    pairs = located.join(cells, ["cx", "cy"], "inner")
-    in_box = ((F.col("x") > F.col("box.x0")) & (F.col("x") < F.col("box.x1"))
-              & (F.col("y") > F.col("box.y0")) & (F.col("y") < F.col("box.y1")))
-    inside = F.expr(strictly_contains_sql("parts", "x", "y"))
-    return pairs.filter(in_box & inside).drop("cx", "cy", "parts", "box")
+    place = F.explode(F.array(*(F.struct(
+        F.lit(level).cast("bigint").alias("level"), F.floor(F.col("x") / F.lit(size * 2.0 ** level)).alias("cx"),
+        F.floor(F.col("y") / F.lit(size * 2.0 ** level)).alias("cy")) for level in levels or [0])))
+    located = points.withColumn("place", place).select(*points.columns, "place.*")
+    inside = F.col("parts").isNull() | F.expr(strictly_contains_sql("parts", "x", "y"))
+    return located.join(cells, ["level", "cx", "cy"], "inner").filter(inside).drop("level", "cx", "cy", "parts")
 
 
 def layer_centroids(layer: DataFrame, key: str, zone: int = 23, south: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import broadcast_if_small, checkpointed
 from .ranking import table_stats
 
 
@@ -134,3 +135,14 @@ def top_k_with_others(counts: DataFrame, label: str, key: str, value: str, k: in
         F.lit(others_label).alias(label), value).filter(F.col(value) > 0)
     both = top.unionByName(rest)
     return both.withColumn("share", (F.col(value) / total).cast("double"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row: how many different rows there are. Only digests are shuffled; whole
+    rows are compared where a digest occurs more than once."""
+    digested = df.withColumn("_digest", F.xxhash64(*df.columns))
+    counts = digested.groupBy("_digest").agg(F.count("*").alias("n"))
+    repeated = checkpointed(counts.where("n > 1").select("_digest"))
+    again = digested.join(broadcast_if_small(repeated), "_digest", "left_semi").distinct().agg(F.count("*").alias("again"))
+    once = counts.agg(F.count_if(F.col("n") == 1).alias("once"))
+    return once.select((F.col("once") + again.scalar()).alias("d"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize_name, permit_is_yes
 from ..operators.matching import DEFAULT_CUTOFF, resolve_names, zone_dictionary
 from ..operators.spatial import grid_cell_size, polygon_cells, polygon_layer
-from ..session import BROADCAST_ROW_LIMIT, checkpointed, new_run_folder, row_count_at_most
+from ..session import BROADCAST_ROW_LIMIT, checkpointed, is_small, new_run_folder
 from ..sources.sinks import write_table
 from ..sources.tables import read_optional, read_source, source_path
 
@@ -69,13 +69,13 @@ class ZoneRun:
         return out
 
     def side(self, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """``df`` marked for broadcast when its row count, checked once per
-        materialised table, is at most ``limit``."""
+        """``df`` marked for broadcast when it is small (at most ``limit`` rows),
+        checked once for each materialised table."""
         key = (id(df), limit)
         if id(df) in self._kept and key in self._small:
             small = self._small[key]
         else:
-            small = row_count_at_most(df, limit) is not None
+            small = is_small(df, limit)
             if id(df) in self._kept:
                 self._small[key] = small
         return F.broadcast(df) if small else df

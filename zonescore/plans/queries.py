@@ -597,7 +597,7 @@ def raw_duplicate_keys(spark, sources_dir):
     for name in SOURCES:
         df = run.source(name)
         key = df.columns[0]
-        distinct_rows = df.distinct().agg(F.count("*").alias("d")).scalar()
+        distinct_rows = stats.distinct_rows(df).scalar()
         parts.append(df.agg(F.lit(name).alias("table"), F.lit(key).alias("key"),
                             F.count("*").cast("bigint").alias("rows"),
                             F.countDistinct(key).cast("bigint").alias("distinct_keys"))

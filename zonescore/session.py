@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest side, in rows, that a join may broadcast once its size is checked.
+# Largest side, in rows and in bytes, that a join may broadcast once its size is checked.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -58,14 +61,34 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` if it is at most ``limit``, else None. Stops
-    reading after ``limit + 1`` rows."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
+def value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes, however deep it is nested."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        size = reduce(lambda a, b: a + b, [value_bytes(value[f.name], f.dataType) for f in kind.fields], F.lit(0))
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType([T.StructField("key", kind.keyType), T.StructField("value", kind.valueType)])
+        return value_bytes(F.map_entries(value), T.ArrayType(entry))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.NumericType, T.BooleanType)):
+        size = 8 * F.size(value)
+    elif isinstance(kind, T.ArrayType):
+        size = F.aggregate(value, F.lit(0).cast("long"), lambda n, part: n + value_bytes(part, kind.elementType))
+    else:
+        size = F.lit(0)
+    return F.coalesce(size, F.lit(0)).cast("long") + 8
+
+
+def is_small(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT, size: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` has at most ``rows`` rows that take at most ``size`` bytes
+    together. Stops reading after ``rows + 1`` rows."""
+    bytes_of_row = reduce(lambda a, b: a + b, [value_bytes(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields])
+    found = df.select(bytes_of_row.alias("bytes")).limit(rows + 1).agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+    total = found.first()
+    return total.rows <= rows and (total.bytes or 0) <= size
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is checked to be at most ``limit``;
-    otherwise ``df`` unchanged, so the planner shuffles both sides instead."""
-    return F.broadcast(df) if row_count_at_most(df, limit) is not None else df
+    """``broadcast(df)`` when its rows are checked to be few and short (see
+    ``is_small``); otherwise ``df`` unchanged, so the planner shuffles both sides instead."""
+    return F.broadcast(df) if is_small(df, limit) else df
