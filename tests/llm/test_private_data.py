@@ -1,6 +1,8 @@
 """Personal data against plain patterns. All addresses and numbers are made up
 for the test."""
 
+import math
+import random
 import re
 
 from zonescore.llm.private_data import private_spans, sanitised
@@ -50,5 +52,46 @@ def test_words_that_give_a_value_away(spark):
     assert not {"the", "user", "day"} & {word for _, word in found[0]} and found[10] == []
 
 
+def telling(texts, least_seen=3, threshold=0.9):
+    """Words that disclose a value, by a plain count of all words and values."""
+    words = [{w.lower() for w in re.findall(r"[^\W\d_]{3,}", re.sub(r"\S+@\S+", " ", t or ""))} for t in texts]
+    values = [{t[s[0]:s[3]] for s in plain_spans(t)} for t in texts]
+    found = set()
+    for value in set().union(*values):
+        seen = sum(value in v for v in values)
+        for word in set().union(*words):
+            both = sum(value in v and word in w for v, w in zip(values, words))
+            alone = sum(word in w for w in words)
+            if both >= least_seen and seen < len(texts) and math.log(both * len(texts) / alone / seen) >= \
+                    threshold * math.log(len(texts) / seen) - 1e-12:
+                found.add(word)
+    return found
+
+
+def test_telling_words_match_a_plain_count_and_go_everywhere(spark):
+    rng = random.Random(4)
+    common = ["river", "stone", "early", "Market", "night", "paper", "green"]
+    people = [("Zorblax", "jo@mail.example"), ("quimby", "10.1.2.3"), ("Ostrél", "+49 30 1234567")]
+    texts = []
+    for n in range(150):
+        words = rng.choices(common, k=12)
+        name, value = people[n % 3]
+        if n % 5 == 0:
+            words[2], words[-1] = f"({name}:", value
+        elif n % 31 == 0:
+            words[4] = name.upper() + "\n" + name + ","  # the name alone gives the value away
+        texts.append(" ".join(words))
+    texts += [texts[0]] * 5
+    expected = telling(texts)
+    assert {"zorblax", "quimby", "ostrél"} == expected
+    docs = spark.createDataFrame([(None if i % 2 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = private_spans(docs).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        places = [(m.start(), m.end()) for m in re.finditer(r"[^\W\d_]{3,}", row.text) if m[0].lower() in expected]
+        assert [(s.start, s.end) for s in row.spans if s.kind == "term"] == places
+        assert [tuple(s) for s in row.spans if s.kind != "term"] == plain_spans(row.text)
+
+
 def test_empty_table(spark):
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -1,17 +1,19 @@
 """Find personal data in texts, and words that give it away.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
-pattern. The corpus then tells which words disclose them: for each word next to
-a protected value, the pointwise mutual information of word and value, taken
-over all documents, is set against the information that the value itself
-carries. A word that reaches the threshold stands almost only where that value
-does, and is removed with it.
+pattern. The corpus then tells which words disclose them: for each word and each
+protected value, the pointwise mutual information of their documents is set
+against the information that the value itself carries. A word that reaches the
+threshold occurs almost only where that value does, and is removed wherever it
+stands, also where the value does not.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|$)){4}$"
-NEIGHBOURS = 4
+# Words of an address belong to it: it is matched first, from its start, and left out.
+ADDRESS = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]++"
+WORD = r"\p{L}{3,}+"
 DISCLOSURE = 0.9
 LEAST_SEEN = 3
 
@@ -44,63 +48,80 @@ def is_valid(kind: Column, value: Column) -> Column:
             .when(kind == "phone", length.between(10, 15)).otherwise(True))
 
 
-def row_key() -> list[Column]:
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_key")]
-
-
-def protected(docs: DataFrame) -> DataFrame:
-    """Every valid match: doc_id, text_key, kind, kind_order, start, end, value and
-    the words around it with their starts. Positions count code points."""
-    found = []
-    for order, (kind, pattern) in enumerate(PATTERNS.items()):
-        gaps, values = F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        cut = docs.where(F.col("text").rlike(pattern)).select(*row_key(), gaps.alias("gaps"), values.alias("values"))
-        found.append(cut.select(
-            "doc_id", "text_key", F.lit(kind).alias("kind"), F.lit(order).alias("kind_order"),
-            F.posexplode(F.transform("values", lambda value, i: F.struct(
-                value.alias("value"), F.char_length(F.get("gaps", i)).alias("gap"),
-                F.substring_index(F.get("gaps", i), " ", -NEIGHBOURS).alias("before"),
-                F.substring_index(F.get("gaps", i + 1), " ", NEIGHBOURS).alias("after")))).alias("n", "match")))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.union(more)
-    key = ["doc_id", "text_key", "kind"]
-    upto = F.sum(F.col("match.gap") + F.char_length("match.value")).over(Window.partitionBy(*key).orderBy("n"))
-    return (rows.dropDuplicates([*key, "n"]).withColumn("end", upto)
-            .withColumn("start", F.col("end") - F.char_length("match.value"))
-            .select(*key, "kind_order", "start", "end", "match.*").where(is_valid(F.col("kind"), F.col("value"))))
-
-
-def words_with_starts(text: Column, start: Column) -> Column:
-    """The words of a short text that starts at ``start``."""
-    words = F.split(text, " ")
-    return F.transform(words, lambda word, i: F.struct(
-        F.lower(word).alias("term"), (start + F.char_length(F.array_join(F.slice(words, 1, i), " "))
-                                      + F.when(i > 0, 1).otherwise(0)).cast("long").alias("at")))
-
-
-def disclosing(docs: DataFrame, matches: DataFrame, threshold: float, least_seen: int) -> DataFrame:
-    """Words next to protected values that give them away, as rows like those of
-    ``protected``."""
-    before = words_with_starts(F.col("before"), F.col("start") - F.char_length("before"))
-    near = (matches.select("doc_id", "text_key", "value", F.explode(F.concat(
-        before, words_with_starts(F.col("after"), F.col("end")))).alias("word"))
-        .select("doc_id", "text_key", "value", "word.*").where(F.col("term").rlike(r"^\p{L}{3,}$")))
-    near = checkpointed(near)
-    together = near.groupBy("term", "value").agg(F.count("*").alias("both")).where(F.col("both") >= least_seen)
-    together = checkpointed(together)
-    terms = broadcast_if_small(together.select("term").distinct())
-    alone = (docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("term")).join(terms, "term")
-             .groupBy("term").agg(F.count("*").alias("term_seen")))
-    values = matches.groupBy("value").agg(F.count("*").alias("value_seen"))
-    total = docs.select(F.sum(F.char_length("text"))).first()[0] or 1  # places where a word can start
-    information = F.log(total / F.col("value_seen"))
-    mutual = F.log(F.col("both") * total / F.greatest("term_seen", "both") / F.col("value_seen"))
-    telling = (together.join(alone, "term").join(values, "value")
-               .where(mutual >= threshold * information).select("term", "value"))
-    return (near.join(broadcast_if_small(checkpointed(telling)), ["term", "value"])
-            .select("doc_id", "text_key", F.lit("term").alias("kind"), F.lit(len(PATTERNS)).alias("kind_order"),
-                    F.col("at").alias("start"), (F.col("at") + F.char_length("term")).alias("end")).distinct())
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` as row and text. A row is known by its id and text, in one struct
+    so that rows without an id can be joined too."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row"), "text")
+
+
+def matched(rows: DataFrame, pattern: Column, kind: str, order: int) -> DataFrame:
+    """The matches of a pattern in order, each with the length of the gap before it."""
+    gaps, values = F.split("text", pattern, -1), F.regexp_extract_all("text", pattern, F.lit(0))
+    return rows.select("row", gaps.alias("gaps"), values.alias("values")).select(
+        "row", F.lit(kind).alias("kind"), F.lit(order).alias("kind_order"),
+        F.posexplode(F.transform("values", lambda value, i: F.struct(
+            value.alias("value"), F.char_length(F.get("gaps", i)).alias("gap")))).alias("n", "match"))
+
+
+def placed(matches: DataFrame) -> DataFrame:
+    """Start and end of each match, in code points; repeated rows count once."""
+    upto = F.sum(F.col("match.gap") + F.char_length("match.value")).over(Window.partitionBy("row", "kind").orderBy("n"))
+    return (matches.dropDuplicates(["row", "kind", "n"]).withColumn("end", upto)
+            .select("row", "kind", "kind_order", (F.col("end") - F.char_length("match.value")).alias("start"), "end",
+                    F.col("match.value").alias("value")))
+
+
+def protected(rows: DataFrame) -> DataFrame:
+    """Every valid match of the patterns: row, kind, kind_order, start, end and value."""
+    found = [matched(rows.where(F.col("text").rlike(pattern)), F.lit(pattern), kind, order)
+             for order, (kind, pattern) in enumerate(PATTERNS.items())]
+    return placed(reduce(DataFrame.union, found)).where(is_valid(F.col("kind"), F.col("value")))
+
+
+def words_of(text: str) -> Column:
+    """The different words of a text, as they are written there."""
+    found = F.regexp_extract_all(text, F.lit(f"{ADDRESS}|{WORD}"), F.lit(0))
+    return F.array_distinct(F.filter(found, lambda word: ~F.contains(word, F.lit("@"))))
+
+
+def telling_terms(rows: DataFrame, matches: DataFrame, threshold: float, least_seen: int) -> DataFrame:
+    """Words in lower case that disclose a protected value: column term.
+
+    With N documents, a word in t of them, a value in v and both in b, the word
+    reaches the threshold if b * (N / v) ** (1 - threshold) >= t. As b is v at
+    most, words that are too common for a value are left out before they meet it.
+    Equal texts are compared once, with their number; so are values that always
+    occur together.
+    """
+    total = rows.where("text is not null").count()
+    texts = rows.groupBy("row.text_key").agg(F.count("*").alias("copies"), F.min("row").alias("row"))
+    held = checkpointed(matches.select("row.text_key", "value").distinct().join(texts, "text_key"))
+    values = (held.groupBy("value").agg(F.sum("copies").alias("value_seen"),
+                                        F.sum(F.xxhash64("text_key").cast("decimal(38,0)")).alias("places"))
+              .where(F.col("value_seen").between(least_seen, total - 1))
+              .groupBy("value_seen", "places").agg(F.min("value").alias("value"))
+              .select("value", "value_seen", F.pow(total / F.col("value_seen"), F.lit(1 - threshold)).alias("spread")))
+    held = checkpointed(held.join(values, "value"))
+    terms = (rows.select(F.explode(F.array_distinct(F.transform(words_of("text"), F.lower))).alias("term"))
+             .groupBy("term").agg(F.count("*").alias("term_seen")).where(F.col("term_seen") >= least_seen))
+    reach = F.col("value_seen") * F.col("spread")
+    near = broadcast_if_small(held.groupBy("row").agg(F.max(reach).alias("reach")))
+    words = (rows.join(near, "row").select("row", "reach", F.explode(words_of("text")).alias("word"))
+             .select("row", "reach", F.lower("word").alias("term")).distinct()
+             .join(terms, "term").where("term_seen <= reach").drop("reach"))
+    return (words.join(held, "row").where(F.col("term_seen") <= reach)
+            .groupBy("term", "value", "term_seen", "spread").agg(F.sum("copies").alias("both"))
+            .where((F.col("both") >= least_seen) & (F.col("both") * F.col("spread") >= F.col("term_seen")))
+            .select("term").distinct())
+
+
+def disclosing(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the given words, as rows like those of ``protected``."""
+    written = (rows.select("row", F.explode(words_of("text")).alias("word"))
+               .join(broadcast_if_small(terms), F.lower("word") == F.col("term"))
+               .groupBy("row").agg(F.array_join(F.collect_set("word"), "|").alias("words")))
+    pattern = F.concat(F.lit(ADDRESS + r"|(?<!\p{L})(?:"), "words", F.lit(r")(?!\p{L})"))
+    return placed(matched(rows.join(written, "row"), pattern, "term", len(PATTERNS))).where(~F.contains("value", F.lit("@")))
 
 
 def private_spans(docs: DataFrame, threshold: float = DISCLOSURE, least_seen: int = LEAST_SEEN) -> DataFrame:
@@ -109,20 +130,21 @@ def private_spans(docs: DataFrame, threshold: float = DISCLOSURE, least_seen: in
     Takes doc_id and text of ``docs``; other columns are ignored. Returns doc_id,
     text and spans, an array of (start, kind_order, kind, end) in order, for
     each row of ``docs``. Kinds are email, ip, card, phone and term; ends are
-    exclusive. Spans of different kinds may overlap. A word is a term if it
-    stands next to one value ``least_seen`` times or more and its mutual
-    information reaches the share ``threshold`` of the value's own. A missing
-    text has no spans. Repeated rows get the same spans.
+    exclusive. Spans of different kinds may overlap. A word is a run of three
+    letters or more outside addresses, in any case. It is a term if it shares
+    ``least_seen`` documents or more with one value and its mutual information
+    reaches the share ``threshold`` of the value's own; then all its places are
+    spans. A value that every document has is disclosed by nothing. A missing
+    text has no spans. Rows without an id are told apart by their texts, and
+    repeated rows get the same spans.
     """
-    docs = docs.select("doc_id", "text")
-    matches = checkpointed(protected(docs))
-    columns = ["doc_id", "text_key", "kind", "kind_order", "start", "end"]
-    spans = (matches.select(*columns).union(disclosing(docs, matches, threshold, least_seen).select(*columns))
-             .groupBy("doc_id", "text_key")
+    rows = by_row(docs)
+    matches = checkpointed(protected(rows))
+    terms = checkpointed(telling_terms(rows, matches, threshold, least_seen))
+    spans = (matches.union(disclosing(rows, terms)).groupBy("row")
              .agg(F.array_sort(F.collect_list(F.struct("start", "kind_order", "kind", "end"))).alias("spans")))
-    rows = docs.withColumn("text_key", F.xxhash64("text"))
-    return (rows.join(broadcast_if_small(checkpointed(spans)), ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")))
+    return (rows.join(broadcast_if_small(checkpointed(spans)), "row", "left")
+            .select("row.doc_id", "text", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")))
 
 
 def sanitised(found: DataFrame) -> DataFrame:
