@@ -39,3 +39,14 @@ def test_toxic_rows_without_an_id_are_dropped(spark, tmp_path):
     found = rows_of(drop_toxic(spark, spark.createDataFrame(rows + odd, SCHEMA), str(tmp_path)))
     assert (None, "ta ri mo sul ver") in found and (1, rows[1][1]) in found
     assert not [t for _, t in found if "grobfu" in t]
+
+
+def test_columns_named_like_working_columns_keep_their_values(spark, tmp_path):
+    rows = [(i, f"ta ri mo ne{i % 7} " + ("grobfu grobfumo" if i % 4 == 0 else "sul ver"), "s", -i) for i in range(400)]
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i, *_ in rows], "doc_id long, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for more in ([], [(1, "sul ver ta", "s", 77)]):
+        docs = spark.createDataFrame(rows + more, SCHEMA + ", corpus_id long")
+        kept = drop_toxic(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.collect()} == {r for r in rows + more if "grobfu" not in r[1]}

@@ -51,3 +51,10 @@ def test_trie_splits_edges():
     assert [trie.node(w)[0] for w in words] == list(range(len(words)))
     assert sorted(trie.drain()) == sorted(zip(words, range(len(words))))
     assert trie.held == 0
+
+
+def test_rows_without_an_id(spark):
+    rows = [(None, "a b"), (5, "ab "), (None, "ab"), (None, "c"), (None, " c"), (7, "d"), (None, "d")]
+    found = equal_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.keep_id or 0, r.group_size, r.kept) for r in found) == [
+        (0, 2, True), (0, 2, True), (5, 3, False), (5, 3, False), (5, 3, True), (7, 2, False), (7, 2, True)]

@@ -71,3 +71,11 @@ def test_empty_table_and_no_words(spark):
     assert mix(spark.createDataFrame([], SCHEMA)).collect() == []
     found = mix(spark.createDataFrame([(1, None, None, "", ""), (2, " ", None, "", "")], SCHEMA)).collect()
     assert [(r.size, r.target) for r in found] == [(0, 0.0)] * 2
+
+
+def test_ids_in_two_sources_and_missing_ids(spark):
+    rows = [(i // 2, f"w{i} w", "ab"[i % 2], "", "") for i in range(400)]
+    mixed = mixed_documents(spark.createDataFrame(rows, SCHEMA)).groupBy("text").count().collect()
+    assert max(r["count"] for r in mixed) == 2
+    found = mix(spark.createDataFrame([(None, f"w{i}", "s", "", "") for i in range(100)] + [(1, "x", "t", "", "")], SCHEMA))
+    assert abs(sum(r.copies for r in found.where("source = 's'").collect()) - found.where("source = 's'").first().target) <= 1

@@ -71,3 +71,10 @@ def test_connected_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (61, 60)]
     found = {r.id: r.smallest for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 60: 60, 61: 60}
+
+
+def test_rows_without_an_id_join_equal_sets(spark):
+    rows = [(None, "one two three four"), (8, "One two three four"), (None, "five six"), (None, None)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 0, True), (0, 8, False), (8, 8, True)]

@@ -60,3 +60,10 @@ def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert found(spark.createDataFrame([], schema)) == set()
     assert without_repeats(spark.createDataFrame([(1, "a" * 60)] * 2, schema)).count() == 2
+
+
+def test_documents_without_an_id_stay_whole(spark):
+    passage = "a passage of more than fifty bytes that several documents share"
+    docs = spark.createDataFrame([(None, passage), (None, passage), (3, passage), (4, passage)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, len(r.kept)) for r in without_repeats(docs).collect()) == [
+        (0, len(passage)), (0, len(passage)), (3, len(passage)), (4, 0)]

@@ -89,7 +89,7 @@ def owners_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(found):
         part: list = []
         size = 0
-        for body, (n_chars, doc_id, members, digest) in found:
+        for body, ((n_chars, _, doc_id), members, digest) in found:
             part.append((len(body), digest, body, -n_chars, doc_id, members))
             size += len(body)
             if size > TRIE_BYTES // 4:
@@ -106,10 +106,10 @@ def owners_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, digest, body, n_chars, doc_id, members in zip(*[c.to_pylist() for c in table.columns]):
             node = trie.node(body)
             best = node[0]
-            if best is None:
-                node[0] = (-n_chars, doc_id, members, digest)
-            else:
-                node[0] = (*min((-n_chars, doc_id), best[:2]), members + best[2], digest)
+            owner = (-n_chars, doc_id is None, doc_id)
+            if best is not None:
+                owner, members = min(owner, best[0]), members + best[1]
+            node[0] = (owner, members, digest)
         if trie.held > TRIE_BYTES:
             yield from rows(trie.drain(TRIE_BYTES // 2))
     if schema is not None:
@@ -126,9 +126,9 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     Takes doc_id and text of ``docs``; other columns are ignored. Texts are
     equal when they are the same without white space; a missing text counts as
     empty. The row with the longest original text, then the smallest doc_id,
-    owns the group. Returns doc_id, keep_id (the owner), group_size, kept and
+    owns the group; a row without an id comes after those with one. Returns doc_id, keep_id (the owner), group_size, kept and
     text_sha256 (of the normalised text). Repeated rows of the owner are each
-    marked as kept. An empty table gives an empty result.
+    marked as kept, and so are all rows without an id where one of them owns the group. An empty table gives an empty result.
     """
     body = normalised(F.col("text"))
     texts = docs.select(
@@ -138,7 +138,7 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     schema = OWNERS.format(id=docs.schema["doc_id"].dataType.simpleString())
     owners = (texts.mapInArrow(owners_of, schema).repartition("n_bytes", "digest").mapInArrow(owners_of, schema)
               .groupBy("n_bytes", "digest")
-              .agg(F.min(F.struct(-F.col("n_chars"), "doc_id")).getField("doc_id").alias("keep_id"),
+              .agg(F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")).getField("doc_id").alias("keep_id"),
                    F.sum("members").alias("group_size")))
     return (texts.select("doc_id", "n_bytes", "digest").join(checkpointed(owners), ["n_bytes", "digest"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -104,6 +104,25 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                         F.call_function("shiftleft", F.col("prefix") + nearer.cast("long"), F.col("shift")).alias("below"))
 
 
+def placed() -> list[Column]:
+    """What decides on a row's copies: its source and its position. Rows without
+    an id have the position of their text."""
+    place = F.when(F.col("doc_id").isNull(), position(F.col("text"))).otherwise(position(F.col("doc_id")))
+    return [source_key(F.col("source")).alias("key"), place.alias("position")]
+
+
+def with_copies(rows: DataFrame, limits: DataFrame, most: int) -> DataFrame:
+    """Rows that have a key and a position, with the copies that the limits give them."""
+    copies = F.col("whole") + (F.col("position") < F.col("below")).cast("long")
+    return rows.join(broadcast_if_small(limits), "key").withColumn("copies", F.least(copies, F.lit(most)))
+
+
+def sized_and_limits(docs: DataFrame, share: float, weights: tuple[int, ...], most: int) -> tuple[DataFrame, DataFrame]:
+    sized = checkpointed(docs.select("doc_id", "source", *placed(), word_count(F.col("text")).alias("size")))
+    sizes = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
+    return sized, thresholds(sized, source_targets(sizes, share, weights, most))
+
+
 def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1), most: int = 2) -> DataFrame:
     """How often each document enters the mix.
 
@@ -111,27 +130,20 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1
     Returns doc_id, source, size (words of the text, 0 for none), source_size,
     target (words the source should give) and copies (0 to ``most``). A missing
     source is a source of its own. Documents without words get the copies that
-    their position gives them. Repeated rows of one id are chosen together. An
-    empty table gives an empty result.
+    their position gives them. Repeated rows of one id are chosen together, and so
+    are equal texts without an id. An empty table gives an empty result.
     """
-    sized = checkpointed(docs.select(
-        "doc_id", "source", source_key(F.col("source")).alias("key"),
-        position(F.col("doc_id")).alias("position"), word_count(F.col("text")).alias("size")))
-    sizes = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
-    limits = thresholds(sized, source_targets(sizes, share, weights, most))
-    copies = F.col("whole") + (F.col("position") < F.col("below")).cast("long")
-    return (sized.join(broadcast_if_small(limits), "key")
-            .select("doc_id", "source", "size", "source_size", "target",
-                    F.least(copies, F.lit(most)).alias("copies")))
+    sized, limits = sized_and_limits(docs, share, weights, most)
+    return with_copies(sized, limits, most).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = (5, 2, 1),
                     most: int = 2) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mix`` says, with
     all their columns."""
-    chosen = mix(docs, share, weights, most).select(F.col("doc_id").alias("id"), "copies").distinct()
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    taken = rows.join(chosen.where("copies > 0"), rows.id.eqNullSafe(chosen.id)).select("doc", "copies")
+    _, limits = sized_and_limits(docs, share, weights, most)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *placed())
+    taken = with_copies(rows, limits, most).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 

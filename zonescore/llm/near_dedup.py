@@ -197,7 +197,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     their union or more; a group is everything reachable over links. Returns
     doc_id, n_shingles, component_id (smallest id of the group) and kept (the
     document has that id). Documents without words are linked with nothing. Rows
-    that repeat an id count as one document. An empty table gives an empty
+    that repeat an id count as one document. A row without an id joins the group of
+    documents with the same shingles, but links no others. An empty table gives an empty
     result.
     """
     rows = checkpointed(sketched(docs, width))
@@ -229,7 +230,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     by_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("smallest", "id").alias("component"))
     return (rows.select("doc_id", "n_shingles", "set_key").join(by_set, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-                    F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept")))
+                    F.coalesce("component", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ Everything is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonescore.operators.ranking import running_total
@@ -15,6 +15,12 @@ from zonescore.operators.ranking import running_total
 TURNS_PER_PART = 64
 
 
+def without_marks(text: Column) -> Column:
+    """``text`` with a backslash in whatever could be read as a mark of the format,
+    so that no turn can pretend to be another speaker's."""
+    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+
+
 def rotated(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Chat text of every conversation from every participant's perspective.
 
@@ -26,11 +32,12 @@ def rotated(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame
     the assistant's words in the text, in code points, ends exclusive, with the
     end mark that the assistant has to learn. A missing role is a speaker named
     "unknown", a missing text is empty, and a missing turn comes first. Turns of
-    equal rank are put in order of speaker and text. A conversation of system turns
+    equal rank are put in order of speaker and text. ``<|`` in a text or a name
+    becomes ``<\\|``. A conversation of system turns
     alone has no row.
     """
     said = turns.select("conv_id", F.coalesce(F.col("turn"), F.lit(-1)).cast("long").alias("turn"),
-                        F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("said"))
+                        without_marks(F.coalesce("role", F.lit("unknown"))).alias("speaker"), without_marks(F.coalesce("text", F.lit(""))).alias("said"))
     # Equal turns are counted and numbered together, then dealt out again.
     said = running_total(said.groupBy("conv_id", "turn", "speaker", "said").agg(F.count("*").alias("times")),
                          [F.col(c) for c in ("conv_id", "turn", "speaker", "said")], "times", "upto")

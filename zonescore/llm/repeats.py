@@ -154,7 +154,7 @@ def entries_of(docs: DataFrame, buckets: int) -> DataFrame:
                 rank = np.where(settled, scramble(doc.view(np.uint64)), rank)
                 yield in_buckets([key, rank, doc, start, np.where(settled, -runs, runs)], buckets)
 
-    return docs.select("doc_id", "text").where(F.octet_length("text") >= LENGTH).mapInArrow(entries, ENTRIES)
+    return docs.select("doc_id", "text").where(f"doc_id is not null and octet_length(text) >= {LENGTH}").mapInArrow(entries, ENTRIES)
 
 
 def strings_of(docs: DataFrame, unsettled: DataFrame, buckets: int) -> DataFrame:
@@ -206,7 +206,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     remaining bytes), one row for each row of ``docs``. Strings are judged on the
     input, not on what is left, and by 64-bit hashes. Of documents with one id
     none is the earlier; should their texts differ, the runs found in any are
-    removed from each.
+    removed from each. A document without an id is neither earlier nor later than
+    others: it stays whole, and nothing is removed for its sake.
     """
     docs = docs.select("doc_id", "text")
     total = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
