@@ -21,22 +21,27 @@ from zonescore.llm.near_dedup import near_copies
 from zonescore.llm.toxicity import toxicity
 from zonescore.session import broadcast_if_small, checkpointed, new_run_folder
 
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-CORPUS_ID = "id_in_corpus"
+
+
+def told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with an id for each different row, and the column that now holds
+    the ids of the corpus: doc_id itself, unless ids are missing or repeat."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs, "doc_id"
+    corpus_id = "corpus_id"
+    while corpus_id in docs.columns:
+        corpus_id += "_"
+    return docs.withColumn(corpus_id, F.col("doc_id")).withColumn(
+        "doc_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")), corpus_id
 
 
 def by_row(stage: Stage) -> Stage:
-    """``stage`` with an id for each different row where doc_id is missing or
-    repeats. The stage then finds the ids of the corpus in ``CORPUS_ID``."""
+    """``stage`` with an id for each different row, whatever the ids of the corpus are."""
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-        if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-            return stage(spark, docs, folder)
-        rows = docs.withColumn(CORPUS_ID, F.col("doc_id")).withColumn(
-            "doc_id", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
-        kept = stage(spark, rows, folder)
-        return kept.withColumn("doc_id", F.col(CORPUS_ID)).select(*docs.columns)
+        rows, corpus_id = told_apart(docs)
+        return stage(spark, rows, folder).withColumn("doc_id", F.col(corpus_id)).select(*docs.columns)
 
     return run_stage
 
@@ -47,14 +52,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
         *docs.columns)
 
 
-@by_row
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    if CORPUS_ID in docs.columns:
-        labels = (labels.select(F.col("doc_id").alias(CORPUS_ID), "toxic")
-                  .join(docs.select(CORPUS_ID, "doc_id").distinct(), CORPUS_ID).select("doc_id", "toxic"))
-    return without(docs, toxicity(docs, labels).where("predicted = 1"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    rows, corpus_id = told_apart(docs)
+    if corpus_id != "doc_id":
+        ids = rows.select(F.col(corpus_id).alias("labelled"), F.col("doc_id").alias("id")).distinct()
+        labels = labels.join(ids, F.col("doc_id") == F.col("labelled")).select(F.col("id").alias("doc_id"), "toxic")
+    kept = without(rows, toxicity(rows, labels).where("predicted = 1"))
+    return kept.withColumn("doc_id", F.col(corpus_id)).select(*docs.columns)
 
 
 @by_row
