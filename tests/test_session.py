@@ -1,4 +1,6 @@
-"""Which tables a join may broadcast."""
+"""Which tables a join may broadcast, and how rows are counted."""
+
+import re
 
 from pyspark.sql import functions as F
 
@@ -22,3 +24,11 @@ def test_distinct_rows_with_nulls_and_repeats(spark):
     df = spark.createDataFrame(rows, "k int, v string")
     assert distinct_rows(df).first().d == 4
     assert distinct_rows(df.where("false")).first().d == 0
+
+
+def test_distinct_rows_shuffle_no_values(spark):
+    rows = [("a", "1:b"), ("a1:", "b"), ("", None), (None, ""), ("", None)]
+    found = distinct_rows(spark.createDataFrame(rows, "k string, v string"))
+    assert found.first().d == 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*\b[kv]#", plan)

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import broadcast_if_small, checkpointed
 from .ranking import table_stats
 
 
@@ -138,11 +137,9 @@ def top_k_with_others(counts: DataFrame, label: str, key: str, value: str, k: in
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row: how many different rows there are. Only digests are shuffled; whole
-    rows are compared where a digest occurs more than once."""
-    digested = df.withColumn("_digest", F.xxhash64(*df.columns))
-    counts = digested.groupBy("_digest").agg(F.count("*").alias("n"))
-    repeated = checkpointed(counts.where("n > 1").select("_digest"))
-    again = digested.join(broadcast_if_small(repeated), "_digest", "left_semi").distinct().agg(F.count("*").alias("again"))
-    once = counts.agg(F.count_if(F.col("n") == 1).alias("once"))
-    return once.select((F.col("once") + again.scalar()).alias("d"))
+    """One row: how many different rows there are. Rows are told apart by SHA-256
+    digests of all their values, so only digests are shuffled, however long the rows
+    are and however often they repeat. Takes columns of text, whole numbers and times."""
+    values = [F.coalesce(F.concat(F.octet_length(v), F.lit(":"), v), F.lit("-"))
+              for v in (F.col(f"`{c}`").cast("string") for c in df.columns)]
+    return df.select(F.unhex(F.sha2(F.concat(*values), 256)).alias("digest")).distinct().agg(F.count("*").alias("d"))
