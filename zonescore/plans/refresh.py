@@ -14,7 +14,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.sinks import publish, published_paths
+from ..session import new_run_folder
+from ..sources.sinks import publish, published_paths, write_table
 from ..sources.tables import read_optional
 from .context import ZoneRun
 from .jobs import SOURCES_OF, dimension_tables, exclusion_audit, geometry_report
@@ -53,10 +54,15 @@ def refresh(spark: SparkSession, sources_dir: str | None, output_dir: str,
 
 def refresh_from_csv(spark: SparkSession, files: dict[str, str], output_dir: str) -> DataFrame:
     """:func:`refresh` from raw CSV files (one path per source name), each of
-    unknown dialect and with the portal's headers."""
+    unknown dialect and with the portal's headers. Each file is parsed once, into a
+    Parquet table that the jobs then read."""
     from ..sources.tables import read_source_csv
 
-    sources = {name: read_source_csv(spark, path, name) for name, path in files.items()}
+    folder, sources = new_run_folder(spark, "sources"), {}
+    for name, path in files.items():
+        parsed = read_source_csv(spark, path, name)
+        write_table(parsed, f"{folder}/{name}")
+        sources[name] = spark.read.schema(parsed.schema).parquet(f"{folder}/{name}")
     return refresh(spark, None, output_dir, sources)
 
 
