@@ -19,7 +19,7 @@ from zonescore.llm.exact_dedup import equal_texts
 from zonescore.llm.mixing import mixed_documents
 from zonescore.llm.near_dedup import near_copies
 from zonescore.llm.toxicity import toxicity
-from zonescore.session import broadcast_if_small, checkpointed, new_run_folder
+from zonescore.session import broadcast_if_small, checkpointed, few_rows_at_a_time, new_run_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -85,8 +85,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return encoded(docs).select("doc_id", "ids")
+    """Token ids of every document of the mix, written to the shared folder while
+    Python tasks hold few texts at a time."""
+    written = new_run_folder(spark, "tokens")
+    with few_rows_at_a_time(spark):
+        encoded(docs).select("doc_id", "ids").write.parquet(written)
+    return spark.read.parquet(written)
 
 
 STAGES = [

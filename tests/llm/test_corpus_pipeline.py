@@ -1,6 +1,9 @@
-"""Stages of the corpus on rows whose ids repeat or are missing."""
+"""Stages of the corpus on rows whose ids repeat or are missing, and on many rows."""
 
-from corpus_pipeline import drop_equal, drop_near_copies, drop_toxic, mix_sources
+import pyarrow as pa
+
+import corpus_pipeline
+from corpus_pipeline import drop_equal, drop_near_copies, drop_toxic, encode, mix_sources
 from zonescore.llm.toxicity import fold
 from pyspark.sql import functions as F
 
@@ -50,3 +53,14 @@ def test_columns_named_like_working_columns_keep_their_values(spark, tmp_path):
         kept = drop_toxic(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
         assert {tuple(r) for r in kept.collect()} == {r for r in rows + more if "grobfu" not in r[1]}
+
+
+def test_tokens_are_made_of_few_texts_at_a_time(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([[batch.num_rows]] * batch.num_rows, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    monkeypatch.setattr(corpus_pipeline, "encoded", lambda docs: docs.mapInArrow(sizes, "doc_id long, ids array<int>"))
+    found = encode(spark, spark.range(5000, numPartitions=1).withColumnRenamed("id", "doc_id"), "").collect()
+    assert len(found) == 5000 and max(r.ids[0] for r in found) <= 1000
