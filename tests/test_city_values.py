@@ -1,15 +1,18 @@
 """Report values of the small invented city, worked out by hand."""
 
 import datetime as dt
+import re
 import statistics
 
 import pytest
 from pyspark.sql import types as T
 
 from zonescore.plans import queries as q
+from zonescore.plans.flows import trips_by_origin_cell
 from zonescore.plans.validation import validation_report
 from zonescore.sources.csv import read_csv_typed
 from zonescore.sources.sinks import published_paths
+from zonescore.sources.tables import SCHEMAS
 
 from .city import write_city
 
@@ -123,3 +126,12 @@ def test_csv_with_a_declared_schema(spark, tmp_path):
                            T.StructField("C", T.IntegerType())])
     assert rows(read_csv_typed(spark, str(tmp_path / "trips.csv"), schema)) == [
         ("maçã", dt.datetime(2025, 2, 1, 8), 7), (None, None, None)]
+
+
+def test_geometries_do_not_travel_with_pairs_of_cells(spark):
+    trips = spark.createDataFrame([("a", "b", "P2", None, None), ("a", "b", "P1", None, None), ("a", None, None, None, None),
+                                   (None, "b", "P3", None, None), ("c", "b", None, None, None)], SCHEMAS["od_trips"])
+    cells = trips_by_origin_cell(None, trips)
+    assert rows(cells) == sorted([("a", 3, 1, "P1"), (None, 1, 1, "P3")], key=repr)
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*dest_cell#[^)]*origin_geometry#", plan)

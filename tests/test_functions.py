@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from zonescore.functions.dates import parse_day_first
 from zonescore.functions.geometry import parse_point_wkt, parse_polygon_wkt, utm_to_wgs84
 from zonescore.functions.numbers import parse_decimal_comma, parse_number_or_zero, round_half_even
-from zonescore.functions.text import display_name, normalize_name, permit_is_yes, sector_division, sector_label
+from zonescore.functions.text import display_name, normalize_name, permit_is_yes, sector_division, sector_label, strip_unicode
+from zonescore.operators.matching import zone_dictionary
 from zonescore.operators.ranking import min_max_scaled, percentile_rank
 
 
@@ -104,3 +105,16 @@ def test_late_trip_share_matches_brute_force(spark):
         want[cell] = (n + 1, late + (t < start))
     expect = sorted(((c, n, k, k / n) for c, (n, k) in want.items()), key=lambda r: (-r[3], r[0]))
     assert got == expect
+
+
+def test_strip_as_python_does(spark):
+    texts = ["", " ", "\u3000\x1c a\u00a0b \n\n", "\x85x", "\u200bx\t", "São José\u2003", "\r\n"]
+    found = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string").select("t", strip_unicode("t").alias("s")).collect()
+    assert [r.s for r in found] == [t.strip() for t in texts] + [None]
+
+
+def test_names_are_cleaned_once_for_each_spelling(spark):
+    typed = spark.range(1000).select(F.when(F.col("id") % 2 == 0, " São José").otherwise("\t").alias("name"))
+    found = zone_dictionary(typed, "name")
+    assert [r.zone for r in found.collect()] == ["SAO JOSE"]
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString()
