@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from zonescore.llm.memory import returns_memory
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 24
 CACHED_PIECES = 200_000
-BATCH_CHARS = 4 << 20
+BATCH_BYTES = 256 << 10
 
 
 class ByteBpe:
@@ -138,6 +140,18 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
+def short_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of little text each, or of one long text:
+    token lists take many times the memory of their text."""
+    lengths = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0), dtype=np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        done = lengths[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(lengths, done + BATCH_BYTES, side="right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Token ids of every document, and the bytes that they decode to.
 
@@ -152,16 +166,12 @@ def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     with open(vocabulary, "rb") as file:
         lines = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceIds(ByteBpe(read_ranks(lines.value)))
         split = regex.compile(SPLIT).findall
         for batch in batches:
-            begin = 0
-            lengths = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0))
-            while begin < batch.num_rows:  # output arrays stay small where texts are long
-                done = lengths[begin - 1] if begin else 0
-                end = max(begin + 1, int(np.searchsorted(lengths, done + BATCH_CHARS, side="right")))
-                part = batch.slice(begin, end - begin)
+            for part in short_parts(batch):
                 ids = [list(chain.from_iterable(map(pieces.__getitem__, split(text)))) if text else []
                        for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([
@@ -170,7 +180,6 @@ def encoded(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                                              np.fromiter(chain.from_iterable(ids), np.int32)),
                     pa.array([pieces.bpe.decode(x) for x in ids], pa.binary()),
                 ], ["doc_id", "ids", "decoded"])
-                begin = end
 
     schema = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType())),
                          StructField("decoded", BinaryType())])

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonescore.llm.memory import returns_memory
 from zonescore.session import checkpointed
 
 WHITE_SPACE = " \t\n\v\f\r"
 TRIE_BYTES = 64 << 20
+BATCH_BYTES = 1 << 20
 OWNERS = "n_bytes long, digest string, body binary, n_chars long, doc_id {id}, members long"
 
 
@@ -79,6 +81,7 @@ def shared_length(edge: bytes, key: bytes, at: int) -> int:
     return low
 
 
+@returns_memory
 def owners_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per distinct text: its owner and how many rows have it. A trie
     over its memory bound spills whole subtrees; a text spilled twice gives two
@@ -92,7 +95,7 @@ def owners_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for body, ((n_chars, _, doc_id), members, digest) in found:
             part.append((len(body), digest, body, -n_chars, doc_id, members))
             size += len(body)
-            if size > TRIE_BYTES // 4:
+            if size > BATCH_BYTES:
                 yield batch(part)
                 part, size = [], 0
         if part:

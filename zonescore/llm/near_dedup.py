@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from zonescore.llm.links import connected
+from zonescore.llm.memory import returns_memory
 from zonescore.llm.shingles import scramble, shingle_set
 from zonescore.session import broadcast_if_small, checkpointed
 
@@ -51,6 +52,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def sketched(docs: DataFrame, width: int) -> DataFrame:
     """Size, identity and signature of each document's shingle set."""
+    @returns_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, signatures = [], [], []
@@ -111,6 +113,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
     """Those of the pairs whose full sets reach the similarity."""
     pairs = checkpointed(pairs)
 
+    @returns_memory
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in sets_in(batches, width):
             yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"])
@@ -119,6 +122,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
     full = texts.mapInArrow(packed, StructType([StructField("id", docs.schema["doc_id"].dataType),
                                                 StructField("shingles", BinaryType())]))
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -143,6 +147,7 @@ def early_shingles(ids: DataFrame, docs: DataFrame, sets: DataFrame, width: int,
     are similar, the first that they share stands so early in both that enough
     can follow. Returns id, n (size of the set), shingle and place.
     """
+    @returns_memory
     def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found_ids, found in sets_in(batches, width):
             sizes = np.array([len(s) for s in found], np.int32)

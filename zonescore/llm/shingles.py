@@ -30,10 +30,11 @@ powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
+    """Powers of the base and of its inverse modulo 2**64, kept for blocks as long as
+    the longest so far."""
     if len(powers["up"]) < n:
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
-            steps = np.full(max(n, BLOCK + 4096), base, np.uint64)
+            steps = np.full(1 << max(n, 4096).bit_length(), base, np.uint64)
             steps[0] = 1
             powers[name] = np.cumprod(steps, dtype=np.uint64)
     return powers["up"], powers["down"]

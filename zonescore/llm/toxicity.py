@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from zonescore.llm.memory import returns_memory
 from zonescore.llm.shingles import scramble
 from zonescore.session import broadcast_if_small, checkpointed
 
@@ -132,6 +133,7 @@ def code_points(text: str) -> np.ndarray:
 
 def model_tables(texts: DataFrame) -> tuple[Ratios, Ratios]:
     """Log-likelihood ratios of all grams that either class has, and of all contexts."""
+    @returns_memory
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = batch.column("gram").to_pylist()
@@ -182,6 +184,7 @@ def features(docs: DataFrame, tables: tuple[Ratios, Ratios]) -> DataFrame:
         top = np.unique(ratios)[:-4:-1]  # equal words have equal ratios
         return [float(ratios.sum()) / max(1, len(text)), *map(float, top), *[0.0] * (3 - len(top)), np.log1p(len(ratios))]
 
+    @returns_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [compare(text.as_py() or "") for text in batch.column("text")]
