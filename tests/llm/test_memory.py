@@ -1,5 +1,9 @@
 """What Python workers hold while they handle texts, and after it."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,6 +35,23 @@ def test_texts_are_encoded_in_short_parts():
     assert list(short_parts(batch.slice(0, 0))) == []
 
 
+def test_texts_are_parted_in_a_fresh_python_worker():
+    batch = pa.RecordBatch.from_pydict({"text": ["a", None]})
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, batch.schema) as writer:
+        writer.write_batch(batch)
+    task = """
+import sys
+import pyarrow as pa
+from zonescore.llm.byte_bpe import short_parts
+for batch in pa.ipc.open_stream(sys.stdin.buffer):
+    print([part.num_rows for part in short_parts(batch)])
+"""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    done = subprocess.run([sys.executable, "-c", task], input=stream.getvalue().to_pybytes(), cwd=root, check=True, capture_output=True)
+    assert done.stdout.split() == [b"[2]"]
+
+
 def test_distinct_texts_leave_in_small_batches():
     bodies = [bytes([65 + n]) * 500_000 for n in range(20)]
     names = ["n_bytes", "digest", "body", "n_chars", "doc_id", "members"]

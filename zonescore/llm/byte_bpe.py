@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 def short_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in parts of little text each, or of one long text:
     token lists take many times the memory of their text."""
-    lengths = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0), dtype=np.int64)
+    lengths = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64)
     begin = 0
     while begin < batch.num_rows:
         done = lengths[begin - 1] if begin else 0
