@@ -135,3 +135,14 @@ def test_geometries_do_not_travel_with_pairs_of_cells(spark):
     assert rows(cells) == sorted([("a", 3, 1, "P1"), (None, 1, 1, "P3")], key=repr)
     plan = cells._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\([^)]*dest_cell#[^)]*origin_geometry#", plan)
+
+
+def test_trips_are_combined_before_anything_is_sorted(spark):
+    trips = spark.createDataFrame([("a", "b", "P2", None, None), ("a", "b", "P2", None, None), ("a", "c", "", None, None),
+                                   (None, None, "P3", None, None), (None, None, None, None, None), ("d", "a", None, None, None)],
+                                  SCHEMAS["od_trips"])
+    cells = trips_by_origin_cell(None, trips)
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"\bSort \[.*\n\W*(\w+)", plan)) == {"Exchange", "HashAggregate"}
+    assert rows(cells) == sorted([("a", 3, 2, ""), (None, 2, 0, "P3")], key=repr)
+    assert rows(trips_by_origin_cell(None, trips.limit(0))) == []

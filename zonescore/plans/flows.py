scores_without_dimension: stop sorting every trip to find a cell's outline

Symptom: The query spills on large trip tables. At 46 million trips, the count of trips by origin cell wrote 79 MB of spill (7,734 MB in memory).
Evidence: One step sorted all trips with their long outline texts, since the optimizer drops a distinct below a minimum. It held up to 470 MB in a task.
Fix: Count the trips of each cell and outline first, which needs no sort. The smallest outline is then found among these few rows, and the other scan only collects distinct destinations.
Effect: at 1 GB of input CPU 1011 -> 820 s, shuffle 0.51 -> 0.47 GB, spill 0.08 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 2879 -> 2303 s, shuffle 2.60 -> 2.40 GB, spill 0.41 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 1 GB of input CPU 932 -> 914 s, shuffle 0.46 -> 0.43 GB, spill 0.39 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 839 -> 168 MB.

@@ -34,22 +34,21 @@ def trips_by_origin_cell(run: ZoneRun, trips: DataFrame | None = None) -> DataFr
     """Per origin cell: trips (rows), distinct destinations and the smallest
     non-null geometry text; cells with no geometry give no row.
 
-    The trip rows are first counted per (origin, destination), a hash
-    aggregate with a map-side combine: the raw rows are never sorted, and a
-    busy origin cell is spread over many tasks by its destinations. Its
-    output is bounded by the distinct cell pairs, not by the trip count.
-    Geometries are long and repeat per origin, so they are made distinct by
-    themselves and never travel with the pairs.
+    Trip rows only meet hash aggregates with a map-side combine: they are never
+    sorted, and a busy origin cell is spread over many tasks by its destinations.
+    Geometries are long and repeat per origin, so they never travel with the
+    destinations. The smallest text needs a sort; counting the trips of each
+    geometry keeps that sort to one row per cell and geometry. A mere distinct
+    would not, since the optimizer drops it below a minimum.
     """
     trips = run.source("od_trips") if trips is None else trips
-    pairs = trips.groupBy("origin_cell", "dest_cell").agg(F.count("*").alias("n"))
-    cells = pairs.groupBy("origin_cell").agg(
-        F.sum("n").cast("bigint").alias("trips"),
-        F.count("dest_cell").cast("bigint").alias("destinations"))
-    shapes = (trips.filter(F.col("origin_geometry").isNotNull())
-              .select(F.col("origin_cell").alias("_cell"), "origin_geometry").distinct()
-              .groupBy("_cell").agg(F.min("origin_geometry").alias("geometry")))
-    return cells.join(shapes, F.col("origin_cell").eqNullSafe(F.col("_cell"))).drop("_cell")
+    cells = (trips.groupBy("origin_cell", "origin_geometry").agg(F.count("*").alias("n"))
+             .groupBy("origin_cell").agg(F.sum("n").cast("bigint").alias("trips"), F.min("origin_geometry").alias("geometry"))
+             .filter(F.col("geometry").isNotNull()))
+    reached = (trips.select(F.col("origin_cell").alias("_cell"), "dest_cell").distinct()
+               .groupBy("_cell").agg(F.count("dest_cell").cast("bigint").alias("destinations")))
+    return cells.join(reached, F.col("origin_cell").eqNullSafe(F.col("_cell"))).select(
+        "origin_cell", "trips", "destinations", "geometry")
 
 
 def late_trip_share(trips: DataFrame) -> DataFrame:
